@@ -48,7 +48,7 @@ def wildcard_like(pattern: Column) -> Column:
 
 def matches_wildcard(name: Column, pattern: Column) -> Column:
     """Whole-name, case-insensitive match of ``name`` against a '*' pattern."""
-    return F.lower(name).like(F.lower(wildcard_like(pattern)))
+    return F.ilike(name, wildcard_like(pattern))
 
 
 def interval_micros(text: Column) -> Column:

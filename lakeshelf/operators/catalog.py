@@ -49,13 +49,14 @@ def recovery_cutoff(now=END_OF_PERIOD, days: int = RECOVERY_DAYS):
 
 
 def live_names(table_log: DataFrame) -> DataFrame:
-    """``table_full_name, table_id`` of every name held by a table that is not dropped."""
+    """``table_full_name, table_name, table_id`` of every name held by a table that is not dropped."""
     creates = (table_log.where(F.col("action").isin(*CREATE_ACTIONS))
                .withColumn("table_full_name", full_name())
                .groupBy("table_full_name")
-               .agg(F.max_by("table_id", "event_id").alias("table_id")))
+               .agg(F.max_by(F.struct("table_id", "table_name"), "event_id").alias("h")))
     live = drop_states(table_log).where(~F.col("dropped")).select("table_id")
-    return creates.join(live, "table_id", "left_semi").select("table_full_name", "table_id")
+    return (creates.select("table_full_name", "h.table_name", "h.table_id")
+            .join(live, "table_id", "left_semi").select("table_full_name", "table_name", "table_id"))
 
 
 def existing_tables(table_log: DataFrame) -> DataFrame:
