@@ -124,6 +124,22 @@ def check_versions_exist(commit_df: DataFrame, targets: DataFrame) -> None:
         raise ValueError(f"table {first[0]['table_id']} has no version {first[0]['version']}")
 
 
+def all_versions(customer_ops: DataFrame, commit_df: DataFrame) -> DataFrame:
+    """Every version of every table: the logged ones and those known only from their row changes.
+
+    Returns ``table_id, version, is_reset, segment`` where ``segment`` is the
+    reset point (version 0 or the latest restore) the version builds on.
+    """
+    is_reset = (F.col("version") == 0) | _is_restore()
+    logged = commit_df.select("table_id", "version", is_reset.alias("is_reset"))
+    changed = (customer_ops.select("table_id", "version").distinct()
+               .join(logged, ["table_id", "version"], "left_anti")
+               .withColumn("is_reset", F.lit(False)))
+    order = Window.partitionBy("table_id").orderBy("version").rowsBetween(Window.unboundedPreceding, 0)
+    return (logged.unionByName(changed)
+            .withColumn("segment", F.max(F.when(F.col("is_reset"), F.col("version"))).over(order)))
+
+
 def rows_equal(left: str, right: str, columns=VALUE_COLUMNS) -> Column:
     """Null-safe equality of two row structs' values."""
     return reduce(lambda a, b: a & b, [F.col(f"{left}.{c}").eqNullSafe(F.col(f"{right}.{c}")) for c in columns])
@@ -140,10 +156,7 @@ def change_feed(customer_ops: DataFrame, table_log: DataFrame, include_version_z
     Restores are compared in full against the previous version's state.
     """
     commit_df = commits(table_log)
-    order = Window.partitionBy("table_id").orderBy("version").rowsBetween(Window.unboundedPreceding, 0)
-    is_reset = (F.col("version") == 0) | _is_restore()
-    versions = (commit_df.withColumn("is_reset", is_reset)
-                .withColumn("segment", F.max(F.when(F.col("is_reset"), F.col("version"))).over(order)))
+    versions = all_versions(customer_ops, commit_df)
     vals = F.struct(*VALUE_COLUMNS)
 
     # Last change of each key in each ordinary commit.

@@ -103,3 +103,17 @@ def policy_function(spark: SparkSession, base_dir: str, extra_principal: str = "
     out = access.join(values, "table_key")
     return out.select("principal", F.col("table_key").alias("table_full_name"), "country",
                       G.visible(["country"]).alias("visible"))
+
+
+# Reference SQL (DuckDB) over the same tables, used by the tests to check the job above.
+EFFECTIVE_GROUP_MEMBERSHIP_SQL = """
+WITH RECURSIVE m AS (
+  SELECT DISTINCT lower(trim(principal)) AS p, lower(trim(group_name)) AS g, lower(trim(member_type)) AS t
+  FROM memberships),
+principals AS (SELECT DISTINCT p FROM m WHERE t IN ('user', 'service_principal')),
+reach(principal, group_name) AS (
+  SELECT m.p, m.g FROM m JOIN principals USING (p)
+  UNION
+  SELECT r.principal, m.g FROM reach r JOIN m ON m.p = r.group_name)
+SELECT DISTINCT principal, group_name FROM reach WHERE principal <> group_name
+"""

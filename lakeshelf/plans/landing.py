@@ -390,3 +390,22 @@ def merge_upsert_batch(spark: SparkSession, base_dir: str) -> DataFrame:
         *[F.when(matched, F.col(f"s.s.{src}")).otherwise(F.col(f"t.{dst}")).alias(dst)
           for src, dst in zip(src_cols[1:], ("full_name", "email", "signup_date", "city", "country"))],
         F.col("t.phone").alias("phone"))
+
+
+# Reference SQL (DuckDB) over the same tables, used by the tests to check the job above.
+LATE_AND_CHANGED_FILES_SQL = """
+WITH deliveries AS (SELECT DISTINCT path, arrival_time, modification_time, length, md5(content) AS h
+                    FROM landing_files),
+seen AS (SELECT d.*, (SELECT max(e.modification_time) FROM deliveries e WHERE e.arrival_time < d.arrival_time)
+                       AS before_max
+         FROM deliveries d),
+per_path AS (SELECT path, min(arrival_time) AS first_arrival,
+                    arg_min(modification_time, arrival_time) AS first_mtime,
+                    arg_min(before_max, arrival_time) AS first_before_max,
+                    count(DISTINCT (length, h)) AS contents, count(DISTINCT (arrival_time, h)) AS versions
+             FROM seen GROUP BY path)
+SELECT path, first_arrival, coalesce(first_mtime < first_before_max - INTERVAL 7 DAY, false) AS late,
+       contents > 1 AS changed, CAST(versions AS BIGINT) AS versions
+FROM per_path
+WHERE coalesce(first_mtime < first_before_max - INTERVAL 7 DAY, false) OR contents > 1
+"""

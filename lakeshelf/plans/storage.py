@@ -186,3 +186,164 @@ def storage_reclaim_by_namespace(spark: SparkSession, base_dir: str) -> DataFram
                  F.coalesce(F.sum("purge_bytes"), F.lit(0)).cast("long").alias("purge_bytes"))
             .select("catalog_name", "schema_name", F.col("tables").cast("long"), "live_bytes", "vacuum_bytes",
                     "purge_bytes"))
+
+
+# Reference SQL (DuckDB) over the same tables, used by the tests to check the jobs above.
+_LIVE_FILES = """
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY table_id, path
+                               ORDER BY version DESC, CASE WHEN action = 'add' THEN 1 ELSE 0 END DESC) AS rn
+  FROM file_log),
+live AS (SELECT * FROM ranked WHERE rn = 1 AND action = 'add')"""
+
+TABLE_DETAIL_SQL = f"""
+WITH {_LIVE_FILES},
+sizes AS (
+  SELECT table_id, count(*) AS num_files, sum(size_bytes) AS size_bytes,
+         CASE WHEN count(*) FILTER (WHERE num_records IS NULL) > 0 THEN NULL
+              ELSE sum(num_records - coalesce(deleted_rows, 0)) END AS num_rows
+  FROM live GROUP BY table_id),
+latest AS (
+  SELECT table_id, arg_max(location, event_id) AS location, arg_max(table_type, event_id) AS table_type,
+         max(event_ts) FILTER (WHERE version = 0) AS created_at,
+         max(event_ts) FILTER (WHERE version IS NOT NULL) AS last_modified,
+         arg_max(cluster_columns, event_id) FILTER (WHERE action = 'CLUSTER BY') AS cluster_columns
+  FROM table_log GROUP BY table_id),
+entries AS (
+  SELECT table_id, event_id, unnest(map_entries(properties)) AS e FROM table_log WHERE properties IS NOT NULL),
+merged AS (SELECT table_id, e.key AS k, arg_max(e.value, event_id) AS v FROM entries GROUP BY table_id, e.key),
+props AS (SELECT table_id, map_from_entries(list({{'key': k, 'value': v}} ORDER BY k)) AS properties
+          FROM merged GROUP BY table_id)
+SELECT l.table_id, l.location, l.table_type, CAST(coalesce(s.num_files, 0) AS BIGINT) AS num_files,
+       CAST(coalesce(s.size_bytes, 0) AS BIGINT) AS size_bytes,
+       CAST(CASE WHEN s.table_id IS NULL THEN 0 ELSE s.num_rows END AS BIGINT) AS num_rows,
+       l.created_at, l.last_modified, p.properties, l.cluster_columns
+FROM latest l LEFT JOIN sizes s USING (table_id) LEFT JOIN props p USING (table_id)
+"""
+
+COMPACT_MARKED_FILES_SQL = f"""
+WITH {_LIVE_FILES}
+SELECT table_id, count(*) AS files_rewritten, CAST(sum(size_bytes) AS BIGINT) AS bytes_rewritten,
+       CAST(sum(deleted_rows) AS BIGINT) AS rows_dropped,
+       CAST(CASE WHEN count(*) FILTER (WHERE num_records IS NULL) > 0 THEN NULL
+                 ELSE sum(num_records - deleted_rows) END AS BIGINT) AS rows_kept
+FROM live WHERE deleted_rows > 0 GROUP BY table_id
+"""
+
+CLUSTERING_OVERLAP_REPORT_SQL = f"""
+WITH {_LIVE_FILES},
+f AS (SELECT table_id, path, min_customer_id AS lo, max_customer_id AS hi FROM live
+      WHERE min_customer_id IS NOT NULL AND max_customer_id IS NOT NULL),
+tables AS (SELECT DISTINCT table_id FROM file_log),
+cnt AS (SELECT table_id, count(*) AS n FROM f GROUP BY table_id),
+pairs AS (SELECT a.table_id, count(*) AS n FROM f a JOIN f b
+          ON a.table_id = b.table_id AND a.path < b.path AND a.lo <= b.hi AND b.lo <= a.hi GROUP BY a.table_id),
+depth AS (SELECT a.table_id, max((SELECT count(*) FROM f b
+                                  WHERE b.table_id = a.table_id AND b.lo <= a.lo AND a.lo <= b.hi)) AS d
+          FROM f a GROUP BY a.table_id)
+SELECT t.table_id, CAST(coalesce(cnt.n, 0) AS BIGINT) AS num_files, CAST(coalesce(pairs.n, 0) AS BIGINT) AS overlap_pairs,
+       CAST(coalesce(depth.d, 0) AS BIGINT) AS max_depth
+FROM tables t LEFT JOIN cnt USING (table_id) LEFT JOIN pairs USING (table_id) LEFT JOIN depth USING (table_id)
+"""
+
+_RETENTION_HOURS = """
+texts AS (
+  SELECT table_id,
+         arg_max(properties['delta.deletedFileRetentionDuration'], event_id)
+           FILTER (WHERE properties['delta.deletedFileRetentionDuration'] IS NOT NULL) AS file_txt,
+         arg_max(properties['delta.logRetentionDuration'], event_id)
+           FILTER (WHERE properties['delta.logRetentionDuration'] IS NOT NULL) AS log_txt
+  FROM table_log GROUP BY table_id),
+ret AS (
+  SELECT table_id,
+         coalesce(CASE WHEN regexp_matches(lower(file_txt), '^\\s*interval\\s+\\d+\\s+(day|days|hour|hours)\\s*$')
+                       THEN CAST(regexp_extract(file_txt, '(\\d+)', 1) AS BIGINT)
+                            * CASE WHEN contains(lower(file_txt), 'day') THEN 24 ELSE 1 END END, 168) AS file_hours,
+         coalesce(CASE WHEN regexp_matches(lower(log_txt), '^\\s*interval\\s+\\d+\\s+(day|days|hour|hours)\\s*$')
+                       THEN CAST(regexp_extract(log_txt, '(\\d+)', 1) AS BIGINT)
+                            * CASE WHEN contains(lower(log_txt), 'day') THEN 24 ELSE 1 END END, 720) AS log_hours
+  FROM texts)"""
+
+VACUUM_PLAN_SQL = f"""
+WITH toggles AS (
+  SELECT table_id, arg_max(action, event_id) AS action
+  FROM table_log WHERE action IN ('DROP TABLE', 'UNDROP TABLE') GROUP BY table_id),
+tables AS (
+  SELECT l.table_id, l.location FROM
+    (SELECT table_id, arg_max(location, event_id) AS location FROM table_log GROUP BY table_id) l
+  LEFT JOIN toggles t USING (table_id) WHERE t.action IS NULL OR t.action <> 'DROP TABLE'),
+{_RETENTION_HOURS},
+fl AS (SELECT f.*, CASE WHEN starts_with(f.path, '/') OR contains(f.path, '://') THEN f.path
+                        ELSE t.location || '/' || f.path END AS fullpath
+       FROM file_log f JOIN tables t USING (table_id)),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY table_id, fullpath
+                                        ORDER BY version DESC, CASE WHEN action = 'add' THEN 1 ELSE 0 END DESC) AS rn
+           FROM fl),
+live AS (SELECT table_id, fullpath FROM ranked WHERE rn = 1 AND action = 'add'),
+removed AS (SELECT table_id, fullpath, arg_max(commit_ts, version) AS removed_ts FROM fl WHERE action = 'remove'
+            GROUP BY table_id, fullpath),
+named AS (SELECT DISTINCT table_id, fullpath FROM fl),
+owned AS (SELECT s.path, s.size_bytes, s.modification_time, t.table_id FROM storage_files s JOIN tables t
+          ON starts_with(s.path, t.location || '/')
+          WHERE NOT regexp_matches(substr(s.path, length(t.location) + 2), '(^|/)[_.]')),
+judged AS (
+  SELECT o.table_id, o.path, o.size_bytes,
+         CASE WHEN lv.fullpath IS NOT NULL THEN NULL
+              WHEN r.removed_ts IS NOT NULL
+                   AND r.removed_ts < TIMESTAMPTZ '2025-01-01 00:00:00+00' - ret.file_hours * INTERVAL 1 HOUR
+                THEN 'expired'
+              WHEN n.fullpath IS NULL
+                   AND o.modification_time < TIMESTAMPTZ '2025-01-01 00:00:00+00' - ret.file_hours * INTERVAL 1 HOUR
+                THEN 'untracked' END AS reason
+  FROM owned o JOIN ret USING (table_id)
+  LEFT JOIN live lv ON lv.table_id = o.table_id AND lv.fullpath = o.path
+  LEFT JOIN removed r ON r.table_id = o.table_id AND r.fullpath = o.path
+  LEFT JOIN named n ON n.table_id = o.table_id AND n.fullpath = o.path)
+SELECT table_id, path, size_bytes, reason FROM judged WHERE reason IS NOT NULL
+"""
+
+READABLE_VERSIONS_SQL = f"""
+WITH {_RETENTION_HOURS},
+vers AS (SELECT table_id, version, event_ts,
+                lead(event_ts) OVER (PARTITION BY table_id ORDER BY version) AS next_ts,
+                max(version) OVER (PARTITION BY table_id) AS highest
+         FROM table_log WHERE version IS NOT NULL),
+acts AS (SELECT DISTINCT table_id, path, version, action FROM file_log),
+state AS (SELECT v.table_id, v.version, a.path,
+                 arg_max(a.action, a.version * 2 + CASE WHEN a.action = 'add' THEN 1 ELSE 0 END) AS last_action
+          FROM vers v JOIN acts a ON a.table_id = v.table_id AND a.version <= v.version
+          GROUP BY v.table_id, v.version, a.path),
+live_at AS (SELECT table_id, version, path FROM state WHERE last_action = 'add'),
+now_state AS (SELECT table_id, path,
+                     arg_max(action, version * 2 + CASE WHEN action = 'add' THEN 1 ELSE 0 END) AS last_action
+              FROM acts GROUP BY table_id, path),
+removed AS (SELECT table_id, path, arg_max(commit_ts, version) AS removed_ts FROM file_log WHERE action = 'remove'
+            GROUP BY table_id, path),
+bad AS (SELECT DISTINCT l.table_id, l.version FROM live_at l
+        JOIN now_state n USING (table_id, path) JOIN removed r USING (table_id, path) JOIN ret USING (table_id)
+        WHERE n.last_action <> 'add'
+          AND r.removed_ts < TIMESTAMPTZ '2025-01-01 00:00:00+00' - ret.file_hours * INTERVAL 1 HOUR)
+SELECT v.table_id, v.version,
+       coalesce(v.version = v.highest
+                OR v.next_ts >= TIMESTAMPTZ '2025-01-01 00:00:00+00' - ret.log_hours * INTERVAL 1 HOUR, false)
+         AS in_history,
+       b.table_id IS NULL AS files_kept,
+       coalesce(v.version = v.highest
+                OR v.next_ts >= TIMESTAMPTZ '2025-01-01 00:00:00+00' - ret.log_hours * INTERVAL 1 HOUR, false)
+         AND b.table_id IS NULL AS readable
+FROM vers v JOIN ret USING (table_id) LEFT JOIN bad b USING (table_id, version)
+"""
+
+ORPHAN_FILES_SQL = """
+WITH locs AS (SELECT DISTINCT table_id, location FROM table_log),
+owned AS (SELECT s.path, l.table_id, s.size_bytes, s.modification_time FROM storage_files s JOIN locs l
+          ON starts_with(s.path, l.location || '/')
+          WHERE NOT regexp_matches(substr(s.path, length(l.location) + 2), '(^|/)[_.]')),
+named AS (SELECT DISTINCT CASE WHEN starts_with(f.path, '/') OR contains(f.path, '://') THEN f.path
+                               ELSE l.location || '/' || f.path END AS path
+          FROM file_log f JOIN locs l USING (table_id))
+SELECT o.path, min(o.table_id) AS table_id, any_value(o.size_bytes) AS size_bytes,
+       any_value(o.modification_time) AS modification_time,
+       any_value(o.modification_time) < TIMESTAMPTZ '2024-12-25 00:00:00+00' AS old
+FROM owned o WHERE o.path NOT IN (SELECT path FROM named) GROUP BY o.path
+"""

@@ -141,9 +141,12 @@ def table_history(spark: SparkSession, base_dir: str) -> DataFrame:
     inp = Inputs(spark, base_dir)
     commit_df = H.commits(inp.table_log)
     counts = _counts_per_version(inp)
-    rows = commit_df.join(counts, ["table_id", "version"], "left").fillna(0, ["inserted", "updated", "deleted"])
+    # Running row counts go through every version, including those known only from their changes.
+    every = H.all_versions(inp.customer_ops, commit_df).select("table_id", "version")
     upto = Window.partitionBy("table_id").orderBy("version").rowsBetween(Window.unboundedPreceding, 0)
-    rows = rows.withColumn("n_rows", F.sum(F.col("inserted") - F.col("deleted")).over(upto))
+    sizes = (every.join(counts, ["table_id", "version"], "left").fillna(0, ["inserted", "updated", "deleted"])
+             .withColumn("n_rows", F.sum(F.col("inserted") - F.col("deleted")).over(upto)))
+    rows = commit_df.join(sizes, ["table_id", "version"], "left")
     return (rows.select("table_id", "version", "event_ts", "principal", "action", "restore_version",
                         F.col("n_rows").cast("long").alias("n_rows"), F.col("inserted").cast("long").alias("inserted"),
                         F.col("deleted").cast("long").alias("deleted"), F.col("updated").cast("long").alias("updated"))

@@ -29,7 +29,21 @@ def replay(ops: pd.DataFrame, log: pd.DataFrame) -> dict[tuple[int, int], dict]:
         if (tid, v) in states:
             return states[(tid, v)]
         rows = by_table[tid]
-        ev = rows[rows["version"] == v].iloc[0]
+        match = rows[rows["version"] == v]
+        ev = match.iloc[0] if len(match) else None
+        if ev is None:
+            # A version known only from its row changes is an ordinary one.
+            s = dict(state(tid, v - 1)) if v > 0 else {}
+            g = ops_by.get((tid, v))
+            if g is not None:
+                for r in g.itertuples(index=False):
+                    k = _key(r.customer_id)
+                    if str(r.change_type).lower() == "delete":
+                        s.pop(k, None)
+                    else:
+                        s[k] = tuple(getattr(r, c) for c in VALUES)
+            states[(tid, v)] = s
+            return s
         if v == 0:
             if pd.notna(ev["source_table_id"]):
                 s = dict(state(int(ev["source_table_id"]), int(ev["source_version"])))
@@ -51,8 +65,8 @@ def replay(ops: pd.DataFrame, log: pd.DataFrame) -> dict[tuple[int, int], dict]:
         return s
 
     for tid, rows in by_table.items():
-        for v in rows["version"]:
-            state(tid, int(v))
+        for v in range(int(rows["version"].max()) + 1):
+            state(tid, v)
     return states
 
 
