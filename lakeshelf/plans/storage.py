@@ -128,9 +128,12 @@ def readable_versions(spark: SparkSession, base_dir: str, now=END_OF_PERIOD) ->
               .unionByName(spans.where(F.col("end_version").isNotNull())
                            .select("table_id", F.col("end_version").alias("version"), F.lit(-1).alias("d")))
               .groupBy("table_id", "version").agg(F.sum("d").alias("d")))
+    # Sweep over every version that starts or ends a span as well as the logged ones.
     upto = by_version.rowsBetween(Window.unboundedPreceding, 0)
-    versions = versions.join(deltas, ["table_id", "version"], "left").withColumn(
-        "missing", F.sum(F.coalesce("d", F.lit(0))).over(upto))
+    points = (deltas.unionByName(versions.select("table_id", "version", F.lit(0).cast("long").alias("d")))
+              .groupBy("table_id", "version").agg(F.sum("d").alias("d"))
+              .withColumn("missing", F.sum("d").over(upto)).drop("d"))
+    versions = versions.join(points, ["table_id", "version"], "left")
     files_kept = F.col("missing") <= 0
     return versions.select("table_id", "version", in_history.alias("in_history"), files_kept.alias("files_kept"),
                            (in_history & files_kept).alias("readable"))
