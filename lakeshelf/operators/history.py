@@ -43,7 +43,7 @@ def _is_restore(c: Column | None = None) -> Column:
 
 def reset_points(commit_df: DataFrame) -> DataFrame:
     """Versions whose state does not follow from the previous one, with the state they start from."""
-    is_restore = _is_restore()
+    is_restore = _is_restore() & (F.col("restore_version") < F.col("version"))
     return (commit_df.where((F.col("version") == 0) | is_restore)
             .select("table_id",
                     F.col("version").alias("reset_version"),
@@ -56,22 +56,23 @@ def highest_versions(commit_df: DataFrame) -> DataFrame:
     return commit_df.groupBy("table_id").agg(F.max("version").alias("version"))
 
 
-def resolve_segments(targets: DataFrame, commit_df: DataFrame, tags: list[str]) -> DataFrame:
+def resolve_segments(targets: DataFrame, commit_df: DataFrame, tags: list[str], max_links: int = 10_000) -> DataFrame:
     """Chain of commit ranges that make up the state of each target.
 
     ``targets`` has the ``tags`` columns plus ``table_id`` and ``version``.
     Returns ``tags, rank, seg_table, seg_lo, seg_hi``: the state is the row
     changes of ``seg_table`` with ``seg_lo < version <= seg_hi``, where a lower
     ``rank`` overrides a higher one. Each round follows one link (a restore or
-    clone) for all targets at once; chains of any length end at an empty table.
+    clone) for all targets at once, on commit metadata only; chains of any
+    length end at an empty table. Each round is materialized once (one small
+    job) and also answers whether another round is needed.
     """
     resets = reset_points(commit_df).select(
         F.col("table_id").alias("r_table"), "reset_version", "base_table", "base_version")
     frontier = targets.select(*tags, F.lit(0).alias("rank"), F.col("table_id").alias("seg_table"),
                               F.col("version").alias("seg_hi"))
-    max_rounds = resets.count() + 2
     parts: list[DataFrame] = []
-    for _ in range(max_rounds):
+    for _ in range(max_links):
         joined = frontier.join(resets, (F.col("r_table") == F.col("seg_table"))
                                & (F.col("reset_version") <= F.col("seg_hi")), "left")
         step = (joined.groupBy(*tags, "rank", "seg_table", "seg_hi")
@@ -79,14 +80,15 @@ def resolve_segments(targets: DataFrame, commit_df: DataFrame, tags: list[str])
                 .select(*tags, "rank", "seg_table",
                         F.coalesce(F.col("r.reset_version"), F.lit(-1)).cast("long").alias("seg_lo"),
                         "seg_hi", F.col("r.base_table").alias("base_table"),
-                        F.col("r.base_version").alias("base_version"))
-                .checkpoint())
+                        F.col("r.base_version").alias("base_version"),
+                        F.col("r.base_table").isNotNull().alias("linked"))
+                .persist())
         parts.append(step.select(*tags, "rank", "seg_table", "seg_lo", "seg_hi"))
-        frontier = step.where(F.col("base_table").isNotNull()).select(
+        if step.where(F.col("linked")).count() == 0:
+            return reduce(DataFrame.unionByName, parts)
+        frontier = step.where(F.col("linked")).select(
             *tags, (F.col("rank") + 1).alias("rank"), F.col("base_table").alias("seg_table"),
             F.col("base_version").alias("seg_hi"))
-        if frontier.isEmpty():
-            return reduce(DataFrame.unionByName, parts)
     raise ValueError("clone or restore links form a cycle")
 
 

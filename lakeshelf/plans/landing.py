@@ -16,6 +16,7 @@ from lakeshelf.session import work_dir
 from lakeshelf.sources import landing as L
 from lakeshelf.sources.embedded import parquet_rows
 from lakeshelf.sources.tables import Inputs
+from lakeshelf.tables.changelog import ChangeLogTables
 from lakeshelf.tables.store import InterruptedWrite, LoadTable, SchemaMismatch
 
 RAW_COLUMNS = L.KNOWN_COLUMNS + (L.RESCUE, L.FILE)
@@ -362,34 +363,27 @@ def late_and_changed_files(spark: SparkSession, base_dir: str, late_days: int =
 
 
 def merge_upsert_batch(spark: SparkSession, base_dir: str) -> DataFrame:
-    """MERGE the latest landed record per customer into the table with the smallest id."""
+    """MERGE the latest landed record per customer into the table with the smallest id, as one new version."""
     inp = Inputs(spark, base_dir)
-    commit_df = H.commits(inp.table_log)
-    first_table = commit_df.agg(F.min("table_id").alias("table_id"))
-    targets = H.highest_versions(commit_df).join(first_table, "table_id", "left_semi")
-    target = H.states_at(inp.customer_ops, commit_df, targets.select("table_id", "version", F.lit(1).alias("t")),
-                         ["t"]).drop("t")
+    tables = ChangeLogTables(spark, work_dir(spark, "merge"), inp.customer_ops, inp.table_log)
+    target_id = H.commits(inp.table_log).agg(F.min("table_id")).first()[0]
     files = L.first_arrivals(L.files_under(inp.landing_files, "/input/", ".csv"))
     rows = L.csv_rows(files, keep=("path", "first_arrival"))
     src_cols = ("CustomerID", "FullName", "Email", "SignUpDate", "City", "Country")
-    source = rows.select(*[L.field_by_name(c).alias(c) for c in src_cols],
+    dst_cols = ("customer_id", "full_name", "email", "signup_date", "city", "country")
+    source = rows.select(*[L.field_by_name(c).alias(d) for c, d in zip(src_cols, dst_cols)],
                          F.struct("first_arrival", "path", "record_no").alias("order")).where(
-        F.col("CustomerID").isNotNull())
-    latest = source.groupBy("CustomerID").agg(F.max_by(F.struct(*src_cols[1:]), "order").alias("s"),
-                                              F.max("order").alias("order"))
-    ties = source.join(latest.select("CustomerID", "order"), ["CustomerID", "order"]).groupBy("CustomerID") \
+        F.col("customer_id").isNotNull())
+    # The latest-arriving file wins, and within it the last record; a tie would be a guess, so it fails.
+    latest = source.groupBy("customer_id").agg(F.max_by(F.struct(*dst_cols[1:]), "order").alias("s"),
+                                               F.max("order").alias("order"))
+    ties = source.join(latest.select("customer_id", "order"), ["customer_id", "order"]).groupBy("customer_id") \
         .count().where(F.col("count") > 1)
     if ties.limit(1).count():
         raise ValueError("two source rows claim the same key; refusing to guess")
-    t = target.alias("t")
-    s = latest.alias("s")
-    j = t.join(s, F.col("t.customer_id") == F.col("s.CustomerID"), "full")
-    matched = F.col("s.CustomerID").isNotNull()
-    return j.select(
-        F.coalesce(F.col("s.CustomerID"), F.col("t.customer_id")).alias("customer_id"),
-        *[F.when(matched, F.col(f"s.s.{src}")).otherwise(F.col(f"t.{dst}")).alias(dst)
-          for src, dst in zip(src_cols[1:], ("full_name", "email", "signup_date", "city", "country"))],
-        F.col("t.phone").alias("phone"))
+    batch = latest.select("customer_id", "s.*")
+    tables.merge(target_id, batch, set_on_match=list(dst_cols[1:]), insert_values={"phone": F.lit(None)})
+    return tables.current().where(F.col("table_id") == target_id).select(*H.ROW_COLUMNS)
 
 
 # Reference SQL (DuckDB) over the same tables, used by the tests to check the job above.

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from lakeshelf.functions.columns import ts_lit, utc, utc_day
 from lakeshelf.operators import history as H
 from lakeshelf.operators.catalog import drop_states, latest_events, live_names, recovery_cutoff
+from lakeshelf.session import work_dir
 from lakeshelf.sources.tables import Inputs
+from lakeshelf.tables.changelog import ChangeLogTables
 
 ROW = list(H.ROW_COLUMNS)
 VALUES = list(H.VALUE_COLUMNS)
@@ -60,14 +62,12 @@ def snapshot_as_of_timestamp(spark: SparkSession, base_dir: str, at=utc(2024, 10
 
 
 def restore_to_version(spark: SparkSession, base_dir: str, to_version: int = 1, min_highest: int = 3) -> DataFrame:
-    """Restore every table with enough history to an old version, committed as a new version."""
-    inp = Inputs(spark, base_dir)
-    commit_df = H.commits(inp.table_log)
-    highest = H.highest_versions(commit_df).where(F.col("version") >= min_highest)
-    targets = highest.select("table_id", F.lit(to_version).cast("long").alias("version"))
-    rows = _states(inp, targets)
-    return (rows.drop("version").join(highest.select("table_id", (F.col("version") + 1).alias("version")), "table_id")
-            .select("table_id", "version", *ROW))
+    """Restore every table with enough history to an old version, committed as a new version without data."""
+    tables = _tables(spark, base_dir)
+    highest = H.highest_versions(H.commits(tables.log)).where(F.col("version") >= min_highest)
+    tables.restore(highest.select("table_id", F.lit(to_version).cast("long").alias("restore_version")))
+    return tables.current().join(highest.select("table_id"), "table_id", "left_semi").select("table_id", "version",
+                                                                                            *ROW)
 
 
 def _half_and_highest(inp: Inputs) -> tuple[DataFrame, DataFrame]:
@@ -214,33 +214,32 @@ def shallow_clone(spark: SparkSession, base_dir: str) -> DataFrame:
     return rows.select(F.col("clone_id").alias("table_id"), *ROW)
 
 
-def _delete_where(spark: SparkSession, base_dir: str, predicate) -> DataFrame:
+def _tables(spark: SparkSession, base_dir: str) -> ChangeLogTables:
+    """The versioned tables of the input logs, with new versions written under a fresh folder."""
     inp = Inputs(spark, base_dir)
-    states = H.current_states(inp.customer_ops, inp.table_log)
-    kept = states.where(~F.coalesce(predicate, F.lit(False)))
-    return kept.select("table_id", (F.col("version") + 1).alias("version"), *ROW)
+    return ChangeLogTables(spark, work_dir(spark, "tables"), inp.customer_ops, inp.table_log)
 
 
 def delete_rewrite(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rows left after deleting customers without a sign-up date or with an empty e-mail."""
-    return _delete_where(spark, base_dir, F.col("signup_date").isNull() | (F.col("email") == ""))
+    """Every table after deleting customers without a sign-up date or with an empty e-mail (one version each)."""
+    tables = _tables(spark, base_dir)
+    tables.delete(F.col("signup_date").isNull() | (F.col("email") == ""), "signup_date IS NULL OR email = ''")
+    return tables.current().select("table_id", "version", *ROW)
 
 
 def delete_with_markers(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rows left after deleting the customers of one country (a NULL country stays)."""
-    return _delete_where(spark, base_dir, F.col("country") == "Germany")
+    """Every table after deleting the customers of one country by writing delete markers only."""
+    tables = _tables(spark, base_dir)
+    tables.delete(F.col("country") == "Germany", "country = 'Germany'")
+    return tables.current().select("table_id", "version", *ROW)
 
 
 def update_where(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Whole tables after ``SET country='Germany', city=upper(city) WHERE country='DE'``."""
-    inp = Inputs(spark, base_dir)
-    states = H.current_states(inp.customer_ops, inp.table_log)
-    hit = F.coalesce(F.col("country") == "DE", F.lit(False))
-    return states.select("table_id", (F.col("version") + 1).alias("version"), H.KEY, "full_name", "email",
-                         "signup_date",
-                         F.when(hit, F.upper("city")).otherwise(F.col("city")).alias("city"),
-                         F.when(hit, F.lit("Germany")).otherwise(F.col("country")).alias("country"),
-                         "phone")
+    """Whole tables after ``SET country='Germany', city=upper(city) WHERE country='DE'`` (one version each)."""
+    tables = _tables(spark, base_dir)
+    tables.update({"country": F.lit("Germany"), "city": F.upper("city")}, F.col("country") == "DE",
+                  "country = 'DE'")
+    return tables.current().select("table_id", "version", *ROW)
 
 
 def undrop_table(spark: SparkSession, base_dir: str) -> DataFrame:
