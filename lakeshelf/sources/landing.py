@@ -9,6 +9,7 @@ arrival, while path-based reads see its latest content.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,12 +32,45 @@ def files_under(listing: DataFrame, folder: str | None, suffix: str | None) -> D
     return listing.where(cond)
 
 
+def _row_identity(listing: DataFrame) -> DataFrame | None:
+    """``listing`` with the file and row position of each delivery, when it is a Parquet scan."""
+    try:
+        return listing.withColumn("_file", F.col("_metadata.file_path")).withColumn(
+            "_row", F.col("_metadata.row_index"))
+    except AnalysisException:
+        return None
+
+
 def _pick(listing: DataFrame, earliest: bool) -> DataFrame:
-    pick = F.min_by if earliest else F.max_by
+    """One delivery per path, chosen by arrival time, plus the path's first arrival.
+
+    File contents never travel through a shuffle: the choice is made on
+    ``(path, arrival_time, row identity)`` only, and the deliveries it drops
+    (repeats, which are rare) are removed from the scan with an anti-join that
+    Spark broadcasts when the set is small. Listings that are not file scans
+    fall back to choosing with ``min_by``/``max_by`` over the whole row.
+    """
     cols = [c for c in ("arrival_time", "modification_time", "length", "content") if c in listing.columns]
-    picked = (listing.groupBy("path")
-              .agg(pick(F.struct(*cols), "arrival_time").alias("f"), F.min("arrival_time").alias("first_arrival")))
-    return picked.select("path", "first_arrival", *[F.col(f"f.{c}").alias(c) for c in cols])
+    tagged = _row_identity(listing)
+    if tagged is None:
+        pick = F.min_by if earliest else F.max_by
+        picked = (listing.groupBy("path")
+                  .agg(pick(F.struct(*cols), "arrival_time").alias("f"), F.min("arrival_time").alias("first_arrival")))
+        return picked.select("path", "first_arrival", *[F.col(f"f.{c}").alias(c) for c in cols])
+    pick = F.min_by if earliest else F.max_by
+    order = F.struct("arrival_time", "_file", "_row") if earliest else F.struct(
+        "arrival_time", (-F.hash("_file")).alias("f"), (-F.col("_row")).alias("r"))
+    keys = tagged.select("path", "arrival_time", "_file", "_row")
+    per_path = (keys.groupBy("path")
+                .agg(F.count("*").alias("n"), F.min("arrival_time").alias("first_arrival"),
+                     pick(F.struct("_file", "_row"), order).alias("keep"))
+                .where(F.col("n") > 1))
+    dropped = (keys.join(per_path.select("path", "keep"), "path")
+               .where(~((F.col("_file") == F.col("keep._file")) & (F.col("_row") == F.col("keep._row"))))
+               .select("_file", "_row"))
+    kept = tagged.join(dropped, ["_file", "_row"], "left_anti")
+    kept = kept.join(per_path.select("path", F.col("first_arrival").alias("repeat_first")), "path", "left")
+    return kept.select("path", F.coalesce("repeat_first", "arrival_time").alias("first_arrival"), *cols)
 
 
 def first_arrivals(listing: DataFrame) -> DataFrame:
