@@ -83,21 +83,25 @@ class CsvAutoLoader(FileLoader):
         self.cluster_by = cluster_by
         extra = [] if mode == NONE else [L.RESCUE]
         self.table.create(list(base_columns) + extra + [L.FILE])
-        if self.table.schema_versions().isEmpty():
+        if not self.table.schema_version_rows():
             self.table.store_schema_version(0, list(base_columns), [], None)
 
     def stored_columns(self) -> list[str]:
-        rows = self.table.schema_versions().collect()
-        return list(max(rows, key=lambda r: r["schema_version"])["columns"])
-
-    def _new_columns(self, pending: DataFrame, stored: list[str]) -> list[tuple[list[str], str]]:
-        """Walk the distinct headers of the pending files in arrival order; new names per header."""
-        headers = (L.csv_headers(pending, keep=("path", "first_arrival"))
-                   .where(F.size("header") > 0)
-                   .groupBy(F.transform("header", lambda h: F.lower(h)).alias("key"))
-                   .agg(F.min_by(F.struct("header", "path"), F.struct("first_arrival", "path")).alias("h"),
-                        F.min(F.struct("first_arrival", "path")).alias("at"))
-                   .orderBy("at").collect())
+        return list(self.table.schema_version_rows()[-1]["columns"])
+
+    def _headers(self, pending: DataFrame) -> list:
+        """Distinct header shapes of the pending files (with the first file showing each), in arrival order.
+
+        An empty file has an empty header; its shape still counts, so a run knows it has files to record.
+        """
+        return (L.csv_headers(pending, keep=("path", "first_arrival"))
+                .groupBy(F.transform("header", lambda h: F.lower(h)).alias("key"))
+                .agg(F.min_by(F.struct("header", "path"), F.struct("first_arrival", "path")).alias("h"),
+                     F.min(F.struct("first_arrival", "path")).alias("at"))
+                .orderBy("at").collect())
+
+    def _new_columns(self, headers: list, stored: list[str]) -> list[tuple[list[str], str]]:
+        """Walk the distinct headers in arrival order; new names per header."""
         seen = {c.lower() for c in stored}
         out = []
         for row in headers:
@@ -115,13 +119,16 @@ class CsvAutoLoader(FileLoader):
         """Load the new files; returns the committed version or None when nothing was new."""
         pending = self.pending(listing, arrived_before)
         stored = self.stored_columns()
+        headers = self._headers(pending)
+        if not headers:
+            return None
         if self.mode in (ADD_NEW_COLUMNS, FAIL_ON_NEW_COLUMNS):
-            changes = self._new_columns(pending, stored)
+            changes = self._new_columns(headers, stored)
             if changes:
                 names = [c for added, _ in changes for c in added]
                 if self.mode == FAIL_ON_NEW_COLUMNS:
                     raise NewColumnsFound(names, stored=False)
-                version = max(r["schema_version"] for r in self.table.schema_versions().collect())
+                version = self.table.schema_version_rows()[-1]["schema_version"]
                 columns = list(stored)
                 for added, path in changes:
                     version += 1
@@ -141,7 +148,7 @@ class CsvAutoLoader(FileLoader):
 
     def run_until_loaded(self, listing: DataFrame, arrived_before=None, max_runs: int | None = None) -> int | None:
         """Rerun after each stored widening until a run succeeds (at most one rerun per widening)."""
-        limit = max_runs or (len(self.table.schema_versions().collect()) + 64)
+        limit = max_runs or (len(self.table.schema_version_rows()) + 64)
         for _ in range(limit):
             try:
                 return self.run(listing, arrived_before)

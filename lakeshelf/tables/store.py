@@ -96,6 +96,8 @@ class LoadTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.clock = clock or (lambda: datetime.now(timezone.utc))
+        self._history_rows: list | None = None
+        self._schema_rows: list | None = None
 
     # -- metadata ---------------------------------------------------------------------------------
     @property
@@ -119,8 +121,10 @@ class LoadTable:
         return self.spark.read.schema(HISTORY_SCHEMA).parquet(*paths).orderBy(F.col("version").desc())
 
     def _versions(self) -> list:
-        """History rows (small: one per commit) for planning reads and writes."""
-        return sorted(self.history().collect(), key=lambda r: r["version"])
+        """History rows (small: one per commit) for planning reads and writes; re-read after each commit."""
+        if self._history_rows is None:
+            self._history_rows = sorted(self.history().collect(), key=lambda r: r["version"])
+        return self._history_rows
 
     def latest_version(self) -> int:
         dirs = self._history_dirs()
@@ -141,6 +145,7 @@ class LoadTable:
         if has_data_files(self.spark, target):
             raise RuntimeError(f"version {version} of {self.root} was committed by another writer")
         self.spark.createDataFrame([row], HISTORY_SCHEMA).coalesce(1).write.mode("overwrite").parquet(target)
+        self._history_rows = None
         return version
 
     # -- writes ------------------------------------------------------------------------------------
@@ -167,6 +172,7 @@ class LoadTable:
         append unless ``merge_schema`` (or the table has no columns yet); with
         it they are added after the existing ones, and older loads read NULL.
         """
+        self._history_rows = None
         self._roll_forward()
         current = self.columns()
         lookup = {c.lower(): c for c in current}
@@ -251,6 +257,12 @@ class LoadTable:
         return name
 
     # -- stored schema versions --------------------------------------------------------------------
+    def schema_version_rows(self) -> list:
+        """Stored schema versions as rows (small), re-read after each change."""
+        if self._schema_rows is None:
+            self._schema_rows = sorted(self.schema_versions().collect(), key=lambda r: r["schema_version"])
+        return self._schema_rows
+
     def schema_versions(self) -> DataFrame:
         base = f"{self.root}/_schemas"
         dirs = sorted(d for d in list_dirs(self.spark, base) if has_data_files(self.spark, f"{base}/{d}"))
@@ -262,3 +274,4 @@ class LoadTable:
         target = f"{self.root}/_schemas/v{version:010d}"
         self.spark.createDataFrame([(version, columns, added, first_file)], SCHEMA_VERSION_SCHEMA) \
             .coalesce(1).write.mode("overwrite").parquet(target)
+        self._schema_rows = None
