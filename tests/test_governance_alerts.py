@@ -77,7 +77,7 @@ def test_alert_states_and_messages(spark):
     spark.createDataFrame([(1,), (2,), (3,)], "n long").createOrReplaceTempView("alert_numbers")
     alert_rules = spark.createDataFrame([
         (1, "many", "SELECT count(*) AS c FROM alert_numbers", "c", ">", 2.0, None, "{{ALERT_NAME}} {{ALERT_STATUS}} {{QUERY_RESULT_VALUE}}"),
-        (2, "avg", "SELECT avg(n) * 1.5 AS v FROM alert_numbers", "v", "<", 1.0, None, "{{QUERY_RESULT_VALUE}}"),
+        (2, "avg", "SELECT avg(n) * 1.25 AS v FROM alert_numbers", "v", "<", 1.0, None, "{{QUERY_RESULT_VALUE}}"),
         (3, "none", "SELECT n FROM alert_numbers WHERE n > 9", "n", ">", 0.0, "OK", "{{ALERT_STATUS}}:{{QUERY_RESULT_VALUE}}"),
         (4, "broken", "SELEC 1", "x", ">", 0.0, None, "x"),
         (5, "missing", "SELECT 1 AS a", "b", ">", 0.0, None, "x"),
@@ -85,6 +85,6 @@ def test_alert_states_and_messages(spark):
        "threshold double, empty_state string, message_template string")
     out = {r["alert_id"]: r for r in A.evaluate(spark, alert_rules, {}).collect()}
     assert (out[1]["state"], out[1]["message"]) == ("TRIGGERED", "many TRIGGERED 3")
-    assert (out[2]["state"], out[2]["message"]) == ("OK", "3.00")
+    assert (out[2]["state"], out[2]["message"]) == ("OK", "2.50")
     assert (out[3]["state"], out[3]["message"]) == ("OK", "OK:")
     assert out[4]["state"] == out[5]["state"] == "ERROR" and out[4]["message"] is None
