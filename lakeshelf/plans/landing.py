@@ -223,6 +223,21 @@ def append_merge_schema(spark: SparkSession, base_dir: str) -> DataFrame:
     return _select(table.read(), L.KNOWN_COLUMNS)
 
 
+def insert_values(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A declared employees table filled from the suppliers, then one literal row inserted by position."""
+    suppliers = Inputs(spark, base_dir).table("supplier")
+    table = LoadTable(spark, work_dir(spark, "employees"))
+    table.create(["id", "name"])
+    table.append(suppliers.select(F.col("s_suppkey").cast("string").alias("id"), F.col("s_name").alias("name")))
+    try:
+        table.insert_values([("1",)])
+        raise RuntimeError("a row with the wrong number of values was accepted")
+    except ValueError:
+        pass
+    table.insert_values([("0", "Head office")])
+    return table.read().select(F.col("id").cast("long").alias("id"), "name")
+
+
 def autoload_json_files(spark: SparkSession, base_dir: str) -> DataFrame:
     """Incremental load of the JSON-lines exports, tagged with the source file name."""
     columns = L.BASE_COLUMNS + ("Phone",)
@@ -403,3 +418,8 @@ SELECT path, first_arrival, coalesce(first_mtime < first_before_max - INTERVAL 7
 FROM per_path
 WHERE coalesce(first_mtime < first_before_max - INTERVAL 7 DAY, false) OR contents > 1
 """
+
+INSERT_VALUES_SQL = """
+SELECT CAST(s_suppkey AS BIGINT) AS id, s_name AS name FROM supplier
+UNION ALL SELECT 0, 'Head office'
+"""

@@ -200,6 +200,21 @@ class LoadTable:
             rename(self.spark, pending, f"{self.data_dir}/load-{load_id}")
         return version
 
+    def insert_values(self, rows: list[tuple], types: dict[str, str] | None = None) -> int | None:
+        """``INSERT INTO ... VALUES``: append literal rows by position; wrong arity or type fails before writing.
+
+        ``types`` gives a Spark SQL type per column (default string); values must
+        already be of that type, nothing is coerced.
+        """
+        columns = self.columns()
+        types = types or {}
+        for row in rows:
+            if len(row) != len(columns):
+                raise ValueError(f"row {row!r} has {len(row)} values; the table has {len(columns)} columns")
+        schema = ", ".join(f"`{c}` {types.get(c, 'string')}" for c in columns)
+        df = self.spark.createDataFrame(rows, schema, verifySchema=True)
+        return self.append(df, operation="WRITE")
+
     def commit_metadata(self, operation: str, columns: list[str] | None = None) -> int:
         """A version that changes no rows (schema or property changes)."""
         return self._commit(operation, None, columns if columns is not None else self.columns(), 0, 0)
