@@ -70,3 +70,28 @@ def follow_single_parent(links: DataFrame) -> DataFrame:
                 out = out.unionByName(d)
             return out
     raise ValueError("copy links form a cycle")
+
+
+def ancestors_by_doubling(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+    """``node, ancestor, distance`` (distance >= 1) over a forest given as ``edges(node, parent)``.
+
+    Each round extends every known chain by the pairs found at exactly the
+    current reach, doubling the reach: a chain of length k takes about
+    log2(k) rounds, and each round only joins pairs of one distance with the
+    closure so far, so the work grows with the size of the output.
+    """
+    width = edges.sparkSession.sparkContext.defaultParallelism
+    closure = (edges.select("node", F.col("parent").alias("ancestor"), F.lit(1).alias("distance"))
+               .coalesce(width).persist())
+    reach = 1
+    for _ in range(max_rounds):
+        at_reach = closure.where(F.col("distance") == reach).select("node", F.col("ancestor").alias("mid"))
+        further = (at_reach.join(closure.select(F.col("node").alias("mid"), "ancestor",
+                                                (F.col("distance") + reach).alias("distance")), "mid")
+                   .select("node", "ancestor", "distance"))
+        further = further.coalesce(width).persist()
+        if further.count() == 0:
+            return closure
+        # Keep the closure's partition count flat as rounds add pieces.
+        closure, reach = closure.unionByName(further).coalesce(width), reach * 2
+    raise ValueError("parent links form a cycle")

@@ -25,6 +25,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeshelf.operators.graph import ancestors_by_doubling
+
 KEY = "customer_id"
 VALUE_COLUMNS = ("full_name", "email", "signup_date", "city", "country", "phone")
 ROW_COLUMNS = (KEY,) + VALUE_COLUMNS
@@ -56,40 +58,58 @@ def highest_versions(commit_df: DataFrame) -> DataFrame:
     return commit_df.groupBy("table_id").agg(F.max("version").alias("version"))
 
 
-def resolve_segments(targets: DataFrame, commit_df: DataFrame, tags: list[str], max_links: int = 10_000) -> DataFrame:
+def reset_links(commit_df: DataFrame) -> DataFrame:
+    """Each reset point with a base state, and the reset point that base state itself builds on.
+
+    Returns ``table_id, reset_version, base_table, base_version, parent_reset``:
+    the state at the reset point is the changes of ``base_table`` in
+    ``(parent_reset, base_version]`` on top of the state at
+    ``(base_table, parent_reset)``. ``parent_reset`` is NULL when the base
+    table has no reset point at or before ``base_version``.
+    """
+    resets = reset_points(commit_df)
+    candidates = resets.select(F.col("table_id").alias("p_table"), F.col("reset_version").alias("p_reset"))
+    linked = resets.where(F.col("base_table").isNotNull())
+    return (linked.join(candidates, (F.col("p_table") == F.col("base_table"))
+                        & (F.col("p_reset") <= F.col("base_version")), "left")
+            .groupBy("table_id", "reset_version", "base_table", "base_version")
+            .agg(F.max("p_reset").alias("parent_reset")))
+
+
+def resolve_segments(targets: DataFrame, commit_df: DataFrame, tags: list[str]) -> DataFrame:
     """Chain of commit ranges that make up the state of each target.
 
     ``targets`` has the ``tags`` columns plus ``table_id`` and ``version``.
     Returns ``tags, rank, seg_table, seg_lo, seg_hi``: the state is the row
     changes of ``seg_table`` with ``seg_lo < version <= seg_hi``, where a lower
-    ``rank`` overrides a higher one. Each round follows one link (a restore or
-    clone) for all targets at once, on commit metadata only; chains of any
-    length end at an empty table. Each round is materialized once (one small
-    job) and also answers whether another round is needed.
+    ``rank`` overrides a higher one. A target's own table contributes the
+    changes after its last reset point (rank 0); every reset point on the way
+    down (a restore or a clone) contributes the range its base state covers.
+    The ancestors of all reset points are found at once by pointer doubling on
+    the small commit metadata, so a history with k nested restores needs about
+    log2(k) rounds; the targets then join that closure.
     """
-    resets = reset_points(commit_df).select(
-        F.col("table_id").alias("r_table"), "reset_version", "base_table", "base_version")
-    frontier = targets.select(*tags, F.lit(0).alias("rank"), F.col("table_id").alias("seg_table"),
-                              F.col("version").alias("seg_hi"))
-    parts: list[DataFrame] = []
-    for _ in range(max_links):
-        joined = frontier.join(resets, (F.col("r_table") == F.col("seg_table"))
-                               & (F.col("reset_version") <= F.col("seg_hi")), "left")
-        step = (joined.groupBy(*tags, "rank", "seg_table", "seg_hi")
-                .agg(F.max_by(F.struct("reset_version", "base_table", "base_version"), "reset_version").alias("r"))
-                .select(*tags, "rank", "seg_table",
-                        F.coalesce(F.col("r.reset_version"), F.lit(-1)).cast("long").alias("seg_lo"),
-                        "seg_hi", F.col("r.base_table").alias("base_table"),
-                        F.col("r.base_version").alias("base_version"),
-                        F.col("r.base_table").isNotNull().alias("linked"))
-                .persist())
-        parts.append(step.select(*tags, "rank", "seg_table", "seg_lo", "seg_hi"))
-        if step.where(F.col("linked")).count() == 0:
-            return reduce(DataFrame.unionByName, parts)
-        frontier = step.where(F.col("linked")).select(
-            *tags, (F.col("rank") + 1).alias("rank"), F.col("base_table").alias("seg_table"),
-            F.col("base_version").alias("seg_hi"))
-    raise ValueError("clone or restore links form a cycle")
+    resets = reset_points(commit_df).select(F.col("table_id").alias("r_table"), "reset_version")
+    start = (targets.join(resets, (F.col("r_table") == F.col("table_id"))
+                          & (F.col("reset_version") <= F.col("version")), "left")
+             .groupBy(*tags, "table_id", "version").agg(F.max("reset_version").alias("r0")))
+    own = start.select(*tags, F.lit(0).alias("rank"), F.col("table_id").alias("seg_table"),
+                       F.coalesce(F.col("r0"), F.lit(-1)).cast("long").alias("seg_lo"),
+                       F.col("version").cast("long").alias("seg_hi"))
+    links = reset_links(commit_df).persist()
+    node = F.struct(F.col("table_id").alias("t"), F.col("reset_version").alias("r"))
+    edges = links.where(F.col("parent_reset").isNotNull()).select(
+        node.alias("node"), F.struct(F.col("base_table").alias("t"), F.col("parent_reset").alias("r")).alias("parent"))
+    closure = ancestors_by_doubling(edges)
+    first = start.where(F.col("r0").isNotNull()).select(
+        *tags, F.struct(F.col("table_id").alias("t"), F.col("r0").alias("r")).alias("node"))
+    chain = (first.select(*tags, F.col("node").alias("ancestor"), F.lit(0).alias("distance"))
+             .unionByName(first.join(closure, "node").select(*tags, "ancestor", "distance")))
+    segs = (chain.join(links.select(node.alias("ancestor"), "base_table", "base_version", "parent_reset"), "ancestor")
+            .select(*tags, (F.col("distance") + 1).alias("rank"), F.col("base_table").alias("seg_table"),
+                    F.coalesce(F.col("parent_reset"), F.lit(-1)).cast("long").alias("seg_lo"),
+                    F.col("base_version").cast("long").alias("seg_hi")))
+    return own.unionByName(segs)
 
 
 def _ops(customer_ops: DataFrame) -> DataFrame:
