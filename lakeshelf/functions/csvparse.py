@@ -77,7 +77,34 @@ def csv_physical_lines(content: pd.Series) -> pd.Series:
     return content.map(lambda c: split_physical_lines(decode(c)))
 
 
+HEADER_CHUNK = 1 << 16
+
+
+def header_of(content: bytes | None) -> list[str | None]:
+    """First record of a file, decoding only a leading chunk when the record ends inside it."""
+    if content is None:
+        return []
+    data = bytes(content)
+    if len(data) > HEADER_CHUNK:
+        head = data[:HEADER_CHUNK]
+        cut = head.rfind(b"\n")
+        if cut > 0:
+            text = decode(head[:cut + 1])
+            reader = csv.reader(io.StringIO(text, newline=""), strict=False)
+            for record in reader:
+                if record:
+                    # A record that ends before the cut is complete; one still open at the cut is not.
+                    if reader.line_num < text.count("\n") or text.endswith("\n") and not _open_quote(text):
+                        return _fields(record)
+                    break
+    return first_record(decode(data))
+
+
+def _open_quote(text: str) -> bool:
+    return text.count('"') % 2 == 1
+
+
 @F.pandas_udf(T.ArrayType(T.StringType()))
 def csv_header(content: pd.Series) -> pd.Series:
     """The header record of each file (empty for an empty file)."""
-    return content.map(lambda c: first_record(decode(c)))
+    return content.map(header_of)

@@ -23,6 +23,7 @@ DEFAULT_CONF = {
     # Landing files travel whole through Arrow batches; keep batches small.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 

@@ -65,3 +65,15 @@ def test_dropping_unknown_values(parsed):
     out = L.project_customers(parsed, L.BASE_COLUMNS, rescue=None)
     assert L.RESCUE not in out.columns
     assert out.count() == 4
+
+
+def test_header_from_leading_chunk_matches_full_parse():
+    from lakeshelf.functions.csvparse import HEADER_CHUNK, header_of
+
+    big = ("A,B,C\n" + "1,2,3\n" * 20000).encode()
+    assert header_of(big) == ["A", "B", "C"]
+    quoted = ('"A\nx",B\n' + "1,2\n" * 20000).encode()
+    assert header_of(quoted) == ["A\nx", "B"]
+    wide = (",".join(f"c{i}" for i in range(20000)) + "\n1\n").encode()
+    assert len(wide) > HEADER_CHUNK and header_of(wide)[-1] == "c19999"
+    assert header_of(b"") == [] and header_of("﻿A,B".encode()) == ["A", "B"]
