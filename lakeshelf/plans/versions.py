@@ -170,10 +170,11 @@ def scan_table_by_location(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ctas_copy(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rows of a CTAS copy of each table: its current rows, nothing of its metadata."""
-    inp = Inputs(spark, base_dir)
-    states = H.current_states(inp.customer_ops, inp.table_log)
-    return states.select(F.col("table_id").alias("source_table_id"), *ROW)
+    """Save every table's current rows as a new table (version 0, no properties, no clustering)."""
+    tables = _tables(spark, base_dir)
+    copies = tables.copy_tables("ctas")
+    return (copies.join(tables.current().drop("version"), "table_id")
+            .select("source_table_id", *ROW))
 
 
 def table_properties(table_log: DataFrame) -> DataFrame:
@@ -192,15 +193,17 @@ def cluster_columns(table_log: DataFrame) -> DataFrame:
 
 
 def deep_clone(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Deep clone of each table: row count, carried properties and clustering, a one-version history."""
-    inp = Inputs(spark, base_dir)
-    tables = inp.table_log.select("table_id").distinct()
-    counts = H.current_states(inp.customer_ops, inp.table_log).groupBy("table_id").agg(F.count("*").alias("n_rows"))
-    out = (tables.join(counts, "table_id", "left").join(table_properties(inp.table_log), "table_id", "left")
-           .join(cluster_columns(inp.table_log), "table_id", "left"))
-    return out.select(F.col("table_id").alias("source_table_id"),
-                      F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"),
-                      "properties", "cluster_columns", F.lit(1).cast("long").alias("history_versions"))
+    """Deep-clone every table; report each clone's rows, carried properties and clustering, and history length."""
+    tables = _tables(spark, base_dir)
+    copies = tables.copy_tables("deep")
+    log = tables.log
+    counts = tables.current().groupBy("table_id").agg(F.count("*").alias("n_rows"))
+    versions = log.where(F.col("version").isNotNull()).groupBy("table_id").agg(F.count("*").alias("history_versions"))
+    clusters = log.where(F.col("version") == 0).select("table_id", "cluster_columns")
+    out = (copies.join(counts, "table_id", "left").join(table_properties(log), "table_id", "left")
+           .join(clusters, "table_id", "left").join(versions, "table_id", "left"))
+    return out.select("source_table_id", F.coalesce("n_rows", F.lit(0)).cast("long").alias("n_rows"),
+                      "properties", "cluster_columns", F.col("history_versions").cast("long"))
 
 
 def shallow_clone(spark: SparkSession, base_dir: str) -> DataFrame:

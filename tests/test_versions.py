@@ -127,3 +127,17 @@ def test_delete_and_update(spark, world):
             updated.append((t, m + 1, k) + v)
     assert spark_rows(V.delete_rewrite(spark, base))[1] == rows_of(kept)
     assert spark_rows(V.update_where(spark, base))[1] == rows_of(updated)
+
+
+def test_ctas_copies_current_rows(spark, world):
+    base, _, states, hi = world
+    expected = [(t, k) + v for t, m in hi.items() for k, v in states[(t, m)].items()]
+    assert spark_rows(V.ctas_copy(spark, base))[1] == rows_of(expected)
+
+
+def test_deep_clone_counts_rows_and_keeps_one_version(spark, world):
+    base, _, states, hi = world
+    got = {r["source_table_id"]: r for r in V.deep_clone(spark, base).collect()}
+    assert sorted(got) == sorted(hi)
+    for t, m in hi.items():
+        assert got[t]["n_rows"] == len(states[(t, m)]) and got[t]["history_versions"] == 1
