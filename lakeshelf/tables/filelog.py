@@ -1,0 +1,106 @@
+"""Data-file logs of versioned tables, with maintenance commits appended as new versions.
+
+``file_log`` lists add and remove actions per commit. A compaction folds
+deleted-row markers into fresh files: in one new version per table it removes
+every live file that carries markers and adds one replacement holding the kept
+rows, with ``data_change`` false because no row changes. Nothing is deleted
+from storage; the old files only stop being referred to, and a later vacuum
+decides when they go. The new actions and the OPTIMIZE events are appended
+under ``root``, events last, as the commit point.
+"""
+
+from __future__ import annotations
+
+import uuid
+from datetime import datetime, timezone
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from lakeshelf.operators import history as H
+from lakeshelf.operators.files import live_files
+
+
+class FileLogTables:
+    """The file logs of all tables, with appended maintenance versions."""
+
+    def __init__(self, spark: SparkSession, root: str, base_files: DataFrame, base_log: DataFrame,
+                 principal: str = "lakeshelf", clock=None):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.base_files = base_files
+        self.base_log = base_log
+        self.principal = principal
+        self.clock = clock or (lambda: datetime.now(timezone.utc))
+        self._appended: list[tuple[str, str]] = []
+
+    @property
+    def files(self) -> DataFrame:
+        out = self.base_files
+        for files_path, _ in self._appended:
+            out = out.unionByName(self.spark.read.schema(self.base_files.schema).parquet(files_path))
+        return out
+
+    @property
+    def log(self) -> DataFrame:
+        out = self.base_log
+        for _, log_path in self._appended:
+            out = out.unionByName(self.spark.read.schema(self.base_log.schema).parquet(log_path))
+        return out
+
+    def live(self) -> DataFrame:
+        return live_files(self.files)
+
+    def compact_marked(self) -> DataFrame:
+        """Compact every table's live files that carry deleted-row markers; returns what was rewritten.
+
+        Returns ``table_id, files_rewritten, bytes_rewritten, rows_dropped,
+        rows_kept`` (``rows_kept`` NULL when a target lacks its record count).
+        """
+        targets = self.live().where(F.col("deleted_rows") > 0).persist()
+        summary = targets.groupBy("table_id").agg(
+            F.count("*").alias("files_rewritten"), F.sum("size_bytes").cast("long").alias("bytes_rewritten"),
+            F.sum("deleted_rows").cast("long").alias("rows_dropped"),
+            F.when(F.count_if(F.col("num_records").isNull()) > 0, F.lit(None))
+            .otherwise(F.sum(F.col("num_records") - F.col("deleted_rows"))).cast("long").alias("rows_kept"),
+            F.min("min_customer_id").alias("lo"), F.max("max_customer_id").alias("hi")).persist()
+        log = self.log
+        highest = H.highest_versions(H.commits(log)).select("table_id", (F.col("version") + 1).alias("new_version"))
+        plan = summary.join(highest, "table_id")
+        now = F.lit(self.clock()).cast("timestamp")
+        batch = uuid.uuid4().hex
+        removes = targets.join(highest, "table_id").select(
+            "table_id", F.col("new_version").alias("version"), now.alias("commit_ts"), F.lit("remove").alias("action"),
+            "path", "size_bytes", "num_records", "deleted_rows", "min_customer_id", "max_customer_id",
+            F.lit(False).alias("data_change"))
+        adds = plan.select(
+            "table_id", F.col("new_version").alias("version"), now.alias("commit_ts"), F.lit("add").alias("action"),
+            F.concat(F.lit("part-compacted-"), F.lit(batch), F.lit("-"), F.col("table_id").cast("string"),
+                     F.lit(".parquet")).alias("path"),
+            F.col("bytes_rewritten").alias("size_bytes"), F.col("rows_kept").alias("num_records"),
+            F.lit(None).cast("long").alias("deleted_rows"), F.col("lo").alias("min_customer_id"),
+            F.col("hi").alias("max_customer_id"), F.lit(False).alias("data_change"))
+        actions = removes.unionByName(adds)
+
+        latest = (log.groupBy("table_id").agg(F.max_by(F.struct(*[c for c in log.columns if c != "table_id"]),
+                                                      "event_id").alias("e")).select("table_id", "e.*"))
+        first_event = log.agg(F.max("event_id")).first()[0] or 0
+        order = Window.orderBy("table_id")
+        values = {
+            "event_id": (F.lit(first_event) + F.row_number().over(order)).cast("long"),
+            "event_ts": now, "principal": F.lit(self.principal), "action": F.lit("OPTIMIZE"),
+            "version": F.col("new_version").cast("long"),
+            "source_table_id": F.lit(None).cast("long"), "source_version": F.lit(None).cast("long"),
+            "restore_version": F.lit(None).cast("long"),
+            "properties": F.lit(None).cast(log.schema["properties"].dataType),
+            "cluster_columns": F.lit(None).cast(log.schema["cluster_columns"].dataType),
+            "predicate": F.lit(None).cast("string"),
+        }
+        events = plan.select("table_id", "new_version").join(latest, "table_id").select(
+            *[(values[c] if c in values else F.col(c)).alias(c) for c in log.columns])
+
+        files_path, log_path = f"{self.root}/file_log/{batch}", f"{self.root}/table_log/{batch}"
+        actions.select(*self.base_files.columns).write.parquet(files_path)
+        events.select(*self.base_log.columns).coalesce(1).write.parquet(log_path)
+        self._appended.append((files_path, log_path))
+        return summary.drop("lo", "hi")

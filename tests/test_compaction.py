@@ -1,0 +1,28 @@
+"""Compaction commits a version that changes no rows and leaves no live file with deleted-row markers."""
+
+import tempfile
+
+from pyspark.sql import functions as F
+
+from compare import data_dir
+from lakeshelf.sources.tables import Inputs
+from lakeshelf.tables.filelog import FileLogTables
+
+
+def live_rows(live):
+    return {r["table_id"]: r["rows"] for r in live.groupBy("table_id").agg(
+        F.sum(F.col("num_records") - F.coalesce("deleted_rows", F.lit(0))).alias("rows")).collect()}
+
+
+def test_compaction_keeps_rows_and_drops_markers(spark):
+    inp = Inputs(spark, data_dir("sf0.01"))
+    tables = FileLogTables(spark, tempfile.mkdtemp(prefix="run-compact-", dir="/tmp"), inp.file_log, inp.table_log)
+    before = live_rows(tables.live())
+    summary = {r["table_id"]: r for r in tables.compact_marked().collect()}
+    assert summary
+    after = live_rows(tables.live())
+    assert after == before
+    assert tables.live().where(F.col("deleted_rows") > 0).count() == 0
+    newest = {r["table_id"]: r["action"] for r in tables.log.where(F.col("version").isNotNull())
+              .groupBy("table_id").agg(F.max_by("action", "version").alias("action")).collect()}
+    assert all(newest[t] == "OPTIMIZE" for t in summary)
