@@ -105,7 +105,7 @@ def policy_function(spark: SparkSession, base_dir: str, extra_principal: str = "
                       G.visible(["country"]).alias("visible"))
 
 
-# Reference SQL (DuckDB) over the same tables, used by the tests to check the job above.
+# Expected-result SQL (DuckDB) over the same tables, used by the tests to check the job above.
 EFFECTIVE_GROUP_MEMBERSHIP_SQL = """
 WITH RECURSIVE m AS (
   SELECT DISTINCT lower(trim(principal)) AS p, lower(trim(group_name)) AS g, lower(trim(member_type)) AS t

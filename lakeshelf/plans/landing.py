@@ -401,7 +401,7 @@ def merge_upsert_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     return tables.current().where(F.col("table_id") == target_id).select(*H.ROW_COLUMNS)
 
 
-# Reference SQL (DuckDB) over the same tables, used by the tests to check the job above.
+# Expected-result SQL (DuckDB) over the same tables, used by the tests to check the job above.
 LATE_AND_CHANGED_FILES_SQL = """
 WITH deliveries AS (SELECT DISTINCT path, arrival_time, modification_time, length, md5(content) AS h
                     FROM landing_files),

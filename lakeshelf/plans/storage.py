@@ -197,7 +197,7 @@ def storage_reclaim_by_namespace(spark: SparkSession, base_dir: str) -> DataFram
                     "purge_bytes"))
 
 
-# Reference SQL (DuckDB) over the same tables, used by the tests to check the jobs above.
+# Expected-result SQL (DuckDB) over the same tables, used by the tests to check the jobs above.
 _LIVE_FILES = """
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY table_id, path
@@ -295,7 +295,7 @@ named AS (SELECT DISTINCT table_id, fullpath FROM fl),
 owned AS (SELECT s.path, s.size_bytes, s.modification_time, t.table_id FROM storage_files s JOIN tables t
           ON starts_with(s.path, t.location || '/')
           WHERE NOT regexp_matches(substr(s.path, length(t.location) + 2), '(^|/)[_.]')),
-judged AS (
+classified AS (
   SELECT o.table_id, o.path, o.size_bytes,
          CASE WHEN lv.fullpath IS NOT NULL THEN NULL
               WHEN r.removed_ts IS NOT NULL
@@ -308,7 +308,7 @@ judged AS (
   LEFT JOIN live lv ON lv.table_id = o.table_id AND lv.fullpath = o.path
   LEFT JOIN removed r ON r.table_id = o.table_id AND r.fullpath = o.path
   LEFT JOIN named n ON n.table_id = o.table_id AND n.fullpath = o.path)
-SELECT table_id, path, size_bytes, reason FROM judged WHERE reason IS NOT NULL
+SELECT table_id, path, size_bytes, reason FROM classified WHERE reason IS NOT NULL
 """
 
 READABLE_VERSIONS_SQL = f"""

@@ -7,7 +7,7 @@ import pytest
 
 from compare import data_dir, rows_of, spark_rows
 from lakeshelf.plans import versions as V
-from replay_oracle import highest, replay
+from replay_brute_force import highest, replay
 
 DIRS = ["sf0.01", "odd"]
 
