@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lakeshelf.functions.columns import MICROS_PER_DAY, base_name, ts_lit, utc, utc_day
 from lakeshelf.operators import history as H
+from lakeshelf.operators.catalog import END_OF_PERIOD
 from lakeshelf.operators import ingest as I
 from lakeshelf.session import work_dir
 from lakeshelf.sources import landing as L
@@ -380,7 +381,8 @@ def late_and_changed_files(spark: SparkSession, base_dir: str, late_days: int =
 def merge_upsert_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     """MERGE the latest landed record per customer into the table with the smallest id, as one new version."""
     inp = Inputs(spark, base_dir)
-    tables = ChangeLogTables(spark, work_dir(spark, "merge"), inp.customer_ops, inp.table_log)
+    tables = ChangeLogTables(spark, work_dir(spark, "merge"), inp.customer_ops, inp.table_log,
+                             clock=lambda: END_OF_PERIOD)
     target_id = H.commits(inp.table_log).agg(F.min("table_id")).first()[0]
     files = L.first_arrivals(L.files_under(inp.landing_files, "/input/", ".csv"))
     rows = L.csv_rows(files, keep=("path", "first_arrival"))

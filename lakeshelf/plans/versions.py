@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lakeshelf.functions.columns import ts_lit, utc, utc_day
 from lakeshelf.operators import history as H
-from lakeshelf.operators.catalog import drop_states, latest_events, live_names, recovery_cutoff
+from lakeshelf.operators.catalog import END_OF_PERIOD, drop_states, latest_events, live_names, recovery_cutoff
 from lakeshelf.session import work_dir
 from lakeshelf.sources.tables import Inputs
 from lakeshelf.tables.changelog import ChangeLogTables
@@ -220,7 +220,9 @@ def shallow_clone(spark: SparkSession, base_dir: str) -> DataFrame:
 def _tables(spark: SparkSession, base_dir: str) -> ChangeLogTables:
     """The versioned tables of the input logs, with new versions written under a fresh folder."""
     inp = Inputs(spark, base_dir)
-    return ChangeLogTables(spark, work_dir(spark, "tables"), inp.customer_ops, inp.table_log)
+    # The jobs act at the end of the period covered by the logs.
+    return ChangeLogTables(spark, work_dir(spark, "tables"), inp.customer_ops, inp.table_log,
+                           clock=lambda: END_OF_PERIOD)
 
 
 def delete_rewrite(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -246,10 +248,11 @@ def update_where(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def undrop_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Tables dropped in the recovery window: whether undrop succeeds and how many rows return."""
-    inp = Inputs(spark, base_dir)
-    drops = drop_states(inp.table_log)
-    latest = latest_events(inp.table_log)
+    """Undrop every table dropped in the recovery window whose name is still free; report rows recovered."""
+    tables = _tables(spark, base_dir)
+    log = tables.log
+    drops = drop_states(log)
+    latest = latest_events(log)
     recent = (drops.where(F.col("dropped") & (F.col("dropped_at") >= recovery_cutoff()))
               .join(latest.select("table_id", "full_name"), "table_id"))
     holders = (latest.join(drops.where(~F.col("dropped")), "table_id", "left_semi")
@@ -258,11 +261,15 @@ def undrop_table(spark: SparkSession, base_dir: str) -> DataFrame:
     taken = (recent.join(holders, (F.col("other_name") == F.col("full_name")) & (F.col("other_id") != F.col("table_id"))
                          & (F.col("other_ts") > F.col("dropped_at")))
              .select("table_id").distinct().withColumn("taken", F.lit(True)))
-    counts = H.current_states(inp.customer_ops, inp.table_log).groupBy("table_id").agg(F.count("*").alias("n"))
-    out = recent.join(taken, "table_id", "left").join(counts, "table_id", "left")
-    undone = F.col("taken").isNull()
-    return out.select("table_id", "full_name", undone.alias("undone"),
-                      F.when(undone, F.coalesce(F.col("n"), F.lit(0))).cast("long").alias("n_rows"))
+    decided = recent.join(taken, "table_id", "left").select(
+        "table_id", "full_name", F.col("taken").isNull().alias("undone")).persist()
+    tables.undrop(decided.where("undone").select("table_id"))
+    back = drop_states(tables.log).where(~F.col("dropped")).select("table_id")
+    counts = (tables.current().join(back, "table_id", "left_semi").groupBy("table_id")
+              .agg(F.count("*").alias("n")))
+    out = decided.join(counts, "table_id", "left")
+    return out.select("table_id", "full_name", "undone",
+                      F.when(F.col("undone"), F.coalesce(F.col("n"), F.lit(0))).cast("long").alias("n_rows"))
 
 
 def table_columns(spark: SparkSession, base_dir: str) -> DataFrame:

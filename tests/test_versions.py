@@ -141,3 +141,12 @@ def test_deep_clone_counts_rows_and_keeps_one_version(spark, world):
     assert sorted(got) == sorted(hi)
     for t, m in hi.items():
         assert got[t]["n_rows"] == len(states[(t, m)]) and got[t]["history_versions"] == 1
+
+
+def test_undrop_recovers_rows(spark, world):
+    base, _, states, hi = world
+    for r in V.undrop_table(spark, base).collect():
+        if r["undone"]:
+            assert r["n_rows"] == len(states[(r["table_id"], hi[r["table_id"]])])
+        else:
+            assert r["n_rows"] is None
