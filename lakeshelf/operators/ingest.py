@@ -63,7 +63,7 @@ class FileLoader:
         files = L.files_under(listing, self.folder, self.suffix)
         if arrived_before is not None:
             files = files.where(F.col("arrival_time") < ts_lit(arrived_before))
-        return L.first_arrivals(files).join(self.table.loaded_paths(), "path", "left_anti")
+        return L.new_first_arrivals(files, self.table.loaded_paths(none_if_empty=True))
 
     def read(self, version: int | None = None) -> DataFrame:
         return self.table.read(version)

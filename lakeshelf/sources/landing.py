@@ -73,6 +73,29 @@ def _pick(listing: DataFrame, earliest: bool) -> DataFrame:
     return kept.select("path", F.coalesce("repeat_first", "arrival_time").alias("first_arrival"), *cols)
 
 
+def new_first_arrivals(listing: DataFrame, loaded_paths: DataFrame | None) -> DataFrame:
+    """First deliveries of the paths not in ``loaded_paths(path)`` (all paths when it is None).
+
+    The choice is made on keys only: one row identity per path, minus the
+    loaded paths (a join that moves paths, not contents). The content scan is
+    then filtered by the identities that remain -- the new files of this run,
+    usually few, so Spark can broadcast them.
+    """
+    if loaded_paths is None:
+        return first_arrivals(listing)
+    tagged = _row_identity(listing)
+    cols = [c for c in ("arrival_time", "modification_time", "length", "content") if c in listing.columns]
+    if tagged is None:
+        return first_arrivals(listing).join(loaded_paths, "path", "left_anti")
+    keys = tagged.select("path", "arrival_time", "_file", "_row")
+    chosen = (keys.groupBy("path")
+              .agg(F.min("arrival_time").alias("first_arrival"),
+                   F.min_by(F.struct("_file", "_row"), F.struct("arrival_time", "_file", "_row")).alias("keep"))
+              .join(loaded_paths, "path", "left_anti")
+              .select(F.col("keep._file").alias("_file"), F.col("keep._row").alias("_row"), "first_arrival"))
+    return tagged.join(chosen, ["_file", "_row"]).select("path", "first_arrival", *cols)
+
+
 def first_arrivals(listing: DataFrame) -> DataFrame:
     """One row per path with the content of its earliest delivery (what a load takes)."""
     return _pick(listing, earliest=True)

@@ -244,14 +244,14 @@ class LoadTable:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*loads)
 
-    def loaded_paths(self) -> DataFrame:
-        """Source paths of committed loads."""
+    def loaded_paths(self, none_if_empty: bool = False) -> DataFrame | None:
+        """Source paths of committed loads (``None`` when asked and nothing was loaded yet)."""
         committed = [r["load_id"] for r in self._versions() if r["load_id"]]
         paths = [f"{self.root}/_loaded/load-{i}" for i in committed]
         paths = [p for p in paths if has_data_files(self.spark, p)]
         schema = T.StructType([T.StructField("path", T.StringType())])
         if not paths:
-            return self.spark.createDataFrame([], schema)
+            return None if none_if_empty else self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*paths)
 
     def register(self, name: str) -> str:
