@@ -90,8 +90,13 @@ def ancestors_by_doubling(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
                                                 (F.col("distance") + reach).alias("distance")), "mid")
                    .select("node", "ancestor", "distance"))
         further = further.coalesce(width).persist()
-        if further.count() == 0:
+        deepest = further.agg(F.max("distance")).first()[0]
+        if deepest is None:
             return closure
         # Keep the closure's partition count flat as rounds add pieces.
-        closure, reach = closure.unionByName(further).coalesce(width), reach * 2
+        closure = closure.unionByName(further).coalesce(width)
+        if deepest < 2 * reach:
+            # No chain reaches twice the current reach, so a further round would find nothing.
+            return closure
+        reach *= 2
     raise ValueError("parent links form a cycle")

@@ -20,7 +20,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    # Landing files travel whole through Arrow batches; keep batches small.
+    # Landing files travel whole through Arrow batches: few rows per batch. Spark also caps a batch
+    # at spark.sql.execution.arrow.maxBytesPerBatch (64 MB by default) on its own.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
