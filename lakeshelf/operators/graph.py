@@ -17,54 +17,53 @@ def closure(edges: DataFrame, start: DataFrame | None = None, include_self: bool
 
     ``start`` (column ``node``) limits the start nodes; by default every edge
     source starts. ``distance`` is the fewest steps. A node reaching itself
-    through a cycle is dropped unless ``include_self``.
+    through a cycle is dropped unless ``include_self``. Each round is one job
+    that both materializes the new pairs and tells whether another round is needed.
     """
-    e = edges.select("src", "dst").distinct().checkpoint()
+    width = edges.sparkSession.sparkContext.defaultParallelism
+    e = edges.select("src", "dst").distinct().coalesce(width).persist()
     if start is None:
         first = e.select(F.col("src").alias("node"), F.col("dst").alias("reached"))
     else:
         first = start.select("node").distinct().join(e, F.col("node") == F.col("src")).select(
             "node", F.col("dst").alias("reached"))
-    frontier = first.distinct().withColumn("distance", F.lit(1)).checkpoint()
+    frontier = first.distinct().withColumn("distance", F.lit(1)).coalesce(width).persist()
     reach = frontier
     distance = 1
-    while True:
+    while frontier.count() > 0:
         distance += 1
         step = (frontier.join(e, F.col("reached") == F.col("src"))
                 .select("node", F.col("dst").alias("reached")).distinct()
                 .join(reach.select("node", "reached"), ["node", "reached"], "left_anti")
                 .withColumn("distance", F.lit(distance))
-                .checkpoint())
-        if step.isEmpty():
-            break
-        reach = reach.unionByName(step).checkpoint()
+                .coalesce(width).persist())
+        reach = reach.unionByName(step).coalesce(width)
         frontier = step
     if not include_self:
         reach = reach.where(F.col("node") != F.col("reached"))
     return reach
 
 
-def follow_single_parent(links: DataFrame) -> DataFrame:
+def follow_single_parent(links: DataFrame, max_links: int = 100_000) -> DataFrame:
     """Walk ``links(node, parent, shallow)`` (one parent per node) to the root of each chain.
 
     Returns ``node, root, depth, shallow_only`` for every node with a parent:
     ``shallow_only`` is true when every link on the way has ``shallow`` set.
     """
+    width = links.sparkSession.sparkContext.defaultParallelism
     parents = links.select(F.col("node").alias("p_node"), F.col("parent").alias("p_parent"),
-                           F.col("shallow").alias("p_shallow")).checkpoint()
+                           F.col("shallow").alias("p_shallow")).coalesce(width).persist()
     active = links.select("node", F.col("parent").alias("cur"), F.lit(1).alias("depth"),
-                          F.col("shallow").alias("shallow_only")).checkpoint()
+                         F.col("shallow").alias("shallow_only"))
     done: list[DataFrame] = []
-    max_rounds = parents.count() + 1
-    for _ in range(max_rounds):
-        j = active.join(parents, F.col("cur") == F.col("p_node"), "left")
+    for _ in range(max_links):
+        j = active.join(parents, F.col("cur") == F.col("p_node"), "left").coalesce(width).persist()
         done.append(j.where(F.col("p_node").isNull()).select("node", F.col("cur").alias("root"), "depth",
-                                                             "shallow_only").checkpoint())
+                                                             "shallow_only"))
         active = (j.where(F.col("p_node").isNotNull())
                   .select("node", F.col("p_parent").alias("cur"), (F.col("depth") + 1).alias("depth"),
-                          (F.col("shallow_only") & F.col("p_shallow")).alias("shallow_only"))
-                  .checkpoint())
-        if active.isEmpty():
+                          (F.col("shallow_only") & F.col("p_shallow")).alias("shallow_only")))
+        if j.where(F.col("p_node").isNotNull()).count() == 0:
             out = done[0]
             for d in done[1:]:
                 out = out.unionByName(d)
