@@ -139,8 +139,14 @@ def current_states(customer_ops: DataFrame, table_log: DataFrame) -> DataFrame:
 
 
 def check_versions_exist(commit_df: DataFrame, targets: DataFrame) -> None:
-    """Fail on a requested version that the table never had: time travel never returns a guess."""
-    missing = targets.join(commit_df.select("table_id", "version"), ["table_id", "version"], "left_anti")
+    """Fail on a requested version that the table never had: time travel never returns a guess.
+
+    A table's versions run from 0 to its highest without gaps, so any version in that range exists,
+    including one whose event is missing from the log but whose row changes are present.
+    """
+    highest = highest_versions(commit_df).withColumnRenamed("version", "highest")
+    missing = (targets.join(highest, "table_id", "left")
+               .where(F.col("highest").isNull() | (F.col("version") < 0) | (F.col("version") > F.col("highest"))))
     first = missing.limit(1).collect()
     if first:
         raise ValueError(f"table {first[0]['table_id']} has no version {first[0]['version']}")

@@ -46,17 +46,24 @@ def snapshot_as_of_version(spark: SparkSession, base_dir: str) -> DataFrame:
     return _states(inp, targets)
 
 
-def effective_times(commit_df: DataFrame) -> DataFrame:
-    """Time of each version as the latest event time up to it, so skewed clocks never reorder versions."""
+def effective_times(commit_df: DataFrame, customer_ops: DataFrame) -> DataFrame:
+    """Time of each version as the latest event time up to it, so skewed clocks never reorder versions.
+
+    A version known only from its row changes takes the time of the versions before it.
+    """
+    every = H.all_versions(customer_ops, commit_df).select("table_id", "version")
+    timed = every.join(commit_df.select("table_id", "version", "event_ts"), ["table_id", "version"], "left")
+    highest = H.highest_versions(commit_df).withColumnRenamed("version", "highest")
     upto = Window.partitionBy("table_id").orderBy("version").rowsBetween(Window.unboundedPreceding, 0)
-    return commit_df.select("table_id", "version", F.max("event_ts").over(upto).alias("effective_ts"))
+    return (timed.join(highest, "table_id").where(F.col("version") <= F.col("highest"))
+            .select("table_id", "version", F.max("event_ts").over(upto).alias("effective_ts")))
 
 
 def snapshot_as_of_timestamp(spark: SparkSession, base_dir: str, at=utc(2024, 10, 1)) -> DataFrame:
     """Each table as it was at a point in time; tables created later are absent."""
     inp = Inputs(spark, base_dir)
     commit_df = H.commits(inp.table_log)
-    targets = (effective_times(commit_df).where(F.col("effective_ts") <= ts_lit(at))
+    targets = (effective_times(commit_df, inp.customer_ops).where(F.col("effective_ts") <= ts_lit(at))
                .groupBy("table_id").agg(F.max("version").alias("version")))
     return _states(inp, targets)
 

@@ -42,11 +42,16 @@ def test_as_of_timestamp(spark, world):
     base, log, states, _ = world
     at = pd.Timestamp(datetime(2024, 10, 1, tzinfo=timezone.utc))
     targets = {}
-    for t, g in log[log["version"].notna()].sort_values("version").groupby("table_id"):
-        eff = g["event_ts"].cummax()
-        ok = g[eff <= at]
-        if len(ok):
-            targets[int(t)] = int(ok["version"].max())
+    for t, g in log[log["version"].notna()].groupby("table_id"):
+        ts = dict(zip(g["version"].astype(int), g["event_ts"]))
+        eff, best = None, None
+        for v in range(int(g["version"].max()) + 1):
+            if v in ts:
+                eff = ts[v] if eff is None or ts[v] > eff else eff
+            if eff is not None and eff <= at:
+                best = v
+        if best is not None:
+            targets[int(t)] = best
     assert spark_rows(V.snapshot_as_of_timestamp(spark, base))[1] == state_rows(states, targets)
 
 
