@@ -11,6 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeshelf.session import materialize
+
+
+def _release(frames: list[DataFrame]) -> None:
+    for frame in frames:
+        frame.unpersist()
+
 
 def closure(edges: DataFrame, start: DataFrame | None = None, include_self: bool = False) -> DataFrame:
     """``node, reached, distance``: every node reachable through ``edges(src, dst)`` in one or more steps.
@@ -22,12 +29,14 @@ def closure(edges: DataFrame, start: DataFrame | None = None, include_self: bool
     """
     width = edges.sparkSession.sparkContext.defaultParallelism
     e = edges.select("src", "dst").distinct().coalesce(width).persist()
+    held = [e]
     if start is None:
         first = e.select(F.col("src").alias("node"), F.col("dst").alias("reached"))
     else:
         first = start.select("node").distinct().join(e, F.col("node") == F.col("src")).select(
             "node", F.col("dst").alias("reached"))
     frontier = first.distinct().withColumn("distance", F.lit(1)).coalesce(width).persist()
+    held.append(frontier)
     reach = frontier
     distance = 1
     while frontier.count() > 0:
@@ -37,10 +46,13 @@ def closure(edges: DataFrame, start: DataFrame | None = None, include_self: bool
                 .join(reach.select("node", "reached"), ["node", "reached"], "left_anti")
                 .withColumn("distance", F.lit(distance))
                 .coalesce(width).persist())
+        held.append(step)
         reach = reach.unionByName(step).coalesce(width)
         frontier = step
     if not include_self:
         reach = reach.where(F.col("node") != F.col("reached"))
+    reach = materialize(reach)
+    _release(held)
     return reach
 
 
@@ -53,11 +65,13 @@ def follow_single_parent(links: DataFrame, max_links: int = 100_000) -> DataFram
     width = links.sparkSession.sparkContext.defaultParallelism
     parents = links.select(F.col("node").alias("p_node"), F.col("parent").alias("p_parent"),
                            F.col("shallow").alias("p_shallow")).coalesce(width).persist()
+    held = [parents]
     active = links.select("node", F.col("parent").alias("cur"), F.lit(1).alias("depth"),
                          F.col("shallow").alias("shallow_only"))
     done: list[DataFrame] = []
     for _ in range(max_links):
         j = active.join(parents, F.col("cur") == F.col("p_node"), "left").coalesce(width).persist()
+        held.append(j)
         done.append(j.where(F.col("p_node").isNull()).select("node", F.col("cur").alias("root"), "depth",
                                                              "shallow_only"))
         active = (j.where(F.col("p_node").isNotNull())
@@ -67,6 +81,8 @@ def follow_single_parent(links: DataFrame, max_links: int = 100_000) -> DataFram
             out = done[0]
             for d in done[1:]:
                 out = out.unionByName(d)
+            out = materialize(out)
+            _release(held)
             return out
     raise ValueError("copy links form a cycle")
 
@@ -82,6 +98,7 @@ def ancestors_by_doubling(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     width = edges.sparkSession.sparkContext.defaultParallelism
     closure = (edges.select("node", F.col("parent").alias("ancestor"), F.lit(1).alias("distance"))
                .coalesce(width).persist())
+    held = [closure]
     reach = 1
     for _ in range(max_rounds):
         at_reach = closure.where(F.col("distance") == reach).select("node", F.col("ancestor").alias("mid"))
@@ -89,13 +106,15 @@ def ancestors_by_doubling(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
                                                 (F.col("distance") + reach).alias("distance")), "mid")
                    .select("node", "ancestor", "distance"))
         further = further.coalesce(width).persist()
+        held.append(further)
         deepest = further.agg(F.max("distance")).first()[0]
-        if deepest is None:
-            return closure
-        # Keep the closure's partition count flat as rounds add pieces.
-        closure = closure.unionByName(further).coalesce(width)
-        if deepest < 2 * reach:
+        if deepest is not None:
+            # Keep the closure's partition count flat as rounds add pieces.
+            closure = closure.unionByName(further).coalesce(width)
+        if deepest is None or deepest < 2 * reach:
             # No chain reaches twice the current reach, so a further round would find nothing.
+            closure = materialize(closure)
+            _release(held)
             return closure
         reach *= 2
     raise ValueError("parent links form a cycle")

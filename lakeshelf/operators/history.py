@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeshelf.operators.graph import ancestors_by_doubling
+from lakeshelf.session import materialize
 
 KEY = "customer_id"
 VALUE_COLUMNS = ("full_name", "email", "signup_date", "city", "country", "phone")
@@ -109,7 +110,11 @@ def resolve_segments(targets: DataFrame, commit_df: DataFrame, tags: list[str])
             .select(*tags, (F.col("distance") + 1).alias("rank"), F.col("base_table").alias("seg_table"),
                     F.coalesce(F.col("parent_reset"), F.lit(-1)).cast("long").alias("seg_lo"),
                     F.col("base_version").cast("long").alias("seg_hi")))
-    return own.unionByName(segs)
+    # The segments are small metadata; materializing them keeps the plans that join row changes to
+    # them short (less code to generate and compile) and computes the chain walk once.
+    out = materialize(own.unionByName(segs).coalesce(targets.sparkSession.sparkContext.defaultParallelism))
+    links.unpersist()
+    return out
 
 
 def _ops(customer_ops: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lakeshelf.functions.columns import ts_lit, utc, utc_day
 from lakeshelf.operators import history as H
 from lakeshelf.operators.catalog import END_OF_PERIOD, drop_states, latest_events, live_names, recovery_cutoff
-from lakeshelf.session import work_dir
+from lakeshelf.session import materialize, work_dir
 from lakeshelf.sources.tables import Inputs
 from lakeshelf.tables.changelog import ChangeLogTables
 
@@ -269,7 +269,8 @@ def undrop_table(spark: SparkSession, base_dir: str) -> DataFrame:
                          & (F.col("other_ts") > F.col("dropped_at")))
              .select("table_id").distinct().withColumn("taken", F.lit(True)))
     decided = recent.join(taken, "table_id", "left").select(
-        "table_id", "full_name", F.col("taken").isNull().alias("undone")).persist()
+        "table_id", "full_name", F.col("taken").isNull().alias("undone"))
+    decided = materialize(decided)
     tables.undrop(decided.where("undone").select("table_id"))
     back = drop_states(tables.log).where(~F.col("dropped")).select("table_id")
     counts = (tables.current().join(back, "table_id", "left_semi").groupBy("table_id")

@@ -65,3 +65,13 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     elif path.startswith("/"):
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def materialize(df):
+    """Write a (small) intermediate result to the checkpoint folder and read it back.
+
+    The result is a short plan leaf that does not depend on its lineage, so later plans stay small
+    and a lost executor cannot force the chain of rounds that produced it to rerun.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

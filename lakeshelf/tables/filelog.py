@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from lakeshelf.operators import history as H
 from lakeshelf.operators.files import live_files
+from lakeshelf.session import materialize
 
 
 class FileLogTables:
@@ -103,4 +104,7 @@ class FileLogTables:
         actions.select(*self.base_files.columns).write.parquet(files_path)
         events.select(*self.base_log.columns).coalesce(1).write.parquet(log_path)
         self._appended.append((files_path, log_path))
-        return summary.drop("lo", "hi")
+        result = materialize(summary.drop("lo", "hi"))
+        summary.unpersist()
+        targets.unpersist()
+        return result
