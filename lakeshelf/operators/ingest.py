@@ -68,6 +68,11 @@ class FileLoader:
     def read(self, version: int | None = None) -> DataFrame:
         return self.table.read(version)
 
+    @staticmethod
+    def nothing_new(pending: DataFrame) -> bool:
+        """True when no file is pending (a keys-only probe: the contents are not read)."""
+        return pending.select("path").limit(1).count() == 0
+
 
 class CsvAutoLoader(FileLoader):
     """Incremental CSV load with header-based columns, schema tracking and drift handling."""
@@ -169,6 +174,8 @@ class JsonLinesLoader(FileLoader):
 
     def run(self, listing: DataFrame, arrived_before=None) -> int | None:
         pending = self.pending(listing, arrived_before)
+        if self.nothing_new(pending):
+            return None
         objects = json_objects(pending)
         out = objects.select(*[json_value(c).alias(c) for c in self.columns],
                              L.rescued_json(json_unknown(self.columns)).alias(L.RESCUE),
@@ -189,6 +196,8 @@ class ParquetFileLoader(FileLoader):
         from lakeshelf.sources.embedded import parquet_rows
 
         pending = self.pending(listing, arrived_before)
+        if self.nothing_new(pending):
+            return None
         rows = parquet_rows(pending, self.columns)
         out = rows.select(*self.columns, base_name(F.col("path")).alias(L.FILE))
         return self.table.append(out, loaded_paths=pending.select("path"), operation="STREAMING UPDATE")
@@ -254,6 +263,8 @@ class CopyIntoLoader(FileLoader):
 
     def run(self, listing: DataFrame, arrived_before=None) -> int | None:
         pending = self.pending(listing, arrived_before)
+        if self.nothing_new(pending):
+            return None
         headers = distinct_headers(pending)
         columns = widen(self.table.columns(), headers)
         if not columns:
