@@ -129,3 +129,46 @@ def test_first_arrival_choice_without_file_scan(spark):
     one = chosen.where(F.col("path").endswith("/one.csv")).first()
     assert b"C9" not in bytes(one["content"])
     assert chosen.count() == 5
+
+
+def test_json_lines_loader(spark):
+    # Made-up JSON-lines exports: key case varies, a null, an unknown key, a blank line.
+    text_a = '{"customerid": "C1", "FullName": "Ann", "Email": null, "Extra": "x"}\n\n{"CustomerID": "C2", "City": "Oslo"}\n'
+    text_b = '﻿{"CustomerID": "C3", "Phone": "555", "Country": "Perú"}'
+    files = listing(spark, [delivery("/volumes/test/landing/input_json/1/a.json", text_a, 0),
+                            delivery("/volumes/test/landing/input_json/2/b.json", text_b, 1),
+                            delivery("/volumes/test/landing/input_json/2/b.json", '{"CustomerID": "C9"}', 2)])
+    columns = L.BASE_COLUMNS + ("Phone",)
+    loader = I.JsonLinesLoader(spark, work_folder(), columns)
+    loader.run(files)
+    version = loader.table.latest_version()
+    assert loader.run(files) is None and loader.table.latest_version() == version
+    rows = {r["CustomerID"]: r for r in loader.read().collect()}
+    assert sorted(rows) == ["C1", "C2", "C3"]
+    assert rows["C1"]["FullName"] == "Ann" and rows["C1"]["Email"] is None
+    assert json.loads(rows["C1"][L.RESCUE]) == {"Extra": "x"} and rows["C2"][L.RESCUE] is None
+    assert rows["C3"]["Country"] == "Perú" and rows["C3"]["Phone"] == "555" and rows["C3"][L.FILE] == "b.json"
+
+
+def test_embedded_parquet_loader(spark):
+    import io
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    def parquet_bytes(table):
+        sink = io.BytesIO()
+        pq.write_table(table, sink)
+        return sink.getvalue()
+
+    # Made-up Parquet exports; the second file lacks City and Country.
+    full = pa.table({c: [f"{c}-1", f"{c}-2"] for c in L.BASE_COLUMNS})
+    partial = pa.table({"CustomerID": ["C7"], "FullName": ["Gil"], "Email": ["g@x"], "SignUpDate": ["2020"]})
+    files = listing(spark, [delivery("/volumes/test/landing/input_parquet/p1.parquet", parquet_bytes(full), 0),
+                            delivery("/volumes/test/landing/input_parquet/p2.parquet", parquet_bytes(partial), 1)])
+    loader = I.ParquetFileLoader(spark, work_folder(), L.BASE_COLUMNS)
+    loader.run(files)
+    assert loader.run(files) is None
+    rows = {r["CustomerID"]: r for r in loader.read().collect()}
+    assert sorted(rows) == ["C7", "CustomerID-1", "CustomerID-2"]
+    assert rows["C7"]["City"] is None and rows["C7"][L.FILE] == "p2.parquet"
