@@ -9,6 +9,7 @@ from lakeshelf.functions.columns import ts_lit, utc
 from lakeshelf.operators.catalog import END_OF_PERIOD, drop_states, latest_events, recovery_cutoff
 from lakeshelf.operators.files import (
     cutoff, full_path, is_absolute, latest_removes, live_files, liveness_intervals, path_owners, table_retentions)
+from lakeshelf.plans.catalog import _TOGGLES_AND_LATEST as _CATALOG_STATE
 from lakeshelf.plans.versions import cluster_columns, table_properties
 from lakeshelf.session import work_dir
 from lakeshelf.sources.tables import Inputs
@@ -356,3 +357,36 @@ SELECT o.path, min(o.table_id) AS table_id, any_value(o.size_bytes) AS size_byte
        any_value(o.modification_time) < TIMESTAMPTZ '2024-12-25 00:00:00+00' AS old
 FROM owned o WHERE o.path NOT IN (SELECT path FROM named) GROUP BY o.path
 """
+
+STALE_SHALLOW_CLONES_SQL = f"""
+WITH deletable AS ({VACUUM_PLAN_SQL}),
+{_LIVE_FILES},
+clones AS (SELECT table_id, source_table_id FROM table_log WHERE version = 0 AND action = 'SHALLOW CLONE')
+SELECT c.table_id, c.source_table_id, count(*) AS files_at_risk, CAST(sum(l.size_bytes) AS BIGINT) AS bytes_at_risk
+FROM live l JOIN clones c USING (table_id)
+WHERE (starts_with(l.path, '/') OR contains(l.path, '://')) AND l.path IN (SELECT path FROM deletable)
+GROUP BY c.table_id, c.source_table_id
+"""
+
+STORAGE_RECLAIM_BY_NAMESPACE_SQL = f"""
+WITH deletable AS ({VACUUM_PLAN_SQL}),
+{_LIVE_FILES},
+{_CATALOG_STATE.replace(chr(10) + "live AS (", chr(10) + "live_tables AS (")},
+tables AS (SELECT l.*, coalesce(t.action = 'DROP TABLE', false) AS dropped,
+                  CASE WHEN t.action = 'DROP TABLE' THEN t.ts END AS dropped_at
+           FROM latest l LEFT JOIN toggles t USING (table_id)),
+live_bytes AS (SELECT table_id, sum(size_bytes) AS b FROM live GROUP BY table_id),
+vacuum_bytes AS (SELECT table_id, sum(size_bytes) AS b FROM deletable GROUP BY table_id),
+purge_bytes AS (SELECT t.table_id, sum(s.size_bytes) AS b FROM tables t JOIN storage_files s
+                ON starts_with(s.path, t.location || '/')
+                WHERE t.dropped AND upper(t.table_type) = 'MANAGED'
+                  AND t.dropped_at < TIMESTAMPTZ '2025-01-01 00:00:00+00' - INTERVAL 7 DAY
+                GROUP BY t.table_id)
+SELECT catalog_name, schema_name, count(*) FILTER (WHERE NOT dropped) AS tables,
+       CAST(coalesce(sum(CASE WHEN NOT dropped THEN lb.b END), 0) AS BIGINT) AS live_bytes,
+       CAST(coalesce(sum(vb.b), 0) AS BIGINT) AS vacuum_bytes,
+       CAST(coalesce(sum(pb.b), 0) AS BIGINT) AS purge_bytes
+FROM tables LEFT JOIN live_bytes lb USING (table_id) LEFT JOIN vacuum_bytes vb USING (table_id)
+LEFT JOIN purge_bytes pb USING (table_id)
+GROUP BY catalog_name, schema_name
+"""
