@@ -295,3 +295,24 @@ def table_columns(spark: SparkSession, base_dir: str) -> DataFrame:
     return base.select("table_id", F.col("c.position").alias("position"), F.col("c.col_name").alias("col_name"),
                        F.lit("string").alias("data_type"), "full_name", "table_type", "location",
                        F.col("v0.principal").alias("owner"), F.col("v0.event_ts").alias("created_at"))
+
+
+# Expected-result SQL (DuckDB) over the same tables, used by the tests to check table_columns.
+TABLE_COLUMNS_SQL = """
+WITH latest AS (
+  SELECT table_id, arg_max(catalog_name || '.' || schema_name || '.' || table_name, event_id) AS full_name,
+         arg_max(table_type, event_id) AS table_type, arg_max(location, event_id) AS location
+  FROM table_log GROUP BY table_id),
+first_version AS (
+  SELECT table_id, arg_max(principal, event_id) AS owner, arg_max(event_ts, event_id) AS created_at
+  FROM table_log WHERE version = 0 GROUP BY table_id),
+with_phone AS (SELECT DISTINCT table_id FROM customer_ops WHERE phone IS NOT NULL),
+cols AS (
+  SELECT 0 AS position, 'customer_id' AS col_name UNION ALL SELECT 1, 'full_name' UNION ALL SELECT 2, 'email'
+  UNION ALL SELECT 3, 'signup_date' UNION ALL SELECT 4, 'city' UNION ALL SELECT 5, 'country'
+  UNION ALL SELECT 6, 'phone')
+SELECT l.table_id, CAST(c.position AS INTEGER) AS position, c.col_name, 'string' AS data_type, l.full_name,
+       l.table_type, l.location, f.owner, f.created_at
+FROM latest l JOIN cols c ON c.col_name <> 'phone' OR l.table_id IN (SELECT table_id FROM with_phone)
+LEFT JOIN first_version f USING (table_id)
+"""
