@@ -155,3 +155,23 @@ def test_undrop_recovers_rows(spark, world):
             assert r["n_rows"] == len(states[(r["table_id"], hi[r["table_id"]])])
         else:
             assert r["n_rows"] is None
+
+
+def test_daily_change_summary(spark, world):
+    base, log, states, hi = world
+    logged = log[log["version"].notna()]
+    expected: dict = {}
+    for r in logged.itertuples(index=False):
+        t, v = int(r.table_id), int(r.version)
+        day = pd.Timestamp(r.event_ts).tz_convert("UTC").date() if pd.Timestamp(r.event_ts).tzinfo \
+            else pd.Timestamp(r.event_ts).date()
+        row = expected.setdefault((t, day), [0, 0, 0, 0])
+        row[0] += 1
+        if v >= 1:
+            a, b = states[(t, v - 1)], states[(t, v)]
+            row[1] += sum(1 for k in b if k not in a)
+            row[2] += sum(1 for k in b if k in a and a[k] != b[k])
+            row[3] += sum(1 for k in a if k not in b)
+    got = {(r["table_id"], r["day"]): [r["versions"], r["inserted"], r["updated"], r["deleted"]]
+           for r in V.daily_change_summary(spark, base).collect()}
+    assert got == expected
