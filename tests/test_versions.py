@@ -175,3 +175,20 @@ def test_daily_change_summary(spark, world):
     got = {(r["table_id"], r["day"]): [r["versions"], r["inserted"], r["updated"], r["deleted"]]
            for r in V.daily_change_summary(spark, base).collect()}
     assert got == expected
+
+
+def test_reads_by_name_and_by_location(spark, world):
+    base, log, states, hi = world
+    log = log.sort_values("event_id")
+    creates = log[log["action"].isin(["CREATE TABLE", "CREATE TABLE AS SELECT", "DEEP CLONE", "SHALLOW CLONE"])]
+    holder = {}
+    for r in creates.itertuples(index=False):
+        holder[f"{r.catalog_name}.{r.schema_name}.{r.table_name}"] = int(r.table_id)
+    toggles = log[log["action"].isin(["DROP TABLE", "UNDROP TABLE"])]
+    dropped = {int(t) for t, g in toggles.groupby("table_id") if g.iloc[-1]["action"] == "DROP TABLE"}
+    by_name = [(name, k) + v for name, t in holder.items() if t not in dropped
+               for k, v in states[(t, hi[t])].items()]
+    assert spark_rows(V.scan_table_current(spark, base))[1] == rows_of(by_name)
+    owner = {loc: int(g.iloc[-1]["table_id"]) for loc, g in log.groupby("location")}
+    by_location = [(loc, k) + v for loc, t in owner.items() if t in hi for k, v in states[(t, hi[t])].items()]
+    assert spark_rows(V.scan_table_by_location(spark, base))[1] == rows_of(by_location)
