@@ -192,3 +192,52 @@ def test_reads_by_name_and_by_location(spark, world):
     owner = {loc: int(g.iloc[-1]["table_id"]) for loc, g in log.groupby("location")}
     by_location = [(loc, k) + v for loc, t in owner.items() if t in hi for k, v in states[(t, hi[t])].items()]
     assert spark_rows(V.scan_table_by_location(spark, base))[1] == rows_of(by_location)
+
+
+def test_row_filter_read_matches_plain_python(spark, world):
+    import re
+
+    from lakeshelf.plans import governance
+
+    base, log, states, hi = world
+    members = pd.read_parquet(f"{base}/memberships.parquet")
+    rules = pd.read_parquet(f"{base}/access_rules.parquet")
+
+    def norm(name):
+        return name.strip().lower()
+
+    edges = {}
+    for r in members.itertuples(index=False):
+        edges.setdefault(norm(r.principal), set()).add(norm(r.group_name))
+    me, groups, todo = norm("dara.mensah@example.org"), set(), [norm("dara.mensah@example.org")]
+    while todo:
+        for g in edges.get(todo.pop(), ()):
+            if g not in groups:
+                groups.add(g)
+                todo.append(g)
+    groups.discard(me)
+
+    def applies(pattern, name):
+        regex = ".*".join(re.escape(p) for p in pattern.split("*"))
+        return re.fullmatch(regex, name, flags=re.IGNORECASE) is not None
+
+    log = log.sort_values("event_id")
+    holder = {}
+    for r in log[log["action"].isin(["CREATE TABLE", "CREATE TABLE AS SELECT", "DEEP CLONE", "SHALLOW CLONE"])].itertuples():
+        holder[f"{r.catalog_name}.{r.schema_name}.{r.table_name}"] = (int(r.table_id), r.table_name)
+    toggles = log[log["action"].isin(["DROP TABLE", "UNDROP TABLE"])]
+    dropped = {int(t) for t, g in toggles.groupby("table_id") if g.iloc[-1]["action"] == "DROP TABLE"}
+    expected = []
+    for name, (t, short) in holder.items():
+        if t in dropped:
+            continue
+        filters = [r for r in rules.itertuples(index=False)
+                   if r.rule_kind == "row_filter" and applies(r.table_pattern, short)]
+        for k, v in states[(t, hi[t])].items():
+            country = v[4]
+            ok = not filters or any(norm(r.group_name) in groups and
+                                    (r.allowed_values is None or country in list(r.allowed_values))
+                                    for r in filters)
+            if ok:
+                expected.append((name, k) + v)
+    assert spark_rows(governance.row_filter_read(spark, base))[1] == rows_of(expected)
