@@ -241,3 +241,53 @@ def test_row_filter_read_matches_plain_python(spark, world):
             if ok:
                 expected.append((name, k) + v)
     assert spark_rows(governance.row_filter_read(spark, base))[1] == rows_of(expected)
+
+
+def test_column_mask_read_matches_plain_python(spark, world):
+    import re
+
+    from lakeshelf.plans import governance
+
+    base, log, states, hi = world
+    members = pd.read_parquet(f"{base}/memberships.parquet")
+    rules = pd.read_parquet(f"{base}/access_rules.parquet").sort_values("rule_id")
+
+    def norm(name):
+        return name.strip().lower()
+
+    edges = {}
+    for r in members.itertuples(index=False):
+        edges.setdefault(norm(r.principal), set()).add(norm(r.group_name))
+    me = norm("ana.voss@example.org")
+    groups, todo = set(), [me]
+    while todo:
+        for g in edges.get(todo.pop(), ()):
+            if g not in groups:
+                groups.add(g)
+                todo.append(g)
+    groups.discard(me)
+
+    def applies(pattern, name):
+        return re.fullmatch(".*".join(re.escape(p) for p in pattern.split("*")), name, flags=re.IGNORECASE) is not None
+
+    columns = {"fullname": 0, "email": 1, "phone": 5}
+    log = log.sort_values("event_id")
+    holder = {}
+    for r in log[log["action"].isin(["CREATE TABLE", "CREATE TABLE AS SELECT", "DEEP CLONE", "SHALLOW CLONE"])].itertuples():
+        holder[f"{r.catalog_name}.{r.schema_name}.{r.table_name}"] = (int(r.table_id), r.table_name)
+    toggles = log[log["action"].isin(["DROP TABLE", "UNDROP TABLE"])]
+    dropped = {int(t) for t, g in toggles.groupby("table_id") if g.iloc[-1]["action"] == "DROP TABLE"}
+    expected = []
+    for name, (t, short) in holder.items():
+        if t in dropped:
+            continue
+        masks = {}
+        for position in columns.values():
+            hits = [r for r in rules.itertuples(index=False) if r.rule_kind == "column_mask"
+                    and columns.get(r.column_name.strip().lower()) == position and applies(r.table_pattern, short)]
+            if hits and not any(norm(r.group_name) in groups for r in hits):
+                masks[position] = hits[0].mask_value
+        for k, v in states[(t, hi[t])].items():
+            v = tuple(masks.get(i, x) if i in masks else x for i, x in enumerate(v))
+            expected.append((name, k) + v)
+    assert spark_rows(governance.column_mask_read(spark, base))[1] == rows_of(expected)
