@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 HOT_SHARE = 1000
 SLICES = 64
+PREFIX = 24
 
 
 def mark_exact_copies(docs: DataFrame, *, id_column: str = "doc_id", text_column: str = "text",
@@ -37,10 +38,13 @@ def mark_exact_copies(docs: DataFrame, *, id_column: str = "doc_id", text_column
               .join(F.broadcast(hot.withColumn("hot", F.lit(True))), "h", "left")
               .withColumn("slice", F.when(F.col("hot"), F.pmod(F.xxhash64("doc_id"), F.lit(SLICES))).otherwise(0)))
 
-    contents = (sliced.select("content", "slice", "doc_id").repartitionByRange("content", "slice")
-                .sortWithinPartitions("content", "slice")
-                .groupBy("content", "slice").agg(chosen("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-                .select(F.sha2(F.encode("content", "UTF-8"), 256).alias("text_sha256"), "keep_id", "group_size"))
+    # Splitters are sampled from a content's first characters and its hash: the driver never sees whole texts.
+    order = [F.left("content", F.lit(PREFIX)).alias("prefix"), "h", "slice"]
+    named = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id"))  # Spark aggregates structs in sorted order, row by row
+    contents = (sliced.select(*order, "content", "doc_id").repartitionByRange("prefix", "h", "slice")
+                .groupBy("prefix", "h", "slice", "content").agg(chosen(named).alias("keep"), F.count("*").alias("group_size"))
+                .select(F.sha2(F.encode("content", "UTF-8"), 256).alias("text_sha256"), "keep.doc_id", "group_size")
+                .withColumnRenamed("doc_id", "keep_id"))
     groups = contents.groupBy("text_sha256").agg(chosen("keep_id").alias("keep_id"),
                                                  F.sum("group_size").alias("group_size"))
     digests = rows.select("doc_id", F.sha2(F.encode("content", "UTF-8"), 256).alias("text_sha256"))

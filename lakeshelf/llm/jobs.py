@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshelf.llm import bpe, chat, exact, packing, quality
+from lakeshelf.llm import bpe, chat, exact, minhash, packing, quality
 
 
 def read(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
@@ -21,6 +21,11 @@ def exact_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     return exact.mark_exact_copies(read(spark, base_dir, "documents"), keep="largest")
 
 
+def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents whose sets of word pairs overlap by at least 80 percent; the first of each group stays."""
+    return minhash.near_duplicates(read(spark, base_dir, "documents"), words=2)
+
+
 def token_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     """Encode every document to byte-level BPE ids and decode them again: counts and checksums of both."""
     vocabulary = bpe.tokenizer_file("byte_bpe_50k.tiktoken")
