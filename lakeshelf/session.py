@@ -8,7 +8,6 @@ unset and Spark runs in local mode does :func:`work_dir` pick a local folder.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -57,14 +56,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh, unique folder under the checkpoint root for one job's own tables."""
+    """A fresh, unique path under the checkpoint root for one job's own tables. Spark makes the folder when it writes."""
     root = checkpoint_root(spark)
-    path = f"{root.rstrip('/')}/lakeshelf/{purpose}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("file:"):
-        os.makedirs(path[len("file:"):], exist_ok=True)
-    elif path.startswith("/"):
-        os.makedirs(path, exist_ok=True)
-    return path
+    return f"{root.rstrip('/')}/lakeshelf/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(df):
