@@ -5,8 +5,9 @@
 2. Minima are cut into 32 bands of four. Sets of similarity 0.8 miss each other in all bands once in 20 million pairs.
 3. In each bucket of a band, every member is paired with the smallest one. Pairs whose minima agree too seldom are
    dropped; the rest are confirmed on the full sets of shingles, and linked classes form components.
-4. In buckets that still hold several components, members of different components are paired and confirmed too, so
-   no link between components is lost. Pairs within a component could add nothing and are never formed.
+4. Members of one bucket share its smallest member. Where the followers of such a lead still belong to several
+   components, those outside the largest one are compared with all followers, in blocks of bounded size that count
+   shared shingles and return links only. So no link between components is lost, and no pairs are written out.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from lakeshelf.llm.text import LOWER_BYTE_VALUES, RangeHashes, find_words, mix,
 BANDS, ROWS = 32, 4
 # Below this many equal minima of 128, a similarity of 0.8 is more than five standard deviations away.
 LEAST_EQUAL = 78
+BLOCK = 1024
 
 
 def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -113,6 +115,44 @@ def _confirm(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Da
     return both.mapInArrow(compare, "u long, v long")
 
 
+def _links_across(pairs: DataFrame, found: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links between different components among the followers of each lead; ``pairs`` has followers ``u`` of leads ``v``."""
+    followers = (pairs.select(F.col("v").alias("lead"), F.col("u").alias("id")).union(pairs.select("v", "v").distinct())
+                 .join(found, "id", "left").select("lead", "id", F.coalesce("component_id", "id").alias("c")))
+    sizes = followers.groupBy("lead", "c").agg(F.count("*").alias("n"))
+    open_leads = (sizes.groupBy("lead").agg(F.max(F.struct("n", "c")).alias("most"), F.sum("n").alias("n"))
+                  .where("n > most.n").select("lead", F.col("most.c").alias("most"), F.ceil(F.col("n") / BLOCK).alias("blocks"),
+                                              F.ceil((F.col("n") - F.col("most.n")) / BLOCK).alias("ask_blocks")))
+    rows = followers.join(open_leads, "lead")
+    block = lambda blocks: F.pmod(F.xxhash64("id"), F.col(blocks))
+    every = lambda blocks: F.explode(F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1))
+    asking = rows.where("c <> most").select("lead", "id", "c", F.lit(True).alias("asks"), block("ask_blocks").alias("a"), every("blocks").alias("b"))
+    asked = rows.select("lead", "id", "c", F.lit(False).alias("asks"), block("blocks").alias("b"), every("ask_blocks").alias("a"))
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        component, ids, asks = (table[c].to_numpy() for c in ("c", "id", "asks"))
+        keys, first = shingle_sets(table["text"].combine_chunks(), words)
+        size, owner = np.diff(first), np.repeat(np.arange(table.num_rows), np.diff(first))
+        held = ~asks[owner]
+        order = np.argsort(keys[held], kind="stable")
+        known, holder = keys[held][order], owner[held][order]
+        u, v = [], []
+        for i in np.flatnonzero(asks):
+            own = keys[first[i]:first[i + 1]]
+            low, high = np.searchsorted(known, own), np.searchsorted(known, own, "right")
+            at = np.repeat(high - np.cumsum(high - low), high - low) + np.arange((high - low).sum())
+            shared = np.bincount(holder[at], minlength=table.num_rows)
+            linked = np.flatnonzero((100 * shared >= percent * (size + size[i] - shared)) & (component != component[i]) & (shared > 0))
+            for j in linked[np.unique(component[linked], return_index=True)[1]]:  # one link to a component is enough
+                u.append(ids[i])
+                v.append(ids[j])
+        return pa.table({"u": pa.array(u, pa.int64()), "v": pa.array(v, pa.int64())})
+
+    return (asking.unionByName(asked).join(texts.withColumnRenamed("doc_id", "id"), "id")
+            .groupBy("lead", "a", "b").applyInArrow(compare, "u long, v long"))
+
+
 def near_duplicates(docs: DataFrame, *, words: int = 5, percent: int = 80, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document: ``doc_id, n_shingles, component_id, kept``.
 
@@ -135,17 +175,11 @@ def near_duplicates(docs: DataFrame, *, words: int = 5, percent: int = 80, id_co
         k, F.substring("minima", k * 4 * ROWS + 1, F.lit(4 * ROWS)))))
     members = classes.select("rep", bucket.alias("bucket"))
     leads = members.groupBy("bucket").agg(F.min("rep").alias("v"), F.max("rep").alias("last")).where("v <> last")
-    pairs = members.join(leads, "bucket").where("rep <> v").select(F.col("rep").alias("u"), "v").distinct()
+    pairs = saved(members.join(leads, "bucket").where("rep <> v").select(F.col("rep").alias("u"), "v").distinct(), "pairs")
     links = saved(_confirm(_agree(pairs, classes), texts, words, percent), "links")
     found = connected_components(links)
 
-    labelled = saved(members.join(leads.select("bucket"), "bucket").join(found.withColumnRenamed("id", "rep"), "rep", "left")
-                     .select("bucket", "rep", F.coalesce("component_id", "rep").alias("c")), "members")
-    mixed = labelled.groupBy("bucket").agg(F.min("c").alias("low"), F.max("c").alias("high")).where("low <> high").select("bucket")
-    left = labelled.join(mixed, "bucket")
-    across = (left.toDF("bucket", "u", "cu").join(left.toDF("bucket", "v", "cv"), "bucket").where("cu < cv")
-              .select("u", "v").distinct().join(links, ["u", "v"], "left_anti"))
-    more = _confirm(_agree(across, classes), texts, words, percent)
+    more = _links_across(pairs, found, texts, words, percent)
     components = connected_components(links.union(more))
 
     grouped = classes.join(components.withColumnRenamed("id", "rep"), "rep", "left").select(
