@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshelf.llm import bpe, chat, exact, minhash, packing, quality
+from lakeshelf.llm import bpe, brown, chat, exact, minhash, packing, quality
 
 
 def read(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
@@ -26,6 +26,11 @@ def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     return minhash.near_duplicates(read(spark, base_dir, "documents"), words=2)
 
 
+def text_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score every document with a class-based bigram model learnt from nine tenths of them."""
+    return brown.score_texts(read(spark, base_dir, "documents"))
+
+
 def token_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     """Encode every document to byte-level BPE ids and decode them again: counts and checksums of both."""
     vocabulary = bpe.tokenizer_file("byte_bpe_50k.tiktoken")
