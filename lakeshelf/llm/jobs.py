@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshelf.llm import bpe, brown, chat, exact, minhash, packing, quality
+from lakeshelf.llm import bpe, brown, chat, exact, minhash, packing, quality, repeats
 
 
 def read(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
@@ -21,6 +21,12 @@ def exact_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     return exact.mark_exact_copies(read(spark, base_dir, "documents"), keep="largest")
 
 
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What is left of every document without the passages of 200 bytes or more that repeat anywhere."""
+    return repeats.remove_repeats(read(spark, base_dir, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents whose sets of word pairs overlap by at least 80 percent; the first of each group stays."""
     return minhash.near_duplicates(read(spark, base_dir, "documents"), words=2)
