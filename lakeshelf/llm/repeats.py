@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
@@ -183,19 +184,16 @@ def _count_strings(pieces: DataFrame, length: int) -> DataFrame:
     return strings.where("open").join(twice, ["a", "b"]).select("key", "start", (F.col("start") + length).alias("end"))
 
 
-def remove_repeats(docs: DataFrame, *, length: int = 200, most_pieces: int = MOST_PIECES, id_column: str = "doc_id",
-                   text_column: str = "text") -> DataFrame:
-    """One row per document: ``doc_id, n_bytes, n_removed, spans, kept``.
+def _keyed(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """Rows with a key of their own; rows that are equal in identifier and text share it, as they share their spans."""
+    return docs.withColumn("repeat_key", F.xxhash64(id_column, F.coalesce(text_column, F.lit(""))))
 
-    ``spans`` are the removed byte ranges (``start``, ``end``) of the UTF-8 text, as long as can be, and ``kept`` (binary) the
-    other bytes. Repeats are judged on the texts as given, so no copy of a passage stays. Null texts count as empty and
-    shorter texts lose nothing. Repeated rows repeat each other; null identifiers are documents of their own; an empty
-    table gives an empty result; further columns are ignored.
-    """
+
+def _covered(keyed: DataFrame, text_column: str, length: int, most_pieces: int) -> DataFrame:
+    """``repeat_key`` and ``repeat_spans``: byte ranges, which may overlap, that strings with another start cover."""
     if length < 2 * GRAM:
         raise ValueError(f"length must be at least {2 * GRAM}")
-    rows = docs.select(F.col(id_column).alias("doc_id"), F.coalesce(text_column, F.lit("")).alias("text"))
-    keyed = rows.withColumn("key", F.xxhash64("doc_id", "text"))
+    keyed = keyed.select(F.col("repeat_key").alias("key"), F.coalesce(text_column, F.lit("")).alias("text"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text", 1 << 20):
@@ -204,7 +202,7 @@ def remove_repeats(docs: DataFrame, *, length: int = 200, most_pieces: int = MOS
                 [batch["key"].take(pa.array(found["text"])), *(pa.array(found[c].astype(np.int64)) for c in ("start", "n", "anchor", "digest", "again"))],
                 names=["key", "start", "n", "anchor", "digest", "again"])
 
-    pieces = saved(keyed.select("key", "text").mapInArrow(cut, "key long, start long, n long, anchor long, digest long, again long"), "pieces")
+    pieces = saved(keyed.mapInArrow(cut, "key long, start long, n long, anchor long, digest long, again long"), "pieces")
     variants = pieces.groupBy("anchor", "digest").agg(F.count("*").alias("copies"), F.min(F.struct("key", "start", "n")).alias("one"), F.max("again").alias("again"))
     whole = pieces.join(variants.where("copies > 1").select("anchor", "digest"), ["anchor", "digest"]).select(
         "key", "start", (F.col("start") + F.col("n") + (length - 1)).alias("end"))
@@ -218,22 +216,41 @@ def remove_repeats(docs: DataFrame, *, length: int = 200, most_pieces: int = MOS
         .drop("n"), "edges")
     partly = _index(edges.where("not many"), length).union(_count_strings(edges.where("many"), length))
 
-    spans = whole.union(partly).groupBy("key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    return (whole.union(partly).groupBy(F.col("key").alias("repeat_key"))
+            .agg(F.collect_list(F.struct("start", "end")).alias("repeat_spans")))
+
+
+def _cut_out(texts: pa.Array, spans: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The bytes of each text, and which of them lie in its spans."""
+    data, offsets = text_bytes(texts)
+    owner = np.repeat(np.arange(len(texts)), pc.fill_null(pc.list_value_length(spans), 0).to_numpy(zero_copy_only=False))
+    flat = spans.flatten()
+    step = np.zeros(len(data) + 1, np.int32)
+    np.add.at(step, offsets[owner] + flat.field("start").to_numpy(), 1)
+    np.add.at(step, offsets[owner] + flat.field("end").to_numpy(), -1)
+    gone = np.cumsum(step[:-1]) > 0
+    for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True):
+        yield data[a:b], gone[a:b]
+
+
+def remove_repeats(docs: DataFrame, *, length: int = 200, most_pieces: int = MOST_PIECES, id_column: str = "doc_id",
+                   text_column: str = "text") -> DataFrame:
+    """One row per document: ``doc_id, n_bytes, n_removed, spans, kept``.
+
+    ``spans`` are the removed byte ranges (``start``, ``end``) of the UTF-8 text, as long as can be, and ``kept`` (binary) the
+    other bytes. Repeats are judged on the texts as given, so no copy of a passage stays. Null texts count as empty and
+    shorter texts lose nothing. Repeated rows repeat each other; null identifiers are documents of their own; an empty
+    table gives an empty result; further columns are ignored.
+    """
+    keyed = _keyed(docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text")), "doc_id", "text")
+    rows = keyed.join(_covered(keyed, "text", length, most_pieces), "repeat_key", "left").select("doc_id", "text", "repeat_spans")
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, "text"):
-            data, offsets = text_bytes(batch["text"])
-            lists = batch["spans"]
-            owner = np.repeat(np.arange(batch.num_rows), np.array([len(s) if s else 0 for s in lists.to_pylist()], np.int64))
-            flat = lists.flatten()
-            step = np.zeros(len(data) + 1, np.int32)
-            np.add.at(step, offsets[owner] + flat.field("start").to_numpy(), 1)
-            np.add.at(step, offsets[owner] + flat.field("end").to_numpy(), -1)
-            gone = np.cumsum(step[:-1]) > 0
             out = []
-            for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True):
-                edge = np.flatnonzero(np.diff(np.concatenate([[False], gone[a:b], [False]]).astype(np.int8)))
-                out.append((b - a, int(gone[a:b].sum()), [{"start": s, "end": e} for s, e in edge.reshape(-1, 2).tolist()], data[a:b][~gone[a:b]].tobytes()))
+            for data, gone in _cut_out(batch["text"], batch["repeat_spans"]):
+                edges = np.flatnonzero(np.diff(np.concatenate([[False], gone, [False]]).astype(np.int8)))
+                out.append((len(data), int(gone.sum()), [{"start": a, "end": b} for a, b in edges.reshape(-1, 2).tolist()], data[~gone].tobytes()))
             n_bytes, n_removed, removed, kept = zip(*out, strict=True)
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], pa.array(n_bytes, pa.int64()), pa.array(n_removed, pa.int64()),
@@ -242,4 +259,20 @@ def remove_repeats(docs: DataFrame, *, length: int = 200, most_pieces: int = MOS
 
     schema = rows.select("doc_id").schema.add("n_bytes", "long").add("n_removed", "long").add(
         "spans", ArrayType(StructType().add("start", "long").add("end", "long"))).add("kept", "binary")
-    return keyed.join(spans, "key", "left").select("doc_id", "text", "spans").mapInArrow(apply, schema)
+    return rows.mapInArrow(apply, schema)
+
+
+def without_repeats(docs: DataFrame, *, length: int = 200, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """The rows and columns of ``docs``, their texts without what :func:`remove_repeats` removes. Characters of which only
+    some bytes stay are left out; texts that lose nothing stay as they are."""
+    keyed = _keyed(docs, id_column, text_column)
+    rows = keyed.join(_covered(keyed, text_column, length, MOST_PIECES), "repeat_key", "left").select(*docs.columns, "repeat_spans")
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, text_column):
+            texts = [data[~gone].tobytes().decode("utf-8", "ignore") for data, gone in _cut_out(batch[text_column], batch["repeat_spans"])]
+            at = batch.schema.get_field_index(text_column)
+            cut = pa.array(texts, batch[text_column].type)
+            yield batch.set_column(at, text_column, pc.if_else(pc.is_null(batch[text_column]), batch[text_column], cut)).drop_columns("repeat_spans")
+
+    return rows.mapInArrow(apply, docs.schema)
