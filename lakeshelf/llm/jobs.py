@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshelf.llm import bpe, brown, chat, exact, minhash, packing, quality, repeats
+from lakeshelf.llm import bpe, brown, chat, exact, licenses, minhash, packing, quality, repeats, wrapper
 
 
 def read(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
@@ -27,6 +27,11 @@ def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
         "doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return wrapper.extract_main_text(read(spark, base_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
 def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents whose sets of word pairs overlap by at least 80 percent; the first of each group stays."""
     return minhash.near_duplicates(read(spark, base_dir, "documents"), words=2)
@@ -58,6 +63,11 @@ def formatted_chats(turns: DataFrame) -> DataFrame:
         F.length("formatted").cast("long").alias("formatted_chars"))
 
 
+def license_notices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every licence notice in the documents, with the licence it names."""
+    return licenses.find_licenses(read(spark, base_dir, "documents"))
+
+
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pack all documents into sequences of at most 2,048 tokens: a row per piece, with a checksum of its ids."""
     packed = packing.pack_documents(read(spark, base_dir, "documents"), bpe.tokenizer_file("byte_bpe_50k.json"))
