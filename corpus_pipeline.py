@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshelf.llm import bpe, exact, minhash, packing, quality, repeats
-from lakeshelf.llm.components import saved
+from lakeshelf.session import materialize
 
 
 def drop_poor_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -52,5 +52,5 @@ def run(spark: SparkSession, base_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents`` in ``base_dir``."""
     docs = spark.read.parquet(f"{base_dir}/documents.parquet")
     for name, stage in STAGES:
-        docs = saved(stage(spark, docs, base_dir), name.replace(" ", "-"))
+        docs = materialize(stage(spark, docs, base_dir), name.replace(" ", "-"))
     return docs

@@ -1,18 +1,11 @@
-"""Connected components by alternating large-star and small-star steps, and tables that cut lineage."""
+"""Connected components by alternating large-star and small-star steps."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeshelf.session import work_dir
-
-
-def saved(df: DataFrame, purpose: str) -> DataFrame:
-    """Write a table to the session's shared checkpoint folder and read it back, so that nothing before it is run again."""
-    path = work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+from lakeshelf.session import materialize
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -35,12 +28,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     Links may repeat and may join a node with itself; links with a null are ignored. The steps only move the smallest
     neighbour through aggregates and joins, so a node with very many links is never gathered in one place.
     """
-    edges = saved(links.where("u <> v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct(), "links")
+    edges = materialize(links.where("u <> v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct(), "links")
     before = None
     while True:
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if state == before or not state[0]:
             break
         before = state
-        edges = saved(_small_star(_large_star(edges)), "links")
+        edges = materialize(_small_star(_large_star(edges)), "links")
     return edges.select(F.col("u").alias("id"), F.col("v").alias("component_id")).union(edges.select("v", "v").distinct())

@@ -19,8 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeshelf.llm.components import connected_components, saved
+from lakeshelf.llm.components import connected_components
 from lakeshelf.llm.text import LOWER_BYTE_VALUES, RangeHashes, find_words, mix, small_batches, text_bytes
+from lakeshelf.session import materialize
 
 BANDS, ROWS = 32, 4
 # Below this many equal minima of 128, a similarity of 0.8 is more than five standard deviations away.
@@ -165,18 +166,18 @@ def near_duplicates(docs: DataFrame, *, words: int = 5, percent: int = 80, id_co
     if percent < 80:
         raise ValueError("the bands are chosen for a similarity of 80 percent and more")
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    sketches = saved(_sketches(texts, words), "sketches")
+    sketches = materialize(_sketches(texts, words), "sketches")
     same_set = ["n_shingles", "set_a", "set_b"]
     linkable = sketches.where("doc_id is not null and n_shingles > 0")
-    classes = saved(linkable.groupBy(*same_set).agg(F.min(F.struct("doc_id", "minima")).alias("least"))
+    classes = materialize(linkable.groupBy(*same_set).agg(F.min(F.struct("doc_id", "minima")).alias("least"))
                     .select(*same_set, F.col("least.doc_id").alias("rep"), "least.minima"), "classes")
 
     bucket = F.explode(F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda k: F.xxhash64(
         k, F.substring("minima", k * 4 * ROWS + 1, F.lit(4 * ROWS)))))
     members = classes.select("rep", bucket.alias("bucket"))
     leads = members.groupBy("bucket").agg(F.min("rep").alias("v"), F.max("rep").alias("last")).where("v <> last")
-    pairs = saved(members.join(leads, "bucket").where("rep <> v").select(F.col("rep").alias("u"), "v").distinct(), "pairs")
-    links = saved(_confirm(_agree(pairs, classes), texts, words, percent), "links")
+    pairs = materialize(members.join(leads, "bucket").where("rep <> v").select(F.col("rep").alias("u"), "v").distinct(), "pairs")
+    links = materialize(_confirm(_agree(pairs, classes), texts, words, percent), "links")
     found = connected_components(links)
 
     more = _links_across(pairs, found, texts, words, percent)

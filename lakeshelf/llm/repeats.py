@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from lakeshelf.llm.components import saved
+from lakeshelf.session import materialize
 from lakeshelf.llm.text import LOWER_BYTE_VALUES, RangeHashes, mix, small_batches, text_bytes
 
 GRAM = 32
@@ -202,7 +202,7 @@ def _covered(keyed: DataFrame, text_column: str, length: int, most_pieces: int)
                 [batch["key"].take(pa.array(found["text"])), *(pa.array(found[c].astype(np.int64)) for c in ("start", "n", "anchor", "digest", "again"))],
                 names=["key", "start", "n", "anchor", "digest", "again"])
 
-    pieces = saved(keyed.mapInArrow(cut, "key long, start long, n long, anchor long, digest long, again long"), "pieces")
+    pieces = materialize(keyed.mapInArrow(cut, "key long, start long, n long, anchor long, digest long, again long"), "pieces")
     variants = pieces.groupBy("anchor", "digest").agg(F.count("*").alias("copies"), F.min(F.struct("key", "start", "n")).alias("one"), F.max("again").alias("again"))
     whole = pieces.join(variants.where("copies > 1").select("anchor", "digest"), ["anchor", "digest"]).select(
         "key", "start", (F.col("start") + F.col("n") + (length - 1)).alias("end"))
@@ -211,7 +211,7 @@ def _covered(keyed: DataFrame, text_column: str, length: int, most_pieces: int)
     unsure = (variants.join(met, "anchor").groupBy("one.key").agg(F.collect_list(F.struct(
         "anchor", "one.start", "one.n", (F.col("copies") == 1).alias("open"), (F.col("variants") > most_pieces).alias("many"))).alias("parts")))
     text = F.encode("text", "UTF-8")
-    edges = saved(keyed.join(unsure, "key").select("key", text.alias("bytes"), F.explode("parts").alias("part")).select(
+    edges = materialize(keyed.join(unsure, "key").select("key", text.alias("bytes"), F.explode("parts").alias("part")).select(
         "key", "part.*", F.substring("bytes", (F.col("part.start") + 1).cast("int"), (F.col("part.n") + (length - 1)).cast("int")).alias("piece"))
         .drop("n"), "edges")
     partly = _index(edges.where("not many"), length).union(_count_strings(edges.where("many"), length))
