@@ -39,9 +39,15 @@ def _fields(record: list[str]) -> list[str | None]:
     return [value if value != "" else None for value in record]
 
 
+def _reader(lines):
+    """A CSV reader for fields of any length. The limit belongs to the process, so it is lifted where the reading is done."""
+    csv.field_size_limit(sys.maxsize)
+    return csv.reader(lines, strict=False)
+
+
 def split_records(text: str) -> list[list[str | None]]:
     """All non-blank CSV records of a text, the header first."""
-    reader = csv.reader(io.StringIO(text, newline=""), strict=False)
+    reader = _reader(io.StringIO(text, newline=""))
     return [_fields(r) for r in reader if r]
 
 
@@ -53,12 +59,12 @@ def split_physical_lines(text: str) -> list[list[str | None]]:
             line = line[:-1]
         if not line.strip():
             continue
-        out.append(_fields(next(csv.reader([line], strict=False), [])))
+        out.append(_fields(next(_reader([line]), [])))
     return out
 
 
 def first_record(text: str) -> list[str | None]:
-    reader = csv.reader(io.StringIO(text, newline=""), strict=False)
+    reader = _reader(io.StringIO(text, newline=""))
     for r in reader:
         if r:
             return _fields(r)
@@ -77,34 +83,7 @@ def csv_physical_lines(content: pd.Series) -> pd.Series:
     return content.map(lambda c: split_physical_lines(decode(c)))
 
 
-HEADER_CHUNK = 1 << 16
-
-
-def header_of(content: bytes | None) -> list[str | None]:
-    """First record of a file, decoding only a leading chunk when the record ends inside it."""
-    if content is None:
-        return []
-    data = bytes(content)
-    if len(data) > HEADER_CHUNK:
-        head = data[:HEADER_CHUNK]
-        cut = head.rfind(b"\n")
-        if cut > 0:
-            text = decode(head[:cut + 1])
-            reader = csv.reader(io.StringIO(text, newline=""), strict=False)
-            for record in reader:
-                if record:
-                    # A record that ends before the cut is complete; one still open at the cut is not.
-                    if reader.line_num < text.count("\n") or text.endswith("\n") and not _open_quote(text):
-                        return _fields(record)
-                    break
-    return first_record(decode(data))
-
-
-def _open_quote(text: str) -> bool:
-    return text.count('"') % 2 == 1
-
-
 @F.pandas_udf(T.ArrayType(T.StringType()))
 def csv_header(content: pd.Series) -> pd.Series:
     """The header record of each file (empty for an empty file)."""
-    return content.map(header_of)
+    return content.map(lambda c: first_record(decode(c)))

@@ -56,38 +56,30 @@ def closure(edges: DataFrame, start: DataFrame | None = None, include_self: bool
     return reach
 
 
-def follow_single_parent(links: DataFrame, max_links: int = 100_000) -> DataFrame:
+def follow_single_parent(links: DataFrame) -> DataFrame:
     """Walk ``links(node, parent, shallow)`` (one parent per node) to the root of each chain.
 
     Returns ``node, root, depth, shallow_only`` for every node with a parent:
     ``shallow_only`` is true when every link on the way has ``shallow`` set.
+    Every round puts a node's target's own target in its place, so a chain of
+    k links takes about log2(k) rounds.
     """
-    width = links.sparkSession.sparkContext.defaultParallelism
-    parents = links.select(F.col("node").alias("p_node"), F.col("parent").alias("p_parent"),
-                           F.col("shallow").alias("p_shallow")).coalesce(width).persist()
-    held = [parents]
-    active = links.select("node", F.col("parent").alias("cur"), F.lit(1).alias("depth"),
-                         F.col("shallow").alias("shallow_only"))
-    done: list[DataFrame] = []
-    for _ in range(max_links):
-        j = active.join(parents, F.col("cur") == F.col("p_node"), "left").coalesce(width).persist()
-        held.append(j)
-        done.append(j.where(F.col("p_node").isNull()).select("node", F.col("cur").alias("root"), "depth",
-                                                             "shallow_only"))
-        active = (j.where(F.col("p_node").isNotNull())
-                  .select("node", F.col("p_parent").alias("cur"), (F.col("depth") + 1).alias("depth"),
-                          (F.col("shallow_only") & F.col("p_shallow")).alias("shallow_only")))
-        if j.where(F.col("p_node").isNotNull()).count() == 0:
-            out = done[0]
-            for d in done[1:]:
-                out = out.unionByName(d)
-            out = materialize(out)
-            _release(held)
-            return out
-    raise ValueError("copy links form a cycle")
+    found = materialize(links.select("node", F.col("parent").alias("root"), F.lit(1).cast("long").alias("depth"),
+                                     F.col("shallow").alias("shallow_only")))
+    longest = found.count()
+    while True:
+        further = found.select(F.col("node").alias("root"), F.col("root").alias("next"),
+                               F.col("depth").alias("more"), F.col("shallow_only").alias("also"))
+        if found.join(further, "root", "left_semi").isEmpty():
+            return found.withColumn("depth", F.col("depth").cast("int"))
+        found = materialize(found.join(further, "root", "left").select(
+            "node", F.coalesce("next", "root").alias("root"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
+            (F.col("shallow_only") & F.coalesce("also", F.lit(True))).alias("shallow_only")))
+        if found.agg(F.max("depth")).first()[0] > longest:
+            raise ValueError("copy links form a cycle")
 
 
-def ancestors_by_doubling(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def ancestors_by_doubling(edges: DataFrame) -> DataFrame:
     """``node, ancestor, distance`` (distance >= 1) over a forest given as ``edges(node, parent)``.
 
     Each round extends every known chain by the pairs found at exactly the
@@ -99,8 +91,8 @@ def ancestors_by_doubling(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     closure = (edges.select("node", F.col("parent").alias("ancestor"), F.lit(1).alias("distance"))
                .coalesce(width).persist())
     held = [closure]
-    reach = 1
-    for _ in range(max_rounds):
+    reach, longest = 1, closure.count()
+    while reach <= longest:
         at_reach = closure.where(F.col("distance") == reach).select("node", F.col("ancestor").alias("mid"))
         further = (at_reach.join(closure.select(F.col("node").alias("mid"), "ancestor",
                                                 (F.col("distance") + reach).alias("distance")), "mid")

@@ -151,16 +151,14 @@ class CsvAutoLoader(FileLoader):
                                  operation="STREAMING UPDATE", cluster_by=self.cluster_by,
                                  interrupt_before_commit=interrupt_before_commit)
 
-    def run_until_loaded(self, listing: DataFrame, arrived_before=None, max_runs: int | None = None) -> int | None:
-        """Rerun after each stored widening until a run succeeds (at most one rerun per widening)."""
-        limit = max_runs or (len(self.table.schema_version_rows()) + 64)
-        for _ in range(limit):
+    def run_until_loaded(self, listing: DataFrame, arrived_before=None) -> int | None:
+        """Rerun after each stored widening until a run succeeds. Every widening adds a column of the listing, so this ends."""
+        while True:
             try:
                 return self.run(listing, arrived_before)
             except NewColumnsFound as e:
                 if not e.stored:
                     raise
-        raise RuntimeError("schema kept changing; giving up")
 
 
 class JsonLinesLoader(FileLoader):

@@ -135,7 +135,7 @@ def view_persistent(spark: SparkSession, base_dir: str) -> DataFrame:
     suffix = root.rsplit("-", 1)[-1]
     table_name = loader.table.register(f"raw_customers_{suffix}")
     view = f"customers_view_{suffix}"
-    spark.sql(f"CREATE VIEW {view} AS SELECT * FROM {table_name}")
+    spark.sql(f"CREATE VIEW {view} WITH SCHEMA EVOLUTION AS SELECT * FROM {table_name}")
     loader.run_until_loaded(listing)
     loader.table.register(table_name)
     later = spark.newSession()

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
@@ -61,11 +61,13 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/lakeshelf/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df):
-    """Write a (small) intermediate result to the checkpoint folder and read it back.
+def materialize(df: DataFrame, purpose: str = "kept") -> DataFrame:
+    """Write an intermediate result to the shared checkpoint folder and read it back.
 
-    The result is a short plan leaf that does not depend on its lineage, so later plans stay small
-    and a lost executor cannot force the chain of rounds that produced it to rerun.
+    The result is a short plan leaf without lineage: later plans stay small, and a lost executor
+    cannot force what produced it to rerun. As a table it also has its true size, by which Spark
+    decides whether to broadcast it; a checkpoint would keep the estimate of the plan behind it.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -153,13 +153,23 @@ def beyond_header(header: str = "header", fields: str = "fields") -> Column:
 
 def unknown_columns(known: tuple[str, ...], header: str = "header",
                     fields: str = "fields") -> Column:
-    """Non-null values of header columns outside ``known`` as ``(header name, value)`` entries, in header order."""
+    """Non-null values of header columns outside ``known`` as ``(header name, value)`` entries, in header order.
+
+    A column without a name, or with one that an earlier column has, is named by its position: ``_c<position>``.
+    """
     header, fields = F.col(header), F.col(fields)
     lowered = F.array(*[F.lit(k.lower()) for k in known])
     positions = F.when(F.size(header) > 0, F.sequence(F.lit(0), F.size(header) - 1)).otherwise(
         F.array().cast("array<int>"))
-    entries = F.transform(positions, lambda i: F.struct(F.get(header, i).alias("key"), F.get(fields, i).alias("value")))
-    return F.filter(entries, lambda e: e["value"].isNotNull() & ~F.array_contains(lowered, F.lower(e["key"])))
+    names = F.transform(header, lambda h: F.lower(h))
+
+    def entry(i: Column) -> Column:
+        name = F.get(header, i)
+        unnamed = name.isNull() | (F.array_position(names, F.lower(name)) != i + 1)
+        return F.struct(F.when(unnamed, F.concat(F.lit("_c"), i.cast("string"))).otherwise(name).alias("key"),
+                        F.get(fields, i).alias("value"))
+
+    return F.filter(F.transform(positions, entry), lambda e: e["value"].isNotNull() & ~F.array_contains(lowered, F.lower(e["key"])))
 
 
 def rescued_json(entries: Column) -> Column:

@@ -67,13 +67,37 @@ def test_dropping_unknown_values(parsed):
     assert out.count() == 4
 
 
-def test_header_from_leading_chunk_matches_full_parse():
-    from lakeshelf.functions.csvparse import HEADER_CHUNK, header_of
+def test_header_is_the_first_record_of_any_length():
+    from lakeshelf.functions.csvparse import decode, first_record
+
+    def header_of(content):
+        return first_record(decode(content))
+
 
     big = ("A,B,C\n" + "1,2,3\n" * 20000).encode()
     assert header_of(big) == ["A", "B", "C"]
     quoted = ('"A\nx",B\n' + "1,2\n" * 20000).encode()
     assert header_of(quoted) == ["A\nx", "B"]
     wide = (",".join(f"c{i}" for i in range(20000)) + "\n1\n").encode()
-    assert len(wide) > HEADER_CHUNK and header_of(wide)[-1] == "c19999"
+    assert header_of(wide)[-1] == "c19999"
     assert header_of(b"") == [] and header_of("﻿A,B".encode()) == ["A", "B"]
+
+
+def test_fields_of_any_length_load(spark):
+    """A very long value and a quote that never closes, read through the function that jobs use."""
+    from lakeshelf.functions.csvparse import csv_records
+
+    long, open_quote = "x" * 200_000, 'A\n"' + "y\n" * 100_000
+    files = spark.createDataFrame([(1, bytearray(f"A\n{long}\n".encode())), (2, bytearray(open_quote.encode()))], "n int, content binary")
+    got = {r[0]: r[1] for r in files.select("n", csv_records("content")).collect()}
+    assert got[1] == [["A"], [long]]
+    assert got[2] == [["A"], ["y\n" * 100_000]]
+
+
+def test_repeated_and_blank_header_names_are_rescued_by_position(spark):
+    from lakeshelf.sources.landing import rescued_json, unknown_columns
+
+    row = spark.createDataFrame([(["CustomerID", "Phone", "Phone", None, "customerid"], ["C1", "1", "2", "3", "C2"])],
+                                "header array<string>, fields array<string>")
+    got = row.select(rescued_json(unknown_columns(("CustomerID",)))).first()[0]
+    assert got == '{"Phone":"1","_c2":"2","_c3":"3","_c4":"C2"}'

@@ -30,3 +30,13 @@ def test_single_parent_walk_reports_root_depth_and_shallowness(spark):
     links = spark.createDataFrame([(3, 2, True), (2, 1, True), (4, 2, False)], "node long, parent long, shallow boolean")
     got = sorted(tuple(r) for r in follow_single_parent(links).collect())
     assert got == [(2, 1, 1, True), (3, 1, 2, True), (4, 1, 2, False)]
+
+
+def test_long_chain_and_cycle_of_single_parents(spark):
+    import pytest
+
+    chain = spark.createDataFrame([(i, i - 1, i != 40) for i in range(1, 101)], "node long, parent long, shallow boolean")
+    got = {r["node"]: (r["root"], r["depth"], r["shallow_only"]) for r in follow_single_parent(chain).collect()}
+    assert got == {i: (0, i, i < 40) for i in range(1, 101)}
+    with pytest.raises(ValueError, match="cycle"):
+        follow_single_parent(spark.createDataFrame([(1, 2, True), (2, 1, True)], "node long, parent long, shallow boolean"))
