@@ -64,8 +64,8 @@ def find_pieces(data: np.ndarray, offsets: np.ndarray, length: int) -> dict[str,
             "digest": hashes.of(start, start + n + length - 1).view(np.int64), "again": again}
 
 
-def suffix_order(data: np.ndarray, longest: int) -> np.ndarray:
-    """Text positions in the order of their suffixes, compared over ``longest`` bytes at least; ties by position."""
+def suffix_order(data: np.ndarray) -> np.ndarray:
+    """Text positions in the order of their suffixes."""
     n = len(data)
     words = np.ndarray(n, ">u8", np.concatenate([data, np.zeros(8, np.uint8)]).tobytes(), strides=(1,)).astype(np.uint64)
     order = np.argsort(words, kind="stable")
@@ -77,7 +77,7 @@ def suffix_order(data: np.ndarray, longest: int) -> np.ndarray:
         heads = np.flatnonzero(new)
         rank[order] = np.repeat(heads, np.diff(np.append(heads, n))) + 1  # 0 stands beyond the text's end
         tied = np.flatnonzero(~new | ~np.append(new[1:], True))
-        if compared >= longest or not len(tied):
+        if not len(tied):
             return order
         held = order[tied]
         keys = rank[held] * (n + 1) + rank[np.minimum(held + compared, n)]
@@ -104,9 +104,9 @@ def common_prefix(data: np.ndarray, i: np.ndarray, j: np.ndarray) -> np.ndarray:
     return np.minimum(length, n - np.maximum(i, j))
 
 
-def matching_statistics(data: np.ndarray, longest: int) -> np.ndarray:
+def matching_statistics(data: np.ndarray) -> np.ndarray:
     """For each position, the longest string from there on that starts elsewhere too, from samples at run ends."""
-    order = suffix_order(data, longest)
+    order = suffix_order(data)
     letters = np.where(order == 0, 256, data[order - 1])  # the letter before each suffix; the whole text has one of its own
     change = np.flatnonzero(letters[1:] != letters[:-1]) + 1
     best = np.zeros(len(data), np.int64)
@@ -132,7 +132,7 @@ def _repeated_strings(texts: pa.Array, length: int) -> tuple[np.ndarray, np.ndar
     piece = np.repeat(np.arange(len(size)), size + 1)
     begin = offsets[:-1] + np.arange(len(size))
     left = (begin + size)[piece] - np.arange(len(joined))
-    found = np.flatnonzero((matching_statistics(joined, int(size.max(initial=0)) + 1) >= length) & (left >= length))
+    found = np.flatnonzero((matching_statistics(joined) >= length) & (left >= length))
     new = np.ones(len(found), bool)
     new[1:] = (found[1:] != found[:-1] + 1) | (piece[found[1:]] != piece[found[:-1]])
     first = np.flatnonzero(new)

@@ -116,4 +116,4 @@ def test_matching_statistics_match_brute_force():
         for i in range(len(text)):
             want.append(max([0, *(next((k for k in range(len(text) - max(i, j)) if text[i + k] != text[j + k]), len(text) - max(i, j))
                                   for j in range(len(text)) if j != i)]))
-        assert repeats.matching_statistics(np.frombuffer(text, np.uint8), len(text) + 1).tolist() == want
+        assert repeats.matching_statistics(np.frombuffer(text, np.uint8)).tolist() == want
