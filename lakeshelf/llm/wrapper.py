@@ -1,7 +1,7 @@
 """Main text of web pages by wrapper induction.
 
-Pages of one host share a template. Each page is aligned with one guide page of its host by simple tree matching.
-Texts that most aligned pages have in common with the guide belong to the template; places where texts vary are
+Pages of one host share a template. Each page is aligned with a guide page of its host by simple tree matching; a host
+with very many pages is dealt out in slices, each with its own guide. Texts that most pages have in common with their guide belong to the template; places where texts vary are
 slots, and the slots hold the content. Slots in elements made for other ends (menus, footers, forms, adverts, reader
 comments and the like) are left out, and where a page marks its article, only slots in it count.
 """
@@ -23,6 +23,7 @@ ASIDE_TAGS = frozenset("nav footer aside form dialog menu button select fieldset
 ASIDE_NAMES = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|contentinfo|cookies?|disqus|footer|masthead|menu|nav\w*|"
                          r"newsletter|notices?|popup|promo\w*|related|search|share|sharing|sidebar|site-header|social|sponsor\w*|subscribe|toolbar|widget)(?=$|[\s_-])")
 LEAST_PAGES = 3
+SLICE_PAGES = 256
 
 
 def _texts(node: Node, path: str = "", aside: bool = False, article: bool = False) -> Iterator[tuple[str, str, bool, bool]]:
@@ -48,33 +49,47 @@ def _host(url: str) -> Column:
     return F.coalesce(F.lower(F.regexp_extract(url, r"^[A-Za-z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
 
 
-def _shared_texts(pages: DataFrame) -> DataFrame:
-    """``host`` and ``template``: the texts with their paths that at least half of a host's pages (and three) share with its guide."""
-    guides = pages.groupBy("host").agg(F.min(F.struct("page_id", "html")).alias("guide"), F.count("*").alias("pages"))
-    pairs = pages.join(guides.where(F.col("pages") >= LEAST_PAGES).select("host", "guide.html", "pages").withColumnRenamed("html", "guide"), "host")
+def _dealt_by_host(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows with their ``slice``, those of one host and slice together, and ``host, pages, slices`` for each host.
+
+    Only a host with more than a ten-thousandth of all pages has several slices. There are at most ten thousand such
+    hosts, so their list can go to all workers.
+    """
+    most = max(SLICE_PAGES, rows.count() // 10_000)
+    hosts = rows.groupBy("host").agg(F.count("*").alias("pages")).withColumn("slices", F.ceil(F.col("pages") / most))
+    large = F.broadcast(hosts.where(F.col("slices") > 1).select("host", "slices"))
+    piece = F.coalesce(F.pmod(F.xxhash64("page_id", "html"), "slices"), F.lit(0))
+    return rows.join(large, "host", "left").select(*rows.columns, piece.alias("slice")).repartition("host", "slice"), hosts
+
+
+def _shared_texts(dealt: DataFrame, hosts: DataFrame) -> DataFrame:
+    """``host, slice, template``: the texts with their paths that at least half of a host's pages (and three) share with
+    the guide page of their slice."""
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, tree = None, None
         for batch in small_batches(batches, "html"):
             votes: Counter = Counter()
-            for host, page, guide, pages in zip(*(batch[c].to_pylist() for c in ("host", "html", "guide", "pages")), strict=True):
-                if guide != last:
-                    last, tree = guide, parse(guide)
+            for host, piece, page in zip(*(batch[c].to_pylist() for c in ("host", "slice", "html")), strict=True):
+                parsed = parse(page)
+                if (host, piece) != last:
+                    last, tree = (host, piece), parsed
                 paths: dict[int, str] = {}
-                for a, b in align(tree, parse(page)):
+                for a, b in align(tree, parsed):
                     path = paths.setdefault(id(a), "")
                     for child in a.children:
                         paths[id(child)] = path if child.tag == "#" else f"{path}/{child.label}"
                     if a.text and a.text == b.text:
-                        votes[host, pages, f"{path}\t{a.text}"] += 1
-            keys = list(votes)
-            yield pa.RecordBatch.from_arrays([pa.array([k[0] for k in keys], pa.string()), pa.array([k[1] for k in keys], pa.int64()),
-                                              pa.array([k[2] for k in keys], pa.string()), pa.array(list(votes.values()), pa.int64())],
-                                             names=["host", "pages", "place", "n"])
+                        votes[host, f"{path}\t{a.text}"] += 1
+            hosts, places = zip(*votes, strict=True) if votes else ((), ())
+            yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(places, pa.string()), pa.array(votes.values(), pa.int64())],
+                                             names=["host", "place", "n"])
 
-    votes = pairs.select("host", "html", "guide", "pages").mapInArrow(vote, "host string, pages long, place string, n long")
-    shared = votes.groupBy("host", "pages", "place").agg(F.sum("n").alias("n")).where((F.col("n") >= LEAST_PAGES) & (2 * F.col("n") >= F.col("pages")))
-    return shared.groupBy("host").agg(F.collect_list("place").alias("template"))
+    # All columns go along, so that Spark deals out the pages once for this and for the extraction.
+    votes = dealt.sortWithinPartitions("host", "slice", "page_id").mapInArrow(vote, "host string, place string, n long")
+    shared = votes.groupBy("host", "place").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_PAGES).join(hosts, "host").where("2 * n >= pages")
+    return (shared.groupBy("host", "slices").agg(F.collect_list("place").alias("template"))
+            .select("host", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)).alias("slice"), "template"))
 
 
 def extract_main_text(pages: DataFrame, *, id_column: str = "page_id", url_column: str = "url", html_column: str = "html") -> DataFrame:
@@ -92,5 +107,6 @@ def extract_main_text(pages: DataFrame, *, id_column: str = "page_id", url_colum
             texts = [main_text(page, frozenset(template or ())) for page, template in zip(batch["html"].to_pylist(), batch["template"].to_pylist(), strict=True)]
             yield pa.RecordBatch.from_arrays([batch["page_id"], batch["url"], pa.array(texts, pa.string())], names=["page_id", "url", "text"])
 
-    return (rows.join(_shared_texts(rows), "host", "left").select("page_id", "url", "html", "template")
+    dealt, hosts = _dealt_by_host(rows)
+    return (dealt.join(_shared_texts(dealt, hosts), ["host", "slice"], "left").select("page_id", "url", "html", "template")
             .mapInArrow(extract, rows.select("page_id", "url").schema.add("text", "string")))
