@@ -44,6 +44,11 @@ def _is_restore(c: Column | None = None) -> Column:
     return (F.upper(F.col("action")) == "RESTORE") & F.col("restore_version").isNotNull()
 
 
+def _after(reset: Column) -> Column:
+    """The version after which row changes apply. Those of version 0 itself count: a copy may hold its own rows."""
+    return F.when(reset > 0, reset).otherwise(-1).cast("long")
+
+
 def reset_points(commit_df: DataFrame) -> DataFrame:
     """Versions whose state does not follow from the previous one, with the state they start from."""
     is_restore = _is_restore() & (F.col("restore_version") < F.col("version"))
@@ -95,7 +100,7 @@ def resolve_segments(targets: DataFrame, commit_df: DataFrame, tags: list[str])
                           & (F.col("reset_version") <= F.col("version")), "left")
              .groupBy(*tags, "table_id", "version").agg(F.max("reset_version").alias("r0")))
     own = start.select(*tags, F.lit(0).alias("rank"), F.col("table_id").alias("seg_table"),
-                       F.coalesce(F.col("r0"), F.lit(-1)).cast("long").alias("seg_lo"),
+                       _after(F.col("r0")).alias("seg_lo"),
                        F.col("version").cast("long").alias("seg_hi"))
     links = reset_links(commit_df).persist()
     node = F.struct(F.col("table_id").alias("t"), F.col("reset_version").alias("r"))
@@ -108,7 +113,7 @@ def resolve_segments(targets: DataFrame, commit_df: DataFrame, tags: list[str])
              .unionByName(first.join(closure, "node").select(*tags, "ancestor", "distance")))
     segs = (chain.join(links.select(node.alias("ancestor"), "base_table", "base_version", "parent_reset"), "ancestor")
             .select(*tags, (F.col("distance") + 1).alias("rank"), F.col("base_table").alias("seg_table"),
-                    F.coalesce(F.col("parent_reset"), F.lit(-1)).cast("long").alias("seg_lo"),
+                    _after(F.col("parent_reset")).alias("seg_lo"),
                     F.col("base_version").cast("long").alias("seg_hi")))
     # The segments are small metadata; materializing them keeps the plans that join row changes to
     # them short (less code to generate and compile) and computes the chain walk once.
