@@ -11,9 +11,7 @@ from lakeshelf.operators.files import (
     cutoff, full_path, is_absolute, latest_removes, live_files, liveness_intervals, path_owners, table_retentions)
 from lakeshelf.plans.catalog import _TOGGLES_AND_LATEST as _CATALOG_STATE
 from lakeshelf.plans.versions import cluster_columns, table_properties
-from lakeshelf.session import work_dir
 from lakeshelf.sources.tables import Inputs
-from lakeshelf.tables.filelog import FileLogTables
 
 
 def table_detail(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -39,18 +37,16 @@ def table_detail(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def compact_marked_files(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Compact every table's live files that carry deleted-row markers, as one new version per table.
+    """What compacting each table would rewrite: its live files with deleted-row markers, and the rows that stay.
 
-    The compaction is committed to a copy of the file log kept under the job's
-    folder; the result lists what each table's compaction rewrote, read back
-    from what was written.
+    A report for planning; it writes no files and commits no version.
     """
-    inp = Inputs(spark, base_dir)
-    tables = FileLogTables(spark, work_dir(spark, "compaction"), inp.file_log, inp.table_log)
-    summary = tables.compact_marked()
-    if tables.live().where(F.col("deleted_rows") > 0).limit(1).count():
-        raise RuntimeError("a compacted table still refers to files with deleted-row markers")
-    return summary
+    marked = live_files(Inputs(spark, base_dir).file_log).where(F.col("deleted_rows") > 0)
+    return marked.groupBy("table_id").agg(
+        F.count("*").alias("files_rewritten"), F.sum("size_bytes").cast("long").alias("bytes_rewritten"),
+        F.sum("deleted_rows").cast("long").alias("rows_dropped"),
+        F.when(F.count_if(F.col("num_records").isNull()) == 0, F.sum(F.col("num_records") - F.col("deleted_rows")))
+        .cast("long").alias("rows_kept"))
 
 
 def clustering_overlap_report(spark: SparkSession, base_dir: str) -> DataFrame:
