@@ -5,6 +5,8 @@ Each stage takes ``(spark, docs, base_dir)`` and returns a table, which is writt
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,14 +20,28 @@ def drop_poor_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> Da
     return quality.keep_good(docs, quality.fit_forest(docs, labels))
 
 
+def _keep_one_row(docs: DataFrame, group_rows: Callable[[DataFrame], DataFrame], group: str) -> DataFrame:
+    """One row of each group: the one with the smallest identifier, a null one only if there is no other.
+
+    Identifiers may repeat or be null, so rows are told apart by a number of their own. It is written with the rows, as
+    a second reading might number them otherwise. ``group_rows`` gets the numbered rows and returns ``doc_id`` (the
+    number) and the column ``group``.
+    """
+    rows = materialize(docs.withColumn("row_number", F.monotonically_increasing_id()), "numbered-rows")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_number")
+    groups = group_rows(rows).select(F.col("doc_id").alias("row_number"), group)
+    kept = rows.select("row_number", "doc_id").join(groups, "row_number").groupBy(group).agg(F.min(order).alias("first"))
+    return rows.join(kept.select("first.row_number"), "row_number", "left_semi").select(*docs.columns)
+
+
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """One document of each group with equal texts."""
-    return docs.join(exact.mark_exact_copies(docs).where("not kept").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group with equal texts."""
+    return _keep_one_row(docs, lambda rows: exact.mark_exact_copies(rows, id_column="row_number"), "text_sha256")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """One document of each group linked by similar sets of five-word shingles."""
-    return docs.join(minhash.near_duplicates(docs).where("not kept").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """One row of each group linked by similar sets of five-word shingles."""
+    return _keep_one_row(docs, lambda rows: minhash.near_duplicates(rows, id_column="row_number"), "component_id")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
