@@ -94,7 +94,7 @@ def first_delivery_records(deliveries: DataFrame) -> DataFrame:
 def customer_rows(deliveries: DataFrame) -> DataFrame:
     """Parsed customer rows (the raw table's columns plus ``first_arrival``) of a delivery stream."""
     rows = first_delivery_records(L.files_under(deliveries, "/input/", ".csv"))
-    return L.project_customers(rows, L.KNOWN_COLUMNS, rescue="beyond", extra=("first_arrival",))
+    return L.project_customers(rows, L.KNOWN_COLUMNS, rescue="unknown", extra=("first_arrival",))
 
 
 def _trigger(writer, continuous_every: str | None):

@@ -50,3 +50,13 @@ def test_stream_matches_batch_and_restart_adds_nothing(spark):
     S.start_rows_per_file(spark, table, counts, f"{out}/counts-checkpoint").awaitTermination()
     got = {r[L.FILE]: r["n_rows"] for r in S.latest_counts(spark, counts).collect()}
     assert got == {"one.csv": 2, "two.csv": 1}
+
+
+def test_stream_rescues_values_of_unknown_columns(spark):
+    # A made-up ninth column, and a field beyond the header.
+    header = ",".join([*L.KNOWN_COLUMNS, "Shoe"])
+    rows = [delivery(f"{ROOT}/1/one.csv", f"{header}\nC1,Ann,a@x,2020,Oslo,Norway,12,Gold,43,more\nC2,Bo,b@x,2021,Lima,Peru,13,Gold\n", 0)]
+    out = tempfile.mkdtemp(prefix="run-stream-out-", dir="/tmp")
+    S.start_customer_ingest(spark, listing_folder(spark, rows), "landing_files.parquet", f"{out}/table", f"{out}/checkpoint").awaitTermination()
+    got = {r.CustomerID: r[L.RESCUE] for r in spark.read.parquet(f"{out}/table").collect()}
+    assert got == {"C1": '{"Shoe":"43","_c9":"more"}', "C2": None}
