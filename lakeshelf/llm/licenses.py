@@ -1,15 +1,20 @@
 """Licence notices in texts, found by conditional compression.
 
-A line that speaks of a licence is compressed alone and again with the wording of each known notice as a raw
-zstandard dictionary. The notice that saves most bytes is the likeliest, and is confirmed by comparing words: all
-words that set it apart must stand in the line, and the words that differ are reported.
+A notice may be one line, a header over several lines or the text of a licence. Wherever the first naming word of a known
+wording stands, the words around it are compared with that wording. What they share is compressed alone and again with the
+wording as a raw zstandard dictionary. The wording that saves most bytes is reported first and takes its words out
+of the text; then the next is looked for, so that several licences in one place are all found.
 """
 
 from __future__ import annotations
 
+import heapq
 import re
+from bisect import bisect_right
+from collections import defaultdict
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from typing import NamedTuple
 
 import pyarrow as pa
 import zstandard
@@ -19,82 +24,178 @@ from pyspark.sql.types import ArrayType, StringType
 
 from lakeshelf.llm.text import small_batches
 
-# Usual one-line notices, by SPDX identifier.
+_TAG = "spdx-license-identifier"
+_FOUNDATION = "as published by the Free Software Foundation, either version"
+_BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+following conditions are met: Redistributions of source code must retain the above copyright notice, this list of conditions
+and the following disclaimer. Redistributions in binary form must reproduce the above copyright notice, this list of conditions
+and the following disclaimer in the documentation and/or other materials provided with the distribution."""
+
+
+def _gnu(name: str, spdx: str, version: str) -> list[str]:
+    """One-line notices, the usual header and the tags of a GNU licence."""
+    return [f"This work is licensed under the GNU {name}General Public License, version {version}.",
+            f"under the terms of version {version} of the GNU {name}General Public License",
+            f"under the terms of the GNU {name}General Public License {_FOUNDATION} {version} of the License",
+            *(f"{_TAG}: {spdx}{end}" for end in ("", "-only", "-or-later"))]
+
+
+# Usual wordings of notices, by SPDX identifier.
 NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "MIT": "Released under the MIT License.",
-    "BSD-2-Clause": "Licensed under the BSD 2-Clause License.",
-    "BSD-3-Clause": "Licensed under the BSD 3-Clause License.",
-    "GPL-2.0": "This work is licensed under the GNU General Public License, version 2.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "LGPL-2.1": "This work is licensed under the GNU Lesser General Public License, version 2.1.",
-    "LGPL-3.0": "This work is licensed under the GNU Lesser General Public License, version 3.",
-    "AGPL-3.0": "This work is licensed under the GNU Affero General Public License, version 3.",
-    "MPL-2.0": "Licensed under the Mozilla Public License, version 2.0.",
-    "CC0-1.0": "Released under CC0 1.0.",
-    "CC-BY-4.0": "Licensed under CC BY 4.0.",
-    "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.",
-    "CC-BY-ND-4.0": "Licensed under CC BY-ND 4.0.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "CC-BY-NC-SA-4.0": "Licensed under CC BY-NC-SA 4.0.",
-    "CC-BY-NC-ND-4.0": "Licensed under CC BY-NC-ND 4.0.",
+    "Apache-2.0": ["Licensed under the Apache License, Version 2.0."],
+    "MIT": ["Released under the MIT License.",
+            """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+            documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
+            rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software"""],
+    "ISC": ["Released under the ISC License.",
+            """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted,
+            provided that the above copyright notice and this permission notice appear in all copies."""],
+    "BSD-2-Clause": ["Licensed under the BSD 2-Clause License.", _BSD],
+    "BSD-3-Clause": ["Licensed under the BSD 3-Clause License.", _BSD + """ Neither the name of the copyright holder nor the names of its
+            contributors may be used to endorse or promote products derived from this software without specific prior written permission."""],
+    "GPL-2.0": _gnu("", "GPL-2.0", "2"),
+    "GPL-3.0": _gnu("", "GPL-3.0", "3"),
+    "LGPL-2.0": _gnu("Library ", "LGPL-2.0", "2"),
+    "LGPL-2.1": _gnu("Lesser ", "LGPL-2.1", "2.1"),
+    "LGPL-3.0": _gnu("Lesser ", "LGPL-3.0", "3"),
+    "AGPL-3.0": _gnu("Affero ", "AGPL-3.0", "3"),
+    "MPL-2.0": ["Licensed under the Mozilla Public License, version 2.0."],
+    "CC0-1.0": ["Released under CC0 1.0."],
+    "CC-BY-4.0": ["Licensed under CC BY 4.0."],
+    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0."],
+    "CC-BY-ND-4.0": ["Licensed under CC BY-ND 4.0."],
+    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
+    "CC-BY-NC-SA-4.0": ["Licensed under CC BY-NC-SA 4.0."],
+    "CC-BY-NC-ND-4.0": ["Licensed under CC BY-NC-ND 4.0."],
 }
+for _name, _wordings in NOTICES.items():
+    if "GPL" not in _name:
+        _wordings.append(f"{_TAG}: {_name}")
 # Words that notices share; any other word of a notice names its licence.
-COMMON_WORDS = frozenset("this work is licensed released under the license version".split())
-CUE = r"(?i)licen[sc]e|\bCC0\b|\bCC[ -]BY\b"
+COMMON_WORDS = frozenset("this work is licensed released under the terms of license version".split())
+# Long wordings may lack a tenth of their naming words, but none of these and none with a digit.
+_DECISIVE = re.compile(r"\d|^(?:gnu|library|lesser|affero|general|public)$")
+CUE = r"(?i)licen[sc]e|\bCC0\b|\bCC[ -]BY\b|\bredistributions?\b|\bhereby\s"
 _WORD = re.compile(r"\w+(?:[.-]\w+)*")
 
 
-def _words(text: str) -> list[str]:
-    return [word.lower() for word in _WORD.findall(text)]
+def _lower(word: str) -> str:
+    return word if word == "MIT" else word.lower()  # in small letters it is a common German word
+
+
+class Wording(NamedTuple):
+    """A known notice: its licence and words, where its first naming word stands, and a compressor that knows it."""
+
+    name: str
+    words: list[str]
+    key: int
+    compressor: zstandard.ZstdCompressor
+
+
+class Notice(NamedTuple):
+    """A notice in a text: its first line, licence, bytes saved, words it lacks or words otherwise, and its lines."""
+
+    line: int
+    license: str
+    saved_bytes: int
+    missing_words: list[str]
+    notice: str
 
 
 class Scanner:
-    """Names the licence of single lines."""
+    """Finds all notices of a text."""
 
-    def __init__(self, notices: dict[str, str]) -> None:
+    def __init__(self, notices: dict[str, list[str]]) -> None:
         self._alone = zstandard.ZstdCompressor(level=3)
-        self._notices = [(name, _words(text), zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(
-            text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT))) for name, text in notices.items()]
-
-    def scan(self, line: str) -> tuple[str, int, list[str]] | None:
-        """The licence, the bytes that its notice saves, and the words of the notice that the line lacks or words otherwise."""
-        data, words = line.encode("utf-8", "replace"), _words(line)
-        alone = len(self._alone.compress(data))
-        ranked = sorted(((alone - len(c.compress(data)), name, notice) for name, notice, c in self._notices), key=lambda r: (-r[0], r[1]))
-        for saved, name, notice in ranked:
-            if saved <= 0:
-                return None
-            same = SequenceMatcher(None, notice, words, autojunk=False).get_matching_blocks()
-            held = {i for block in same for i in range(block.a, block.a + block.size)}
-            missing = [word for i, word in enumerate(notice) if i not in held]
-            if not set(missing) - COMMON_WORDS:
-                return name, saved, missing
-        return None
-
-
-def find_licenses(docs: DataFrame, *, notices: dict[str, str] | None = None, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+        self._by_key: dict[str, list[Wording]] = defaultdict(list)
+        for name, texts in notices.items():
+            for text in texts:
+                words = [_lower(word) for word in _WORD.findall(text)]
+                key = next((i for i, word in enumerate(words) if word not in COMMON_WORDS), 0)
+                known = zstandard.ZstdCompressionDict(" ".join(text.split()).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+                self._by_key[words[key]].append(Wording(name, words, key, zstandard.ZstdCompressor(level=3, dict_data=known)))
+
+    def _match(self, wording: Wording, at: int, words: list[str | None], text: str, places: list[tuple[int, int]]) -> tuple[int, list[int], list[str]] | None:
+        """Bytes saved, places of the shared words and missing words, if the words around ``at`` are a notice of this wording."""
+        if words[at] is None:
+            return None
+        size = len(wording.words)
+        slack = size // 4 + 3
+        low = max(0, at - wording.key - slack)
+        blocks = SequenceMatcher(None, wording.words, words[low:at - wording.key + size + slack], autojunk=False).get_matching_blocks()
+        held = {block.a + k for block in blocks for k in range(block.size)}
+        missing = [word for i, word in enumerate(wording.words) if i not in held]
+        naming = [word for word in wording.words if word not in COMMON_WORDS]
+        lost = [word for word in missing if word not in COMMON_WORDS]
+        if 2 * len(held) <= size or 10 * len(lost) > len(naming) or any(map(_DECISIVE.search, lost)):
+            return None
+        # Common words alone, apart from the others, may belong to the neighbouring sentence.
+        shared = [low + block.b + k for block in blocks if set(wording.words[block.a:block.a + block.size]) - COMMON_WORDS for k in range(block.size)]
+        data = text[places[shared[0]][0]:places[shared[-1]][1]].encode("utf-8", "replace")
+        return len(self._alone.compress(data)) - len(wording.compressor.compress(data)), shared, missing
+
+    def scan(self, text: str) -> list[Notice]:
+        """The notices in the order of their lines."""
+        breaks = [match.start() for match in re.finditer("\n", text)]
+        words: list[str | None] = []
+        places, tagged = [], -1
+        for match in _WORD.finditer(text):
+            word = _lower(match[0])
+            if word == _TAG:
+                tagged = text.find("\n", match.end()) % (len(text) + 1)
+            elif word in ("or", "and") and match.start() < tagged:
+                word = _TAG  # each licence of a tag's expression is tagged
+            words.append(word)
+            places.append(match.span())
+
+        found: list[Notice] = []
+        waiting: list[tuple[int, str, int, int]] = []
+        wordings: list[tuple[Wording, tuple[int, list[int], list[str]]]] = []
+
+        def wait(wording: Wording, at: int) -> None:
+            match = self._match(wording, at, words, text, places)
+            if match and match[0] > 0:
+                heapq.heappush(waiting, (-match[0], wording.name, at, len(wordings)))
+                wordings.append((wording, match))
+
+        for at, word in enumerate(words):
+            for wording in self._by_key.get(word, ()):
+                wait(wording, at)
+        while waiting:
+            _, name, at, i = heapq.heappop(waiting)
+            wording, (saved, shared, missing) = wordings[i]
+            naming = [k for k in shared if words[k] not in COMMON_WORDS]
+            if None in (words[k] for k in naming):
+                wait(wording, at)  # another notice has taken some of the words
+                continue
+            first, last = (bisect_right(breaks, places[k][0]) for k in (shared[0], shared[-1]))
+            lines = text[breaks[first - 1] + 1 if first else 0:breaks[last] if last < len(breaks) else len(text)]
+            found.append(Notice(first, name, saved, missing, lines))
+            for k in naming:
+                words[k] = None
+        return sorted(found)
+
+
+def find_licenses(docs: DataFrame, *, notices: dict[str, list[str]] | None = None, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per notice: ``doc_id, line, license, saved_bytes, missing_words, notice``.
 
-    ``line`` counts a text's lines from 0 and ``notice`` is the whole line. Lines that speak of a licence but match no
-    known notice, null texts and empty ones give no rows. Repeated rows and null identifiers are scanned each; an empty
-    table gives an empty result; further columns are ignored.
+    ``line`` is the notice's first line, counted from 0, and ``notice`` has all its lines as a whole. ``notices`` has the
+    known wordings of each licence. Texts that speak of a licence but match no known wording, null texts and empty ones
+    give no rows. Repeated rows and null identifiers are scanned each; an empty table gives an empty result; further
+    columns are ignored.
     """
     notices = notices or NOTICES
-    lines = (docs.where(F.col(text_column).rlike(CUE))
-             .select(F.col(id_column).alias("doc_id"), F.posexplode(F.split(text_column, "\n")).alias("line", "notice"))
-             .where(F.col("notice").rlike(CUE)))
+    texts = docs.where(F.col(text_column).rlike(CUE)).select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scanner = Scanner(notices)
-        for batch in small_batches(batches, "notice"):
-            found = [scanner.scan(line) for line in batch["notice"].to_pylist()]
-            hits = batch.filter(pa.array([f is not None for f in found], pa.bool_()))
-            names, saved, missing = zip(*(f for f in found if f), strict=True) if hits.num_rows else ((), (), ())
-            yield pa.RecordBatch.from_arrays(
-                [hits["doc_id"], hits["line"], pa.array(names, pa.string()), pa.array(saved, pa.int64()), pa.array(missing, pa.list_(pa.string())), hits["notice"]],
-                names=["doc_id", "line", "license", "saved_bytes", "missing_words", "notice"])
-
-    schema = lines.select("doc_id", "line").schema.add("license", "string").add("saved_bytes", "long").add(
+        for batch in small_batches(batches, "text"):
+            found = [(i, notice) for i, text in enumerate(batch["text"].to_pylist()) for notice in scanner.scan(text)]
+            columns = [pa.array([notice[k] for _, notice in found], kind) for k, kind in enumerate(
+                (pa.int32(), pa.string(), pa.int64(), pa.list_(pa.string()), pa.string()))]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"].take(pa.array([i for i, _ in found], pa.int64())), *columns],
+                                             names=["doc_id", *Notice._fields])
+
+    schema = texts.select("doc_id").schema.add("line", "integer").add("license", "string").add("saved_bytes", "long").add(
         "missing_words", ArrayType(StringType())).add("notice", "string")
-    return lines.mapInArrow(scan, schema)
+    return texts.mapInArrow(scan, schema)
