@@ -3,7 +3,8 @@
 Pages of one host share a template. Each page is aligned with a guide page of its host by simple tree matching; a host
 with very many pages is dealt out in slices, each with its own guide. Texts that most pages have in common with their guide belong to the template; places where texts vary are
 slots, and the slots hold the content. Slots in elements made for other ends (menus, footers, forms, adverts, reader
-comments and the like) are left out, and where a page marks its article, only slots in it count.
+comments and the like) are left out, unless such an element holds the article or most of the text that varies. Where a page
+marks its article, its texts count.
 """
 
 from __future__ import annotations
@@ -11,6 +12,8 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -26,23 +29,49 @@ LEAST_PAGES = 3
 SLICE_PAGES = 256
 
 
-def _texts(node: Node, path: str = "", aside: bool = False, article: bool = False) -> Iterator[tuple[str, str, bool, bool]]:
-    """Path, text, whether it stands in an element for other ends, and whether in an article, for each text of a tree."""
+class Element(NamedTuple):
+    """An element of a page: the range of its texts, whether it marks an article, and whether it looks made for other ends."""
+
+    start: int
+    end: int
+    article: bool
+    aside: bool
+
+
+def _read(node: Node, path: str, inside: bool, texts: list[tuple[str, str]], elements: list[Element]) -> None:
+    """Add the texts below a node, with their paths, and the elements that hold them."""
     for child in node.children:
         if child.tag == "#":
-            yield path, child.text, aside, article
-        else:
-            inside = article or child.tag in ("article", "main") or child.names == "main"
-            off = aside or child.tag in ASIDE_TAGS or (child.tag == "header" and not inside) or bool(child.names and ASIDE_NAMES.search(child.names))
-            yield from _texts(child, f"{path}/{child.label}", off, inside)
+            texts.append((path, child.text))
+            continue
+        start, article = len(texts), child.tag in ("article", "main") or child.names == "main"
+        aside = child.tag in ASIDE_TAGS or (child.tag == "header" and not inside) or bool(child.names and ASIDE_NAMES.search(child.names))
+        _read(child, f"{path}/{child.label}", inside or article, texts, elements)
+        if len(texts) > start:
+            elements.append(Element(start, len(texts), article, aside))
 
 
 def main_text(page: str, template: frozenset[str]) -> str:
     """The content of a page, a line for each block. ``template`` has the paths and texts that its host repeats."""
-    texts = [t for t in _texts(parse(page)) if not t[2]]
-    if any(article for *_, article in texts):
-        return "\n".join(text for _, text, _, article in texts if article)
-    return "\n".join(text for path, text, *_ in texts if f"{path}\t{text}" not in template)
+    texts: list[tuple[str, str]] = []
+    elements: list[Element] = []
+    _read(parse(page), "", False, texts, elements)
+    marked = {i for e in elements if e.article for i in range(e.start, e.end)}
+    varies = [f"{path}\t{text}" not in template for path, text in texts]
+    if not any(varies):  # the same page many times over: its article is content all the same
+        varies = [i in marked for i in range(len(texts))]
+    size = [0, *accumulate(len(text) * v for (_, text), v in zip(texts, varies, strict=True))]
+    held = lambda e: size[e.end] - size[e.start]
+    article = max((e for e in elements if e.article), key=held, default=None)
+
+    # Tags and names such as "no-sidebar" may speak of the layout: they exclude neither the article nor most of what varies.
+    off: set[int] = set()
+    for e in elements:
+        if e.aside and 2 * held(e) <= size[-1] and not (article and held(article) and e.start <= article.start and article.end <= e.end):
+            off.update(range(e.start, e.end))
+    slots = [i for i in range(len(texts)) if i not in off]
+    slots = [i for i in slots if i in marked] or [i for i in slots if varies[i]]
+    return "\n".join(texts[i][1] for i in slots)
 
 
 def _host(url: str) -> Column:
