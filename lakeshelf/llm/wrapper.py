@@ -3,8 +3,8 @@
 Pages of one host share a template. Each page is aligned with a guide page of its host by simple tree matching; a host
 with very many pages is dealt out in slices, each with its own guide. Texts that most pages have in common with their guide belong to the template; places where texts vary are
 slots, and the slots hold the content. Slots in elements made for other ends (menus, footers, forms, adverts, reader
-comments and the like) are left out, unless such an element holds the article or most of the text that varies. Where a page
-marks its article, its texts count.
+comments and the like) are left out, unless such an element holds the article or most of the text that varies. Where marked
+articles hold most of the slots' text, only slots in them count.
 """
 
 from __future__ import annotations
@@ -69,8 +69,11 @@ def main_text(page: str, template: frozenset[str]) -> str:
     for e in elements:
         if e.aside and 2 * held(e) <= size[-1] and not (article and held(article) and e.start <= article.start and article.end <= e.end):
             off.update(range(e.start, e.end))
-    slots = [i for i in range(len(texts)) if i not in off]
-    slots = [i for i in slots if i in marked] or [i for i in slots if varies[i]]
+    slots = [i for i, v in enumerate(varies) if v and i not in off]
+    # Marked articles come first if they hold most of the slots' text; teasers do not.
+    first = [i for i in slots if i in marked]
+    if 2 * sum(len(texts[i][1]) for i in first) >= sum(len(texts[i][1]) for i in slots):
+        slots = first
     return "\n".join(texts[i][1] for i in slots)
 
 
