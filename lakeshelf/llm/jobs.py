@@ -6,10 +6,10 @@ returns a compact digest of the operator's result: identifiers, counts and check
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshelf.llm import bpe, brown, chat, exact, licenses, minhash, packing, quality, repeats, wrapper
+from lakeshelf.llm import bpe, brown, chat, exact, licenses, manifest, minhash, packing, quality, repeats, wrapper
 
 
 def read(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
@@ -78,3 +78,15 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Judge every document by rule statistics and an isolation forest fitted on the labelled ones."""
     docs = read(spark, base_dir, "documents")
     return quality.judge_quality(docs, quality.fit_forest(docs, read(spark, base_dir, "labels")))
+
+
+def dataset_manifest(docs: DataFrame) -> DataFrame:
+    """Publish a Merkle root for documents and check, against each one's proof, the text shown now: ``shown_text``."""
+    def digest(text: str) -> Column:
+        return manifest.row_digest(*map(F.col, ("doc_id", "source", "lang", "n_chars", text)))
+
+    leaves = docs.select("doc_id", "source", digest("text").alias("leaf"), digest("shown_text").alias("shown_leaf"))
+    proven = manifest.prove_rows(leaves, kept=("shown_leaf",))
+    return proven.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(manifest.siblings(F.col("proof")), 256).alias("proof_sha256"),
+        manifest.fold_proof(F.col("shown_leaf"), F.col("proof")).alias("folded_root")).withColumn("verified", F.expr("folded_root = root"))
