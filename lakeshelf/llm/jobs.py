@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshelf.llm import bpe, brown, chat, exact, licenses, manifest, minhash, packing, quality, repeats, wrapper
+from lakeshelf.llm import bpe, brown, chat, exact, licenses, manifest, minhash, packing, prefixes, quality, repeats, warc, wrapper
+from lakeshelf.session import work_dir
 
 
 def read(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
@@ -90,3 +91,17 @@ def dataset_manifest(docs: DataFrame) -> DataFrame:
     return proven.select(
         "doc_id", "leaf", "subroot", "root", F.sha2(manifest.siblings(F.col("proof")), 256).alias("proof_sha256"),
         manifest.fold_proof(F.col("shown_leaf"), F.col("proof")).alias("folded_root")).withColumn("verified", F.expr("folded_root = root"))
+
+
+def web_archives(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write every page into web archives and read them back: length and digest of each body, and where it is stored."""
+    path = work_dir(spark, "archives")
+    warc.write_archives(read(spark, base_dir, "pages"), path)
+    page = [F.split(name, ":")[2].try_cast("long") for name in ("record_id", "refers_to")]
+    return warc.read_archives(spark, path).select(
+        page[0].alias("page_id"), "payload_bytes", "payload_digest", "record_type", page[1].alias("refers_to"))
+
+
+def conversation_tree(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """The prefix tree of all conversations, those without turns included."""
+    return prefixes.prefix_tree(turns, conversations).withColumn("depth", F.col("depth").cast("long"))
