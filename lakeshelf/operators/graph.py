@@ -92,6 +92,8 @@ def ancestors_by_doubling(edges: DataFrame) -> DataFrame:
                .coalesce(width).persist())
     held = [closure]
     reach, longest = 1, closure.count()
+    if not longest:
+        return closure
     while reach <= longest:
         at_reach = closure.where(F.col("distance") == reach).select("node", F.col("ancestor").alias("mid"))
         further = (at_reach.join(closure.select(F.col("node").alias("mid"), "ancestor",

@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshelf.functions.columns import base_name, ts_lit
+from lakeshelf.session import materialize
 from lakeshelf.sources import landing as L
 from lakeshelf.tables.store import LoadTable
 
@@ -94,12 +95,17 @@ class CsvAutoLoader(FileLoader):
     def stored_columns(self) -> list[str]:
         return list(self.table.schema_version_rows()[-1]["columns"])
 
-    def _headers(self, pending: DataFrame) -> list:
-        """Distinct header shapes of the pending files (with the first file showing each), in arrival order.
+    def parse(self, listing: DataFrame, arrived_before=None) -> DataFrame:
+        """The new files' records, written down so that reruns and the look at their headers don't parse them again."""
+        return materialize(L.parse_csv(self.pending(listing, arrived_before)), "parsed-files")
+
+    def _headers(self, parsed: DataFrame) -> list:
+        """Distinct header shapes of the parsed files (with the first file showing each), in arrival order.
 
         An empty file has an empty header; its shape still counts, so a run knows it has files to record.
         """
-        return (L.csv_headers(pending, keep=("path", "first_arrival"))
+        header = F.coalesce(F.get("rows", F.lit(0)), F.array().cast("array<string>"))
+        return (parsed.select("path", "first_arrival", header.alias("header"))
                 .groupBy(F.transform("header", lambda h: F.lower(h)).alias("key"))
                 .agg(F.min_by(F.struct("header", "path"), F.struct("first_arrival", "path")).alias("h"),
                      F.min(F.struct("first_arrival", "path")).alias("at"))
@@ -122,9 +128,12 @@ class CsvAutoLoader(FileLoader):
 
     def run(self, listing: DataFrame, arrived_before=None, interrupt_before_commit: bool = False) -> int | None:
         """Load the new files; returns the committed version or None when nothing was new."""
-        pending = self.pending(listing, arrived_before)
+        return self.load(self.parse(listing, arrived_before), interrupt_before_commit)
+
+    def load(self, parsed: DataFrame, interrupt_before_commit: bool = False) -> int | None:
+        """Load files as :meth:`parse` returns them."""
         stored = self.stored_columns()
-        headers = self._headers(pending)
+        headers = self._headers(parsed)
         if not headers:
             return None
         if self.mode in (ADD_NEW_COLUMNS, FAIL_ON_NEW_COLUMNS):
@@ -140,22 +149,23 @@ class CsvAutoLoader(FileLoader):
                     columns = columns + added
                     self.table.store_schema_version(version, columns, added, path)
                 raise NewColumnsFound(names, stored=True)
-        rows = L.csv_rows(pending, keep=("path", "first_arrival"))
+        rows = L.data_records(parsed)
         if self.mode == RESCUE:
             out = L.project_customers(rows, tuple(stored), rescue="unknown", known=tuple(stored))
         elif self.mode == NONE:
             out = L.project_customers(rows, tuple(stored), rescue=None)
         else:
             out = L.project_customers(rows, tuple(stored), rescue="beyond")
-        return self.table.append(out, loaded_paths=pending.select("path"), merge_schema=True,
+        return self.table.append(out, loaded_paths=parsed.select("path"), merge_schema=True,
                                  operation="STREAMING UPDATE", cluster_by=self.cluster_by,
                                  interrupt_before_commit=interrupt_before_commit)
 
     def run_until_loaded(self, listing: DataFrame, arrived_before=None) -> int | None:
         """Rerun after each stored widening until a run succeeds. Every widening adds a column of the listing, so this ends."""
+        parsed = self.parse(listing, arrived_before)
         while True:
             try:
-                return self.run(listing, arrived_before)
+                return self.load(parsed)
             except NewColumnsFound as e:
                 if not e.stored:
                     raise
@@ -225,9 +235,9 @@ def json_unknown(known: tuple[str, ...]) -> F.Column:
     return F.filter(F.col("entries"), lambda e: ~F.array_contains(lowered, F.lower(e["key"])))
 
 
-def distinct_headers(files: DataFrame) -> list[list[str]]:
-    """Distinct CSV headers of the files in the order they first arrived (small: one per header shape)."""
-    rows = (L.csv_headers(files, keep=("path", "first_arrival"))
+def distinct_headers(parsed: DataFrame) -> list[list[str]]:
+    """Distinct CSV headers of parsed files in the order they first arrived (small: one per header shape)."""
+    rows = (parsed.select("path", "first_arrival", F.get("rows", F.lit(0)).alias("header"))
             .where(F.size("header") > 0)
             .groupBy("header").agg(F.min(F.struct("first_arrival", "path")).alias("at"))
             .orderBy("at").collect())
@@ -260,13 +270,13 @@ class CopyIntoLoader(FileLoader):
         self.table.create(None)
 
     def run(self, listing: DataFrame, arrived_before=None) -> int | None:
-        pending = self.pending(listing, arrived_before)
-        if self.nothing_new(pending):
+        parsed = materialize(L.parse_csv(self.pending(listing, arrived_before)), "parsed-files")
+        if self.nothing_new(parsed):
             return None
-        headers = distinct_headers(pending)
+        headers = distinct_headers(parsed)
         columns = widen(self.table.columns(), headers)
         if not columns:
             return None
-        rows = L.csv_rows(pending, keep=("path",))
+        rows = L.data_records(parsed)
         out = rows.select(*[L.field_by_name(c).alias(c) for c in columns])
-        return self.table.append(out, loaded_paths=pending.select("path"), merge_schema=True, operation="COPY INTO")
+        return self.table.append(out, loaded_paths=parsed.select("path"), merge_schema=True, operation="COPY INTO")

@@ -13,7 +13,7 @@ from lakeshelf.functions.columns import MICROS_PER_DAY, base_name, ts_lit, utc,
 from lakeshelf.operators import history as H
 from lakeshelf.operators.catalog import END_OF_PERIOD
 from lakeshelf.operators import ingest as I
-from lakeshelf.session import work_dir
+from lakeshelf.session import materialize, work_dir
 from lakeshelf.sources import landing as L
 from lakeshelf.sources.embedded import parquet_rows
 from lakeshelf.sources.tables import Inputs
@@ -124,6 +124,47 @@ def rescued_data_alert(spark: SparkSession, base_dir: str) -> DataFrame:
         F.when(F.col("rescued_rows") > 0, F.lit("TRIGGERED")).otherwise(F.lit("OK")).alias("state"))
 
 
+def load_monthly(spark: SparkSession, base_dir: str, location: str) -> list[tuple]:
+    """Load each month's new customer files into the table at ``location``, every time from a new session.
+
+    A session knows only the landing volume and the location: the table's own list of loaded files tells what is new.
+    Returns ``(month, version)`` for each month with arrivals; the version is None where nothing was new.
+    """
+    month = F.trunc(utc_day(F.col("arrival_time")), "month")
+    months = Inputs(spark, base_dir).landing_files.select(month.alias("month")).distinct().orderBy("month").collect()
+    done = []
+    for (first_day,) in months:
+        session = spark.newSession()
+        loader = I.CsvAutoLoader(session, location)
+        end = utc(first_day.year + first_day.month // 12, first_day.month % 12 + 1, 1)
+        done.append((first_day, loader.run_until_loaded(Inputs(session, base_dir).landing_files, arrived_before=end)))
+    return done
+
+
+def load_into_existing_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Refresh one raw customers table month by month; per month the files and rows taken and the table's size afterwards."""
+    location = work_dir(spark, "customers-monthly")
+    months = spark.createDataFrame(load_monthly(spark, base_dir, location), "month date, version long")
+    loads = LoadTable(spark, location).history().select("version", "n_files", "n_rows")
+    upto = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, 0)  # a row per month
+    return months.join(loads, "version", "left").fillna(0, ["n_files", "n_rows"]).select(
+        "month", F.col("n_files").alias("new_files"), F.col("n_rows").alias("rows_added"), F.sum("n_rows").over(upto).alias("table_rows"))
+
+
+def header_shape_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which CSV headers arrive per landing folder and day, and whether a folder shows one for the first time."""
+    arrivals = L.files_under(Inputs(spark, base_dir).landing_files, "/input/", ".csv").select("path", "arrival_time", "content")
+    parsed = materialize(L.parse_csv(arrivals, keep=("path", "arrival_time")).where(F.size("rows") > 0).select(
+        "path", "arrival_time", F.array_join(F.get("rows", F.lit(0)), ",", "").alias("header"), (F.size("rows") - 1).alias("n")), "headers")
+    one = parsed.groupBy("path", "arrival_time").agg(F.min(F.struct("header", "n")).alias("a")).select("path", "arrival_time", "a.*")
+    folder = F.regexp_extract("path", "/input/([^/]*)", 1)
+    shapes = one.groupBy(folder.alias("folder"), utc_day(F.col("arrival_time")).alias("day"), "header").agg(
+        F.count("*").alias("n_files"), F.sum("n").cast("long").alias("n_rows"), F.min(F.struct("arrival_time", "path")).alias("first"))
+    earliest = shapes.groupBy("folder", "header").agg(F.min("day").alias("first_day"))
+    return shapes.join(earliest, ["folder", "header"]).select(
+        "folder", "day", "header", "n_files", "n_rows", F.col("first.path").alias("first_file"), (F.col("day") == F.col("first_day")).alias("is_new"))
+
+
 # -- views -------------------------------------------------------------------------------------------
 
 def view_persistent(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -201,7 +242,8 @@ def load_schemaless_first_load(spark: SparkSession, base_dir: str) -> DataFrame:
 def append_merge_schema(spark: SparkSession, base_dir: str) -> DataFrame:
     """Append rows with new columns: refused without schema merging, widening the table with it."""
     listing = L.files_under(Inputs(spark, base_dir).landing_files, "/input/", ".csv")
-    rows = L.csv_rows(L.first_arrivals(listing), keep=("path",))
+    parsed = materialize(L.parse_csv(L.first_arrivals(listing)), "parsed-files")
+    rows = L.data_records(parsed)
     base = sorted(c.lower() for c in L.BASE_COLUMNS)
     lowered = F.array_sort(F.transform("header", lambda h: F.lower(h)))
     target_rows = rows.where(lowered == F.array(*[F.lit(c) for c in base]))
@@ -210,8 +252,7 @@ def append_merge_schema(spark: SparkSession, base_dir: str) -> DataFrame:
     table = LoadTable(spark, work_dir(spark, "merge-schema"))
     table.create(list(L.BASE_COLUMNS))
     table.append(target_rows.select(*[L.field_by_name(c).alias(c) for c in L.BASE_COLUMNS]))
-    new_columns = I.widen(list(L.BASE_COLUMNS), I.distinct_headers(
-        L.first_arrivals(listing).join(batch_rows.select("path").distinct(), "path", "left_semi")))
+    new_columns = I.widen(list(L.BASE_COLUMNS), I.distinct_headers(parsed.join(batch_rows.select("path"), "path", "left_semi")))
     batch = batch_rows.select(*[L.field_by_name(c).alias(c) for c in new_columns])
     before = table.latest_version()
     try:
@@ -271,8 +312,9 @@ def tag_source_file(spark: SparkSession, base_dir: str) -> DataFrame:
 def read_files_with_options(spark: SparkSession, base_dir: str) -> DataFrame:
     """All customer CSVs under the landing root as one table, columns matched by header across files."""
     files = L.latest_arrivals(L.files_under(Inputs(spark, base_dir).landing_files, "/input/", ".csv"))
-    columns = I.widen([], I.distinct_headers(files))
-    rows = L.csv_rows(files, keep=("path",))
+    parsed = materialize(L.parse_csv(files), "parsed-files")
+    columns = I.widen([], I.distinct_headers(parsed))
+    rows = L.data_records(parsed)
     out = rows.select(*[L.field_by_name(c).alias(c) for c in columns])
     return _select(out, L.KNOWN_COLUMNS)
 
@@ -356,8 +398,7 @@ def late_and_changed_files(spark: SparkSession, base_dir: str, late_days: int =
     carried across days from a small per-day aggregate.
     """
     rows = Inputs(spark, base_dir).landing_files.select(
-        "path", "arrival_time", "modification_time", "length", F.xxhash64("content").alias("h"),
-        F.sha2("content", 256).alias("digest")).distinct()
+        "path", "arrival_time", "modification_time", "length", F.sha2("content", 256).alias("digest")).distinct()
     rows = rows.withColumn("day", utc_day(F.col("arrival_time")))
     per_day = rows.groupBy("day").agg(F.max("modification_time").alias("day_max"))
     before_day = per_day.select("day", F.max("day_max").over(
@@ -391,13 +432,8 @@ def merge_upsert_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     source = rows.select(*[L.field_by_name(c).alias(d) for c, d in zip(src_cols, dst_cols)],
                          F.struct("first_arrival", "path", "record_no").alias("order")).where(
         F.col("customer_id").isNotNull())
-    # The latest-arriving file wins, and within it the last record; a tie would be a guess, so it fails.
-    latest = source.groupBy("customer_id").agg(F.max_by(F.struct(*dst_cols[1:]), "order").alias("s"),
-                                               F.max("order").alias("order"))
-    ties = source.join(latest.select("customer_id", "order"), ["customer_id", "order"]).groupBy("customer_id") \
-        .count().where(F.col("count") > 1)
-    if ties.limit(1).count():
-        raise ValueError("two source rows claim the same key; refusing to guess")
+    # The latest-arriving file wins, and within it the last record; path and record number rule out ties.
+    latest = source.groupBy("customer_id").agg(F.max_by(F.struct(*dst_cols[1:]), "order").alias("s"))
     batch = latest.select("customer_id", "s.*")
     tables.merge(target_id, batch, set_on_match=list(dst_cols[1:]), insert_values={"phone": F.lit(None)})
     return tables.current().where(F.col("table_id") == target_id).select(*H.ROW_COLUMNS)

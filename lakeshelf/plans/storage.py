@@ -36,19 +36,6 @@ def table_detail(spark: SparkSession, base_dir: str) -> DataFrame:
         "created_at", "last_modified", "properties", "cluster_columns")
 
 
-def compact_marked_files(spark: SparkSession, base_dir: str) -> DataFrame:
-    """What compacting each table would rewrite: its live files with deleted-row markers, and the rows that stay.
-
-    A report for planning; it writes no files and commits no version.
-    """
-    marked = live_files(Inputs(spark, base_dir).file_log).where(F.col("deleted_rows") > 0)
-    return marked.groupBy("table_id").agg(
-        F.count("*").alias("files_rewritten"), F.sum("size_bytes").cast("long").alias("bytes_rewritten"),
-        F.sum("deleted_rows").cast("long").alias("rows_dropped"),
-        F.when(F.count_if(F.col("num_records").isNull()) == 0, F.sum(F.col("num_records") - F.col("deleted_rows")))
-        .cast("long").alias("rows_kept"))
-
-
 def clustering_overlap_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Overlapping key ranges of each table's live files: pairs that overlap and the deepest overlap.
 
@@ -227,15 +214,6 @@ SELECT l.table_id, l.location, l.table_type, CAST(coalesce(s.num_files, 0) AS BI
 FROM latest l LEFT JOIN sizes s USING (table_id) LEFT JOIN props p USING (table_id)
 """
 
-COMPACT_MARKED_FILES_SQL = f"""
-WITH {_LIVE_FILES}
-SELECT table_id, count(*) AS files_rewritten, CAST(sum(size_bytes) AS BIGINT) AS bytes_rewritten,
-       CAST(sum(deleted_rows) AS BIGINT) AS rows_dropped,
-       CAST(CASE WHEN count(*) FILTER (WHERE num_records IS NULL) > 0 THEN NULL
-                 ELSE sum(num_records - deleted_rows) END AS BIGINT) AS rows_kept
-FROM live WHERE deleted_rows > 0 GROUP BY table_id
-"""
-
 CLUSTERING_OVERLAP_REPORT_SQL = f"""
 WITH {_LIVE_FILES},
 f AS (SELECT table_id, path, min_customer_id AS lo, max_customer_id AS hi FROM live

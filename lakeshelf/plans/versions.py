@@ -232,20 +232,6 @@ def _tables(spark: SparkSession, base_dir: str) -> ChangeLogTables:
                            clock=lambda: END_OF_PERIOD)
 
 
-def delete_rewrite(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every table after deleting customers without a sign-up date or with an empty e-mail (one version each)."""
-    tables = _tables(spark, base_dir)
-    tables.delete(F.col("signup_date").isNull() | (F.col("email") == ""), "signup_date IS NULL OR email = ''")
-    return tables.current().select("table_id", "version", *ROW)
-
-
-def delete_with_markers(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every table after deleting the customers of one country by writing delete markers only."""
-    tables = _tables(spark, base_dir)
-    tables.delete(F.col("country") == "Germany", "country = 'Germany'")
-    return tables.current().select("table_id", "version", *ROW)
-
-
 def update_where(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whole tables after ``SET country='Germany', city=upper(city) WHERE country='DE'`` (one version each)."""
     tables = _tables(spark, base_dir)

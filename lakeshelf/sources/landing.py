@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from lakeshelf.functions.columns import base_name
 from lakeshelf.functions.csvparse import csv_header, csv_physical_lines, csv_records
+from lakeshelf.session import materialize
 
 BASE_COLUMNS = ("CustomerID", "FullName", "Email", "SignUpDate", "City", "Country")
 KNOWN_COLUMNS = BASE_COLUMNS + ("Phone", "LoyaltyTier")
@@ -44,20 +45,18 @@ def _row_identity(listing: DataFrame) -> DataFrame | None:
 def _pick(listing: DataFrame, earliest: bool) -> DataFrame:
     """One delivery per path, chosen by arrival time, plus the path's first arrival.
 
-    File contents never travel through a shuffle: the choice is made on
-    ``(path, arrival_time, row identity)`` only, and the deliveries it drops
-    (repeats, which are rare) are removed from the scan with an anti-join that
-    Spark broadcasts when the set is small. Listings that are not file scans
-    fall back to choosing with ``min_by``/``max_by`` over the whole row.
+    The choice is made on ``(path, arrival_time, row identity)`` only. The deliveries of paths that came more than once,
+    which are rare, form a small table that one join brings to the scan, so contents are shuffled once at most, and not at
+    all while Spark can broadcast that table. Listings that are not file scans fall back to choosing with
+    ``min_by``/``max_by`` over the whole row.
     """
     cols = [c for c in ("arrival_time", "modification_time", "length", "content") if c in listing.columns]
     tagged = _row_identity(listing)
+    pick = F.min_by if earliest else F.max_by
     if tagged is None:
-        pick = F.min_by if earliest else F.max_by
         picked = (listing.groupBy("path")
                   .agg(pick(F.struct(*cols), "arrival_time").alias("f"), F.min("arrival_time").alias("first_arrival")))
         return picked.select("path", "first_arrival", *[F.col(f"f.{c}").alias(c) for c in cols])
-    pick = F.min_by if earliest else F.max_by
     order = F.struct("arrival_time", "_file", "_row") if earliest else F.struct(
         "arrival_time", (-F.hash("_file")).alias("f"), (-F.col("_row")).alias("r"))
     keys = tagged.select("path", "arrival_time", "_file", "_row")
@@ -65,12 +64,10 @@ def _pick(listing: DataFrame, earliest: bool) -> DataFrame:
                 .agg(F.count("*").alias("n"), F.min("arrival_time").alias("first_arrival"),
                      pick(F.struct("_file", "_row"), order).alias("keep"))
                 .where(F.col("n") > 1))
-    dropped = (keys.join(per_path.select("path", "keep"), "path")
-               .where(~((F.col("_file") == F.col("keep._file")) & (F.col("_row") == F.col("keep._row"))))
-               .select("_file", "_row"))
-    kept = tagged.join(dropped, ["_file", "_row"], "left_anti")
-    kept = kept.join(per_path.select("path", F.col("first_arrival").alias("repeat_first")), "path", "left")
-    return kept.select("path", F.coalesce("repeat_first", "arrival_time").alias("first_arrival"), *cols)
+    chosen = (F.col("_file") == F.col("keep._file")) & (F.col("_row") == F.col("keep._row"))
+    repeated = materialize(keys.join(per_path, "path").select("_file", "_row", "first_arrival", chosen.alias("chosen")), "repeated-paths")
+    return (tagged.join(repeated, ["_file", "_row"], "left").where(F.coalesce("chosen", F.lit(True)))
+            .select("path", F.coalesce("first_arrival", "arrival_time").alias("first_arrival"), *cols))
 
 
 def new_first_arrivals(listing: DataFrame, loaded_paths: DataFrame | None) -> DataFrame:
@@ -93,6 +90,7 @@ def new_first_arrivals(listing: DataFrame, loaded_paths: DataFrame | None) -> Da
                    F.min_by(F.struct("_file", "_row"), F.struct("arrival_time", "_file", "_row")).alias("keep"))
               .join(loaded_paths, "path", "left_anti")
               .select(F.col("keep._file").alias("_file"), F.col("keep._row").alias("_row"), "first_arrival"))
+    chosen = materialize(chosen, "new-paths")
     return tagged.join(chosen, ["_file", "_row"]).select("path", "first_arrival", *cols)
 
 
@@ -106,16 +104,25 @@ def latest_arrivals(listing: DataFrame) -> DataFrame:
     return _pick(listing, earliest=False)
 
 
-def csv_rows(files: DataFrame, keep: tuple[str, ...] = ("path", "first_arrival", "arrival_time")) -> DataFrame:
-    """Data records of CSV files: ``keep`` columns, ``header``, ``record_no`` (1-based) and ``fields``."""
-    kept = [c for c in keep if c in files.columns]
-    parsed = files.select(*kept, csv_records(F.col("content")).alias("rows"))
-    parsed = parsed.select(*kept, F.get(F.col("rows"), 0).alias("header"),
-                           F.slice(F.col("rows"), 2, F.greatest(F.size("rows") - 1, F.lit(0))).alias("records"))
-    return parsed.select(*kept, "header", F.posexplode("records").alias("pos", "fields")).select(
+def parse_csv(files: DataFrame, keep: tuple[str, ...] = ("path", "first_arrival")) -> DataFrame:
+    """All records of each CSV file, its header first, as ``rows``: ``keep`` columns and one array a file."""
+    return files.select(*[c for c in keep if c in files.columns], csv_records(F.col("content")).alias("rows"))
+
+
+def data_records(parsed: DataFrame) -> DataFrame:
+    """Data records of parsed files: ``header``, ``record_no`` (1-based) and ``fields`` beside the files' other columns."""
+    kept = [c for c in parsed.columns if c != "rows"]
+    split = parsed.select(*kept, F.get(F.col("rows"), 0).alias("header"),
+                          F.slice(F.col("rows"), 2, F.greatest(F.size("rows") - 1, F.lit(0))).alias("records"))
+    return split.select(*kept, "header", F.posexplode("records").alias("pos", "fields")).select(
         *kept, "header", (F.col("pos") + 1).cast("long").alias("record_no"), "fields")
 
 
+def csv_rows(files: DataFrame, keep: tuple[str, ...] = ("path", "first_arrival", "arrival_time")) -> DataFrame:
+    """Data records of CSV files: ``keep`` columns, ``header``, ``record_no`` and ``fields``."""
+    return data_records(parse_csv(files, keep))
+
+
 def csv_headers(files: DataFrame, keep: tuple[str, ...] = ("path", "first_arrival", "arrival_time")) -> DataFrame:
     """Header record of each file, parsed without reading the rest of the records."""
     kept = [c for c in keep if c in files.columns]

@@ -119,18 +119,15 @@ def test_shallow_clone(spark, world):
     assert spark_rows(V.shallow_clone(spark, base))[1] == rows_of(expected)
 
 
-def test_delete_and_update(spark, world):
+def test_update(spark, world):
     base, _, states, hi = world
-    kept, updated = [], []
+    updated = []
     for t, m in hi.items():
         for k, v in states[(t, m)].items():
             full_name, email, signup, city, country, phone = v
-            if not (signup is None or email == ""):
-                kept.append((t, m + 1, k) + v)
             if country == "DE":
                 v = (full_name, email, signup, city.upper() if city is not None else None, "Germany", phone)
             updated.append((t, m + 1, k) + v)
-    assert spark_rows(V.delete_rewrite(spark, base))[1] == rows_of(kept)
     assert spark_rows(V.update_where(spark, base))[1] == rows_of(updated)
 
 
