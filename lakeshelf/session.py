@@ -10,6 +10,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -61,6 +64,19 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/lakeshelf/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+_own_tables: set[str] = set()
+_blocks: ContextVar[tuple[list[str], ...]] = ContextVar("blocks", default=())
+
+
+def _write(df: DataFrame, purpose: str, blocks: tuple[list[str], ...]) -> str:
+    path = work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    _own_tables.add(path)
+    if blocks:
+        blocks[-1].append(path)
+    return path
+
+
 def materialize(df: DataFrame, purpose: str = "kept") -> DataFrame:
     """Write an intermediate result to the shared checkpoint folder and read it back.
 
@@ -68,6 +84,29 @@ def materialize(df: DataFrame, purpose: str = "kept") -> DataFrame:
     cannot force what produced it to rerun. As a table it also has its true size, by which Spark
     decides whether to broadcast it; a checkpoint would keep the estimate of the plan behind it.
     """
-    path = work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(_write(df, purpose, _blocks.get()))
+
+
+def write_table(df: DataFrame, purpose: str) -> str:
+    """Write what a block of :func:`intermediate_tables` is to leave behind, and return where. A block around that one deletes it."""
+    return _write(df, purpose, _blocks.get()[:-1])
+
+
+@contextmanager
+def intermediate_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete at the end of the block what :func:`materialize` wrote in it."""
+    block: list[str] = []
+    token = _blocks.set((*_blocks.get(), block))
+    try:
+        yield
+    finally:
+        _blocks.reset(token)
+        for path in block:
+            delete_table(spark, path)
+
+
+def delete_table(spark: SparkSession, path: str) -> None:
+    """Delete a table that this module wrote in this process; any other path is an error."""
+    _own_tables.remove(path)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
