@@ -24,8 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from lakeshelf.session import materialize
-from lakeshelf.llm.text import LOWER_BYTE_VALUES, RangeHashes, mix, small_batches, text_bytes
+from lakeshelf.session import intermediate_tables, materialize, write_table
+from lakeshelf.llm.text import LOWER_BYTE_VALUES, RangeHashes, mix, small_batches, text_bytes, unused_name
 
 GRAM = 32
 MOST_PIECES = 8192
@@ -184,9 +184,9 @@ def _count_strings(pieces: DataFrame, length: int) -> DataFrame:
     return strings.where("open").join(twice, ["a", "b"]).select("key", "start", (F.col("start") + length).alias("end"))
 
 
-def _keyed(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
+def _keyed(docs: DataFrame, id_column: str, text_column: str, key: str = "repeat_key") -> DataFrame:
     """Rows with a key of their own; rows that are equal in identifier and text share it, as they share their spans."""
-    return docs.withColumn("repeat_key", F.xxhash64(id_column, F.coalesce(text_column, F.lit(""))))
+    return docs.withColumn(key, F.xxhash64(id_column, F.coalesce(text_column, F.lit(""))))
 
 
 def _covered(keyed: DataFrame, text_column: str, length: int, most_pieces: int) -> DataFrame:
@@ -265,14 +265,19 @@ def remove_repeats(docs: DataFrame, *, length: int = 200, most_pieces: int = MOS
 def without_repeats(docs: DataFrame, *, length: int = 200, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The rows and columns of ``docs``, their texts without what :func:`remove_repeats` removes. Characters of which only
     some bytes stay are left out; texts that lose nothing stay as they are."""
-    keyed = _keyed(docs, id_column, text_column)
-    rows = keyed.join(_covered(keyed, text_column, length, MOST_PIECES), "repeat_key", "left").select(*docs.columns, "repeat_spans")
+    spark, name = docs.sparkSession, unused_name(docs.columns, "repeat")
+    keyed = _keyed(docs, id_column, text_column, f"{name}_key")
+    with intermediate_tables(spark):
+        texts = keyed.select(F.col(f"{name}_key").alias("repeat_key"), F.col(text_column).alias("text"))
+        spans = write_table(_covered(texts, "text", length, MOST_PIECES), "repeat-spans")
+    spans = spark.read.parquet(spans).toDF(f"{name}_key", f"{name}_spans")
+    rows = keyed.join(spans, f"{name}_key", "left").select(*docs.columns, f"{name}_spans")
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, text_column):
-            texts = [data[~gone].tobytes().decode("utf-8", "ignore") for data, gone in _cut_out(batch[text_column], batch["repeat_spans"])]
+            texts = [data[~gone].tobytes().decode("utf-8", "ignore") for data, gone in _cut_out(batch[text_column], batch[f"{name}_spans"])]
             at = batch.schema.get_field_index(text_column)
             cut = pa.array(texts, batch[text_column].type)
-            yield batch.set_column(at, text_column, pc.if_else(pc.is_null(batch[text_column]), batch[text_column], cut)).drop_columns("repeat_spans")
+            yield batch.set_column(at, text_column, pc.if_else(pc.is_null(batch[text_column]), batch[text_column], cut)).drop_columns(f"{name}_spans")
 
     return rows.mapInArrow(apply, docs.schema)

@@ -17,6 +17,13 @@ import pyarrow.compute as pc
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
+def unused_name(columns: list[str], name: str) -> str:
+    """``name``, longer by underscores if a column already begins with it."""
+    while any(column.lower().startswith(name) for column in columns):
+        name += "_"
+    return name
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread the bits of 64-bit integers (the finaliser of splitmix64)."""
     x = x.astype(np.uint64) + _ODD
