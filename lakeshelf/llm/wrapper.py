@@ -1,8 +1,9 @@
 """Main text of web pages by wrapper induction.
 
 Pages of one host share a template. Each page is aligned with a guide page of its host by simple tree matching; a host
-with very many pages is dealt out in slices, each with its own guide. Texts that most pages have in common with their guide belong to the template; places where texts vary are
-slots, and the slots hold the content. Slots in elements made for other ends (menus, footers, forms, adverts, reader
+with very many pages is dealt out in slices, each with its own guide. Texts that most pages have in common with their guide belong
+to the template, unless many pages have other texts in the same place; places where texts vary are slots, and the slots hold
+the content. So an article that a host shows on half of its pages is still content. Slots in elements made for other ends (menus, footers, forms, adverts, reader
 comments and the like) are left out, unless such an element holds the article or most of the text that varies. Where marked
 articles hold most of the slots' text, only slots in them count.
 """
@@ -21,11 +22,17 @@ from pyspark.sql import functions as F
 
 from lakeshelf.llm.dom import Node, align, parse
 from lakeshelf.llm.text import small_batches
+from lakeshelf.session import materialize
 
 ASIDE_TAGS = frozenset("nav footer aside form dialog menu button select fieldset head".split())
-ASIDE_NAMES = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|contentinfo|cookies?|disqus|footer|masthead|menu|nav\w*|"
-                         r"newsletter|notices?|popup|promo\w*|related|search|share|sharing|sidebar|site-header|social|sponsor\w*|subscribe|toolbar|widget)(?=$|[\s_-])")
+# Names of elements made for other ends, alone or with a word for what they look like; "related-work" may head a section of an article.
+ASIDE_NAMES = re.compile(r"(?:^|\s)(?:(?:site|page|main|top|left|right|post|entry|has|no)[_-])?"
+                         r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|contentinfo|cookies?|disqus|footer|masthead|menu|nav\w*|newsletter|notices?|popup|"
+                         r"promo\w*|related|search|share|sharing|sidebar|site-header|social|sponsor\w*|subscribe|toolbar|widget)"
+                         r"(?:[_-](?:area|articles?|banner|bar|big|block|box|buttons?|container|content|form|inner|items?|left|links?|list|main|menu|notice|open|panel|"
+                         r"posts?|right|section|small|stories|thread|top|widget|wrap(?:per)?|\d+))*(?=$|\s)")
 LEAST_PAGES = 3
+SAME_TEXT = 0.75
 SLICE_PAGES = 256
 
 
@@ -95,8 +102,8 @@ def _dealt_by_host(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _shared_texts(dealt: DataFrame, hosts: DataFrame) -> DataFrame:
-    """``host, slice, template``: the texts with their paths that at least half of a host's pages (and three) share with
-    the guide page of their slice."""
+    """``host, slice, template``: the texts with their paths that at least half of a host's pages (and three) share with the
+    guide page of their slice, and nearly all pages that have a text in such a place."""
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, tree = None, None
@@ -112,14 +119,21 @@ def _shared_texts(dealt: DataFrame, hosts: DataFrame) -> DataFrame:
                     for child in a.children:
                         paths[id(child)] = path if child.tag == "#" else f"{path}/{child.label}"
                     if a.text and a.text == b.text:
-                        votes[host, f"{path}\t{a.text}"] += 1
-            hosts, places = zip(*votes, strict=True) if votes else ((), ())
-            yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(places, pa.string()), pa.array(votes.values(), pa.int64())],
-                                             names=["host", "place", "n"])
+                        votes[host, path, a.text] += 1
+                texts: list[tuple[str, str]] = []
+                _read(parsed, "", False, texts, [])
+                votes.update((host, path, None) for path in {path for path, _ in texts})
+            hosts, paths, texts = zip(*votes, strict=True) if votes else ((), (), ())
+            yield pa.RecordBatch.from_arrays([*(pa.array(c, pa.string()) for c in (hosts, paths, texts)), pa.array(votes.values(), pa.int64())],
+                                             names=["host", "path", "text", "n"])
 
     # All columns go along, so that Spark deals out the pages once for this and for the extraction.
-    votes = dealt.sortWithinPartitions("host", "slice", "page_id").mapInArrow(vote, "host string, place string, n long")
-    shared = votes.groupBy("host", "place").agg(F.sum("n").alias("n")).where(F.col("n") >= LEAST_PAGES).join(hosts, "host").where("2 * n >= pages")
+    votes = dealt.sortWithinPartitions("host", "slice", "page_id").mapInArrow(vote, "host string, path string, text string, n long")
+    votes = materialize(votes.groupBy("host", "path", "text").agg(F.sum("n").alias("n")), "votes")
+    with_path = votes.where("text is null").select("host", "path", F.col("n").alias("with_path"))
+    shared = (votes.where(F.col("text").isNotNull() & (F.col("n") >= LEAST_PAGES)).join(hosts, "host").where("2 * n >= pages")
+              .join(with_path, ["host", "path"]).where(F.col("n") >= SAME_TEXT * F.col("with_path"))
+              .select("host", "slices", F.concat_ws("\t", "path", "text").alias("place")))
     return (shared.groupBy("host", "slices").agg(F.collect_list("place").alias("template"))
             .select("host", F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)).alias("slice"), "template"))
 
