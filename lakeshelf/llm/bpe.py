@@ -26,6 +26,8 @@ from lakeshelf.llm.text import small_batches
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 CHUNK, OVERLAP = 1 << 16, 1 << 10
+# White space so long that matching the pattern, which takes a step back for each character of it, could exhaust the stack.
+LONG_SPACE = regex.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 _IDS = np.dtype("<u4")
 
 
@@ -72,18 +74,19 @@ class Encoder:
             cut += self._chunk
         yield text[begin:]
 
+    def _ids(self, text: str) -> Iterator[list[int]]:
+        """The ids of a text's parts. Very long white space is one pre-token, but for its last character if a word follows."""
+        begin = 0
+        for space in LONG_SPACE.finditer(text) if len(text) >= 10_000 else ():
+            end = space.end() - (space.end() < len(text))
+            yield from map(self._encoding.encode_ordinary, self.pieces(text[begin:space.start()]))
+            yield self._encoding._encode_single_piece(text[space.start():end])
+            begin = end
+        yield from map(self._encoding.encode_ordinary, self.pieces(text[begin:]))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text."""
-        pieces, owner = [], []
-        for i, text in enumerate(texts):
-            for piece in [text] if len(text) <= self._chunk + self._overlap else self.pieces(text):
-                pieces.append(piece)
-                owner.append(i)
-        out = [b""] * len(texts)
-        for i, piece in zip(owner, pieces, strict=True):
-            ids = np.array(self._encoding.encode_ordinary(piece), _IDS).tobytes()
-            out[i] = out[i] + ids if out[i] else ids
-        return out
+        return [b"".join(np.array(ids, _IDS).tobytes() for ids in self._ids(text)) for text in texts]
 
 
 def send_ranks(df: DataFrame, path: str) -> Broadcast[dict[bytes, int]]:
