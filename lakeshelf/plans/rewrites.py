@@ -6,7 +6,7 @@ Each job stores the tables of the commit logs as files of their own, at their la
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshelf.functions.columns import ts_lit, utc
@@ -103,3 +103,35 @@ def vacuum_execute(spark: SparkSession, base_dir: str, split_at=utc(2024, 7, 1),
                 raise
             found.append((stage, False, None))
     return spark.createDataFrame(found, "stage string, readable boolean, n_rows long")
+
+
+def versions_with(customer_ops: DataFrame, table_log: DataFrame, customers: DataFrame) -> DataFrame:
+    """``table_id, versions``: how many versions of each table held any of ``customers(customer_id)``.
+
+    Only these customers' changes are replayed. Periods in which they were there are first reduced to the longest one from
+    each version on, so what is added up has at most a row per version.
+    """
+    changes = H.change_feed(customer_ops.join(customers, H.KEY, "left_semi"), table_log, include_version_zero=True)
+    end = H.highest_versions(H.commits(table_log)).select("table_id", (F.col("version") + 1).alias("end"))
+    following = F.lead("version").over(Window.partitionBy("table_id", H.KEY).orderBy("version"))
+    periods = (changes.withColumn("until", following).where("change_type != 'delete'").join(end, "table_id")
+               .groupBy("table_id", "version").agg(F.max(F.coalesce("until", "end")).alias("until")))
+    reached = F.max("until").over(Window.partitionBy("table_id").orderBy("version").rowsBetween(Window.unboundedPreceding, -1))
+    added = F.greatest(F.col("until") - F.greatest("version", F.coalesce("reached", F.lit(0))), F.lit(0))
+    return periods.withColumn("reached", reached).groupBy("table_id").agg(F.sum(added).alias("versions"))
+
+
+def erase_customers(spark: SparkSession, base_dir: str, domain: str = "@mail.example.com") -> DataFrame:
+    """Erase everyone who ever had an e-mail address of a partner from all tables, and the files that still hold them."""
+    inp = Inputs(spark, base_dir)
+    erased = materialize(inp.customer_ops.where(F.lower("email").endswith(domain) & F.col(H.KEY).isNotNull()).select(H.KEY).distinct(), "erased")
+    tables = store_tables(spark, base_dir)
+    before = materialize(tables.read().groupBy("table_id").agg(F.count("*").alias("before")), "rows-before")
+    tables.delete_keys(erased)
+    tables.vacuum()
+    if tables.stored_rows().join(erased, H.KEY, "left_semi").limit(1).count():
+        raise RuntimeError("a file still holds an erased customer")
+    left = tables.read().groupBy("table_id").agg(F.count("*").alias("rows_left"))
+    lost = versions_with(inp.customer_ops, inp.table_log, erased).withColumnRenamed("versions", "lost_versions")
+    counts = inp.table_log.select("table_id").distinct().join(before, "table_id", "left").join(left, "table_id", "left").join(lost, "table_id", "left")
+    return counts.fillna(0).select("table_id", (F.col("before") - F.col("rows_left")).alias("erased_rows"), "rows_left", "lost_versions")

@@ -9,6 +9,7 @@ from lakeshelf.functions.columns import ts_lit, utc
 from lakeshelf.operators.catalog import END_OF_PERIOD, drop_states, latest_events, recovery_cutoff
 from lakeshelf.operators.files import (
     cutoff, full_path, is_absolute, latest_removes, live_files, liveness_intervals, path_owners, table_retentions)
+from lakeshelf.operators.layout import running_sums
 from lakeshelf.plans.catalog import _TOGGLES_AND_LATEST as _CATALOG_STATE
 from lakeshelf.plans.versions import cluster_columns, table_properties
 from lakeshelf.sources.tables import Inputs
@@ -49,10 +50,8 @@ def clustering_overlap_report(spark: SparkSession, base_dir: str) -> DataFrame:
     # At equal keys a start sorts before an end: ranges are inclusive.
     points = (files.select("table_id", F.col("min_customer_id").alias("k"), F.lit(0).alias("kind"))
               .unionByName(files.select("table_id", F.col("max_customer_id").alias("k"), F.lit(1).alias("kind"))))
-    order = Window.partitionBy("table_id").orderBy("k", "kind").rowsBetween(Window.unboundedPreceding, 0)
-    swept = points.select("table_id", "kind",
-                          F.sum(F.when(F.col("kind") == 1, 1).otherwise(0)).over(order).alias("ends_so_far"),
-                          F.sum(F.when(F.col("kind") == 0, 1).otherwise(-1)).over(order).alias("depth"))
+    points = points.withColumn("step", F.when(F.col("kind") == 0, 1).otherwise(-1))
+    swept = running_sums(points, "table_id", ["k", "kind"], {"ends_so_far": "kind", "depth": "step"})
     per_table = swept.groupBy("table_id").agg(
         F.count_if(F.col("kind") == 0).alias("n"),
         F.sum(F.when(F.col("kind") == 0, F.col("ends_so_far")).otherwise(0)).alias("disjoint"),

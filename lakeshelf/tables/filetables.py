@@ -18,6 +18,7 @@ Only names of files pass through Spark's driver, as they do in any scan of these
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -133,32 +134,37 @@ class FileTables:
         rows = clustered(rows, list(cluster_by), ["table_id"]) if cluster_by else rows
         self._commit(versions if versions is not None else self._next(action), self._write(rows))
 
-    def _touched(self, predicate: Column) -> DataFrame:
-        """Files of the latest versions that hold a row for which the predicate is true."""
+    def _touched(self, pick: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Files of the latest versions that hold a row that ``pick`` takes from all rows."""
         files = materialize(self.files(), "files")
-        hits = self.rows_in(files).where(predicate).select("path").distinct()
+        hits = pick(self.rows_in(files)).select("path").distinct()
         return materialize(files.join(hits, "path", "left_semi").select(FILE), "touched-files")
 
     def delete(self, predicate: Column) -> None:
         """Delete rows for which ``predicate`` is true (an unknown one keeps the row) by writing anew the files that hold any."""
-        self._rewrite(self._touched(predicate), "DELETE", lambda rows: rows.where(~F.coalesce(predicate, F.lit(False))))
+        self._rewrite(self._touched(lambda rows: rows.where(predicate)), "DELETE", lambda rows: rows.where(~F.coalesce(predicate, F.lit(False))))
+
+    def delete_keys(self, keys: DataFrame) -> None:
+        """Delete rows, in all tables, whose values are in ``keys`` (one or more of the columns); nulls are in no list."""
+        self._rewrite(self._touched(lambda rows: rows.join(keys, keys.columns, "left_semi")), "DELETE",
+                      lambda rows: rows.join(keys, keys.columns, "left_anti"))
 
     def update(self, assignments: dict[str, Column], predicate: Column) -> None:
         """Set columns of the rows for which ``predicate`` is true, every assignment seeing the old values."""
         hit = F.coalesce(predicate, F.lit(False))
         values = [F.when(hit, assignments[c]).otherwise(F.col(c)).alias(c) if c in assignments else F.col(c) for c in self.columns]
-        self._rewrite(self._touched(predicate), "UPDATE", lambda rows: rows.select("table_id", *values))
+        self._rewrite(self._touched(lambda rows: rows.where(predicate)), "UPDATE", lambda rows: rows.select("table_id", *values))
 
     def compact(self) -> None:
         """Write files with marked rows anew without these rows; the tables' contents stay as they are."""
         self._rewrite(materialize(self.files().where("marks is not null"), "touched-files"), "OPTIMIZE", lambda rows: rows)
 
-    def _rewrite(self, touched: DataFrame, action: str, change) -> None:
+    def _rewrite(self, touched: DataFrame, action: str, change: Callable[[DataFrame], DataFrame]) -> None:
         self._commit(self._next(action), self._write(change(self.rows_in(touched))), touched)
 
     def mark_deleted(self, predicate: Column) -> None:
         """Delete rows for which ``predicate`` is true by noting where they are; no data file is written."""
-        touched, batch = self._touched(predicate), uuid.uuid4().hex
+        touched, batch = self._touched(lambda rows: rows.where(predicate)), uuid.uuid4().hex
         places = self.rows_in(touched).where(predicate).select("path", "row")
         earlier = touched.where("marks is not null")
         batches = [row["marks"] for row in earlier.select("marks").distinct().collect()]
@@ -173,6 +179,12 @@ class FileTables:
         current = self.files().join(targets, "table_id", "left_semi")
         self._commit(self._next("RESTORE").join(targets.select("table_id"), "table_id", "left_semi"), old, current.join(old, ["table_id", "path"], "left_anti"))
 
+    def stored_rows(self) -> DataFrame:
+        """All rows in the data files that lie there, whether a version uses them or not."""
+        if not exists(self.spark, f"{self.root}/data"):
+            return self.spark.createDataFrame([], ", ".join(f"`{c}` string" for c in self.columns))
+        return self.spark.read.schema(", ".join(f"`{c}` string" for c in self.columns)).parquet(f"{self.root}/data").select(*self.columns)
+
     def vacuum(self) -> int:
         """Delete the data files that no latest version uses, and return how many there were.
 

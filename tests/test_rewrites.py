@@ -62,6 +62,18 @@ def test_rollback_keeps_all_versions(spark, world):
     assert spark_rows(rewrites.rollback_bad_changes(spark, base))[1] == rows_of(expected)
 
 
+def test_erased_customers_and_the_versions_that_held_them(spark, world):
+    base, log, states, latest = world
+    ops = pd.read_parquet(f"{base}/customer_ops.parquet", columns=["customer_id", "email"]).dropna()
+    erased = set(ops[ops["email"].str.lower().str.endswith("@mail.example.com")]["customer_id"])
+    expected = []
+    for table in set(log["table_id"]):
+        m = latest[table]
+        gone = sum(key in erased for key in states[table, m])
+        expected.append((table, gone, len(states[table, m]) - gone, sum(bool(erased & states[table, v].keys()) for v in range(m + 1))))
+    assert spark_rows(rewrites.erase_customers(spark, base))[1] == rows_of(expected)
+
+
 def test_vacuum_stages(spark, world):
     from lakeshelf.plans.landing import autoload_customers_csv
 
