@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshelf.functions.columns import normalized_name
+from lakeshelf.functions.columns import matches_wildcard, normalized_name
 from lakeshelf.operators import governance as G
 from lakeshelf.operators import history as H
-from lakeshelf.operators.catalog import latest_events, live_names
+from lakeshelf.operators.catalog import copy_edges, latest_events, live_names
+from lakeshelf.operators.graph import closure
+from lakeshelf.session import materialize
 from lakeshelf.sources.tables import Inputs
 
 ROW = list(H.ROW_COLUMNS)
@@ -105,7 +107,42 @@ def policy_function(spark: SparkSession, base_dir: str, extra_principal: str = "
                       G.visible(["country"]).alias("visible"))
 
 
-# Expected-result SQL (DuckDB) over the same tables, used by the tests to check the job above.
+def masks_lost_in_copies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Columns that a person sees in clear in a copied table although they are masked for them in a table it comes from."""
+    inp = Inputs(spark, base_dir)
+    names = latest_events(inp.table_log).select("table_id", "table_name")
+    rules = inp.access_rules.where(F.lower(F.trim("rule_kind")) == "column_mask").select(
+        "table_pattern", normalized_name(F.col("column_name")).alias("column_name"), normalized_name(F.col("group_name")).alias("group_name"))
+    applied = names.join(rules, matches_wildcard(F.col("table_name"), F.col("table_pattern"))).select("table_id", "column_name", "group_name")
+    clear = applied.join(G.principal_groups(inp.memberships), "group_name").select("table_id", "column_name", "principal")
+    people = G.all_principals(inp.memberships)  # a table of fixed size, like the rules
+    masked = materialize(applied.select("table_id", "column_name").distinct().join(people).join(
+        clear, ["table_id", "column_name", "principal"], "left_anti"), "masked-columns")
+    edges = copy_edges(inp.table_log).select(F.col("table_id").alias("src"), F.col("source_table_id").alias("dst"))
+    ancestors = closure(edges).select(F.col("node").alias("table_id"), F.col("reached").alias("ancestor_table_id"))
+    return (ancestors.join(masked.withColumnRenamed("table_id", "ancestor_table_id"), "ancestor_table_id")
+            .join(masked, ["table_id", "column_name", "principal"], "left_anti")
+            .select("table_id", "ancestor_table_id", "principal", "column_name"))
+
+
+# Expected-result SQL (DuckDB) over the same tables, used by the tests to check the jobs above.
+MASKS_LOST_IN_COPIES_SQL = """
+WITH RECURSIVE m AS (
+  SELECT DISTINCT lower(trim(principal)) AS p, lower(trim(group_name)) AS g, lower(trim(member_type)) AS t FROM memberships),
+principals AS (SELECT DISTINCT p FROM m WHERE t IN ('user', 'service_principal')),
+reach(p, g) AS (SELECT m.p, m.g FROM m JOIN principals USING (p) UNION SELECT r.p, m.g FROM reach r JOIN m ON m.p = r.g),
+edges AS (SELECT DISTINCT table_id, source_table_id FROM table_log WHERE source_table_id IS NOT NULL),
+ancestors(t, a) AS (SELECT * FROM edges UNION SELECT x.t, e.source_table_id FROM ancestors x JOIN edges e ON e.table_id = x.a),
+names AS (SELECT table_id, arg_max(table_name, event_id) AS name FROM table_log GROUP BY table_id),
+rules AS (SELECT table_id, lower(trim(column_name)) AS col, lower(trim(group_name)) AS g FROM names JOIN access_rules
+          ON lower(trim(rule_kind)) = 'column_mask'
+             AND name ILIKE replace(replace(replace(table_pattern, '%', '!%'), '_', '!_'), '*', '%') ESCAPE '!'),
+masked AS (SELECT DISTINCT table_id, col, p FROM rules, principals
+           EXCEPT SELECT table_id, col, p FROM rules JOIN reach USING (g))
+SELECT t AS table_id, a AS ancestor_table_id, p AS principal, col AS column_name FROM ancestors JOIN masked ON table_id = a
+WHERE t <> a AND NOT EXISTS (SELECT 1 FROM masked c WHERE c.table_id = t AND c.col = masked.col AND c.p = masked.p)
+"""
+
 EFFECTIVE_GROUP_MEMBERSHIP_SQL = """
 WITH RECURSIVE m AS (
   SELECT DISTINCT lower(trim(principal)) AS p, lower(trim(group_name)) AS g, lower(trim(member_type)) AS t

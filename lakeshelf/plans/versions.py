@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lakeshelf.functions.columns import ts_lit, utc, utc_day
 from lakeshelf.operators import history as H
-from lakeshelf.operators.catalog import END_OF_PERIOD, drop_states, latest_events, live_names, recovery_cutoff
+from lakeshelf.operators.catalog import COPY_ACTIONS, END_OF_PERIOD, drop_states, latest_events, live_names, recovery_cutoff
 from lakeshelf.session import materialize, work_dir
 from lakeshelf.sources.tables import Inputs
 from lakeshelf.tables.changelog import ChangeLogTables
@@ -160,6 +160,46 @@ def table_history(spark: SparkSession, base_dir: str) -> DataFrame:
             .orderBy(F.col("table_id"), F.col("version").desc()))
 
 
+def most_deleted_customer(customer_ops: DataFrame) -> str | None:
+    """The customer with the most delete changes, repeated deliveries counted once; of several the smallest."""
+    deletes = customer_ops.where((F.lower("change_type") == "delete") & F.col(H.KEY).isNotNull()).distinct()
+    first = deletes.groupBy(H.KEY).count().orderBy(F.desc("count"), H.KEY).first()
+    return first and first[0]
+
+
+def key_history(spark: SparkSession, base_dir: str, customer_id: str | None = None) -> DataFrame:
+    """Every change of one customer's record in every table, clones and restores included, with who made it.
+
+    Only this customer's changes are replayed. By default it is the one with the most deletes.
+    """
+    inp = Inputs(spark, base_dir)
+    own = inp.customer_ops.where(F.col(H.KEY) == (customer_id or most_deleted_customer(inp.customer_ops)))
+    events = H.commits(inp.table_log).select("table_id", "version", "action", "event_ts", "principal")
+    changes = H.change_feed(own, inp.table_log, include_version_zero=True)
+    return changes.join(events, ["table_id", "version"], "left").select(
+        "table_id", "version", H.KEY, "change_type", "action", "event_ts", "principal", *VALUES)
+
+
+def copy_drift_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far each copied table and its source have moved apart since the copy."""
+    inp = Inputs(spark, base_dir)
+    copies = inp.table_log.where((F.col("version") == 0) & F.col("source_table_id").isNotNull() & F.col("action").isin(*COPY_ACTIONS)).select(
+        "table_id", "source_table_id", "source_version", "action")
+    rows = materialize(H.current_states(inp.customer_ops, inp.table_log).select("table_id", H.KEY, F.struct(*VALUES).alias("row")), "current-rows")
+    none = F.lit(None).cast(rows.schema["row"].dataType)
+    in_copy = rows.join(copies.select("table_id"), "table_id").select("table_id", H.KEY, F.col("row").alias("c"), none.alias("s"))
+    in_source = rows.withColumnRenamed("table_id", "source_table_id").join(copies.select("table_id", "source_table_id"), "source_table_id").select(
+        "table_id", H.KEY, none.alias("c"), F.col("row").alias("s"))
+    both = in_copy.unionByName(in_source).groupBy("table_id", H.KEY).agg(F.max("c").alias("c"), F.max("s").alias("s"))
+    shared, same = F.col("c").isNotNull() & F.col("s").isNotNull(), H.rows_equal("c", "s")
+    counts = both.groupBy("table_id").agg(
+        F.count_if(shared & same).alias("same_rows"), F.count_if(shared & ~same).alias("changed_rows"),
+        F.count_if(F.col("s").isNull()).alias("only_in_copy"), F.count_if(F.col("c").isNull()).alias("only_in_source"))
+    latest = H.highest_versions(H.commits(inp.table_log)).toDF("source_table_id", "latest")
+    return (copies.join(latest, "source_table_id", "left").join(counts, "table_id", "left").fillna(0, counts.columns[1:])
+            .select("table_id", "source_table_id", "action", (F.col("latest") - F.col("source_version")).alias("versions_behind"), *counts.columns[1:]))
+
+
 def scan_table_current(spark: SparkSession, base_dir: str) -> DataFrame:
     """Current rows of every live table, by its three-part name."""
     inp = Inputs(spark, base_dir)

@@ -4,6 +4,7 @@ from datetime import datetime, timezone
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from compare import data_dir, rows_of, spark_rows
 from lakeshelf.plans import versions as V
@@ -131,6 +132,38 @@ def test_update(spark, world):
     assert spark_rows(V.update_where(spark, base))[1] == rows_of(updated)
 
 
+def test_key_history(spark, world):
+    base, log, states, hi = world
+    ops = pd.read_parquet(f"{base}/customer_ops.parquet")
+    deletes = ops[(ops["change_type"] == "delete") & ops["customer_id"].notna()].drop_duplicates()["customer_id"].value_counts()
+    key = min(deletes[deletes == deletes.max()].index)
+    events = {(e.table_id, e.version): (e.action, e.event_ts.to_pydatetime(), e.principal) for e in log.itertuples() if e.version == e.version}
+    expected = []
+    for t, m in hi.items():
+        before = None
+        for v in range(m + 1):
+            now = states[(t, v)].get(key)
+            if now != before:
+                change = "insert" if before is None else "delete" if now is None else "update"
+                expected.append((t, v, key, change, *events.get((t, v), (None,) * 3), *(now or (None,) * 6)))
+            before = now
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    got = V.key_history(spark, base).withColumn("event_ts", F.date_format("event_ts", "yyyy-MM-dd HH:mm:ss.SSSSSS"))
+    assert spark_rows(got)[1] == rows_of((*r[:5], r[5] and r[5].strftime("%Y-%m-%d %H:%M:%S.%f"), *r[6:]) for r in expected)
+
+
+def test_copy_drift(spark, world):
+    base, log, states, hi = world
+    expected = []
+    for e in log[(log["version"] == 0) & log["source_table_id"].notna()].itertuples():
+        copy, source = states[(e.table_id, hi[e.table_id])], states[(int(e.source_table_id), hi[int(e.source_table_id)])]
+        shared = copy.keys() & source.keys()
+        same = sum(copy[k] == source[k] for k in shared)
+        expected.append((e.table_id, int(e.source_table_id), e.action, hi[int(e.source_table_id)] - int(e.source_version), same,
+                         len(shared) - same, len(copy) - len(shared), len(source) - len(shared)))
+    assert expected and spark_rows(V.copy_drift_report(spark, base))[1] == rows_of(expected)
+
+
 def test_ctas_copies_current_rows(spark, world):
     base, _, states, hi = world
     expected = [(t, k) + v for t, m in hi.items() for k, v in states[(t, m)].items()]
