@@ -122,30 +122,31 @@ def resolve_segments(targets: DataFrame, commit_df: DataFrame, tags: list[str])
     return out
 
 
-def _ops(customer_ops: DataFrame) -> DataFrame:
+def _ops(customer_ops: DataFrame, more: tuple[str, ...] = ()) -> DataFrame:
     return customer_ops.select(
         F.col("table_id").alias("op_table"), F.col("version").alias("op_version"), "op_seq",
-        F.lower("change_type").alias("change_type"), *ROW_COLUMNS)
+        F.lower("change_type").alias("change_type"), *ROW_COLUMNS, *more)
 
 
-def states_at(customer_ops: DataFrame, commit_df: DataFrame, targets: DataFrame, tags: list[str]) -> DataFrame:
-    """Rows of each target state: ``tags`` plus the customer row columns."""
+def states_at(customer_ops: DataFrame, commit_df: DataFrame, targets: DataFrame, tags: list[str],
+              more: tuple[str, ...] = ()) -> DataFrame:
+    """Rows of each target state: ``tags`` plus the customer row columns, and ``more`` columns of the change that set the row."""
     segments = resolve_segments(targets, commit_df, tags)
-    ops = _ops(customer_ops)
+    ops = _ops(customer_ops, more)
     joined = ops.join(segments, (ops.op_table == segments.seg_table)
                       & (ops.op_version > segments.seg_lo) & (ops.op_version <= segments.seg_hi))
     last = (joined.groupBy(*tags, KEY)
-            .agg(F.max_by(F.struct("change_type", *VALUE_COLUMNS),
+            .agg(F.max_by(F.struct("change_type", *VALUE_COLUMNS, *more),
                           F.struct((-F.col("rank")).alias("r"), F.col("op_version"), F.col("op_seq"))).alias("last")))
     return (last.where(F.col("last.change_type") != "delete")
-            .select(*tags, KEY, *[F.col(f"last.{c}").alias(c) for c in VALUE_COLUMNS]))
+            .select(*tags, KEY, *[F.col(f"last.{c}").alias(c) for c in (*VALUE_COLUMNS, *more)]))
 
 
-def current_states(customer_ops: DataFrame, table_log: DataFrame) -> DataFrame:
-    """Every table's rows at its highest version: ``table_id, version`` plus the row columns."""
+def current_states(customer_ops: DataFrame, table_log: DataFrame, more: tuple[str, ...] = ()) -> DataFrame:
+    """Every table's rows at its highest version: ``table_id, version`` plus the row columns and ``more``."""
     commit_df = commits(table_log)
     targets = highest_versions(commit_df)
-    return states_at(customer_ops, commit_df, targets, ["table_id", "version"])
+    return states_at(customer_ops, commit_df, targets, ["table_id", "version"], more)
 
 
 def check_versions_exist(commit_df: DataFrame, targets: DataFrame) -> None:

@@ -70,7 +70,7 @@ def snapshot_as_of_timestamp(spark: SparkSession, base_dir: str, at=utc(2024, 10
 
 def restore_to_version(spark: SparkSession, base_dir: str, to_version: int = 1, min_highest: int = 3) -> DataFrame:
     """Restore every table with enough history to an old version, committed as a new version without data."""
-    tables = _tables(spark, base_dir)
+    tables = customer_tables(spark, base_dir)
     highest = H.highest_versions(H.commits(tables.log)).where(F.col("version") >= min_highest)
     tables.restore(highest.select("table_id", F.lit(to_version).cast("long").alias("restore_version")))
     return tables.current().join(highest.select("table_id"), "table_id", "left_semi").select("table_id", "version",
@@ -180,6 +180,28 @@ def key_history(spark: SparkSession, base_dir: str, customer_id: str | None = No
         "table_id", "version", H.KEY, "change_type", "action", "event_ts", "principal", *VALUES)
 
 
+def last_change_per_value(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The version since which each current value stands unchanged, and who committed it.
+
+    The last insert of a customer starts all of its values; a later change starts those that it alters. Both are found among
+    the changes of one customer in one table, so no state but the last is looked at.
+    """
+    inp = Inputs(spark, base_dir)
+    row = Window.partitionBy("table_id", H.KEY).orderBy("version")
+    steps = H.change_feed(inp.customer_ops, inp.table_log, include_version_zero=True).select(
+        "table_id", H.KEY, "version", "change_type", *VALUES,
+        *[F.lag(c).over(row).alias(f"old_{c}") for c in VALUES])
+    starts = {c: (F.col("change_type") == "insert") | ~F.col(c).eqNullSafe(F.col(f"old_{c}")) for c in VALUES}
+    latest = steps.groupBy("table_id", H.KEY).agg(
+        F.max_by("change_type", "version").alias("change_type"),
+        *[F.max_by(F.struct(F.col(c).alias("value"), F.col("version")), F.when(starts[c], F.col("version"))).alias(c) for c in VALUES])
+    values = latest.where(F.col("change_type") != "delete").select("table_id", H.KEY, F.inline(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(f"{c}.value").alias("value"), F.col(f"{c}.version").alias("version")) for c in VALUES])))
+    events = inp.table_log.select("table_id", "version", "event_ts", "principal", "action")
+    return values.join(events, ["table_id", "version"], "left").select(
+        "table_id", H.KEY, "column_name", "value", "version", "event_ts", "principal", "action")
+
+
 def copy_drift_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """How far each copied table and its source have moved apart since the copy."""
     inp = Inputs(spark, base_dir)
@@ -218,7 +240,7 @@ def scan_table_by_location(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def ctas_copy(spark: SparkSession, base_dir: str) -> DataFrame:
     """Save every table's current rows as a new table (version 0, no properties, no clustering)."""
-    tables = _tables(spark, base_dir)
+    tables = customer_tables(spark, base_dir)
     copies = tables.copy_tables("ctas")
     return (copies.join(tables.current().drop("version"), "table_id")
             .select("source_table_id", *ROW))
@@ -241,7 +263,7 @@ def cluster_columns(table_log: DataFrame) -> DataFrame:
 
 def deep_clone(spark: SparkSession, base_dir: str) -> DataFrame:
     """Deep-clone every table; report each clone's rows, carried properties and clustering, and history length."""
-    tables = _tables(spark, base_dir)
+    tables = customer_tables(spark, base_dir)
     copies = tables.copy_tables("deep")
     log = tables.log
     counts = tables.current().groupBy("table_id").agg(F.count("*").alias("n_rows"))
@@ -264,7 +286,7 @@ def shallow_clone(spark: SparkSession, base_dir: str) -> DataFrame:
     return rows.select(F.col("clone_id").alias("table_id"), *ROW)
 
 
-def _tables(spark: SparkSession, base_dir: str) -> ChangeLogTables:
+def customer_tables(spark: SparkSession, base_dir: str) -> ChangeLogTables:
     """The versioned tables of the input logs, with new versions written under a fresh folder."""
     inp = Inputs(spark, base_dir)
     # The jobs act at the end of the period covered by the logs.
@@ -274,7 +296,7 @@ def _tables(spark: SparkSession, base_dir: str) -> ChangeLogTables:
 
 def update_where(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whole tables after ``SET country='Germany', city=upper(city) WHERE country='DE'`` (one version each)."""
-    tables = _tables(spark, base_dir)
+    tables = customer_tables(spark, base_dir)
     tables.update({"country": F.lit("Germany"), "city": F.upper("city")}, F.col("country") == "DE",
                   "country = 'DE'")
     return tables.current().select("table_id", "version", *ROW)
@@ -282,7 +304,7 @@ def update_where(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def undrop_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """Undrop every table dropped in the recovery window whose name is still free; report rows recovered."""
-    tables = _tables(spark, base_dir)
+    tables = customer_tables(spark, base_dir)
     log = tables.log
     drops = drop_states(log)
     latest = latest_events(log)
