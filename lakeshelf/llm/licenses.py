@@ -1,17 +1,15 @@
 """Licence notices in texts, found by conditional compression.
 
-A notice may be one line, a header over several lines or the text of a licence. Wherever the first naming word of a known
-wording stands, the words around it are compared with that wording. What they share is compressed alone and again with the
-wording as a raw zstandard dictionary. The wording that saves most bytes is reported first and takes its words out
-of the text; then the next is looked for, so that several licences in one place are all found.
+Wherever a text speaks of a licence, the words around that place are a candidate block. It is compressed alone and again
+with each known wording as a raw zstandard dictionary: the more bytes a wording saves, the more of it the block holds. In
+the order of these savings, wordings are then compared with the block word by word. The first whose naming words are all
+there is confirmed and takes its words out of the text, so that several licences in one place are all found.
 """
 
 from __future__ import annotations
 
-import heapq
 import re
 from bisect import bisect_right
-from collections import defaultdict
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 from typing import NamedTuple
@@ -25,62 +23,88 @@ from pyspark.sql.types import ArrayType, StringType
 from lakeshelf.llm.text import small_batches
 
 _TAG = "spdx-license-identifier"
-_FOUNDATION = "as published by the Free Software Foundation, either version"
 _BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
 following conditions are met: Redistributions of source code must retain the above copyright notice, this list of conditions
 and the following disclaimer. Redistributions in binary form must reproduce the above copyright notice, this list of conditions
 and the following disclaimer in the documentation and/or other materials provided with the distribution."""
 
-
-def _gnu(name: str, spdx: str, version: str) -> list[str]:
-    """One-line notices, the usual header and the tags of a GNU licence."""
-    return [f"This work is licensed under the GNU {name}General Public License, version {version}.",
-            f"under the terms of version {version} of the GNU {name}General Public License",
-            f"under the terms of the GNU {name}General Public License {_FOUNDATION} {version} of the License",
-            *(f"{_TAG}: {spdx}{end}" for end in ("", "-only", "-or-later"))]
-
-
-# Usual wordings of notices, by SPDX identifier.
-NOTICES = {
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0."],
-    "MIT": ["Released under the MIT License.",
-            """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
-            documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
-            rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software"""],
-    "ISC": ["Released under the ISC License.",
-            """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted,
-            provided that the above copyright notice and this permission notice appear in all copies."""],
-    "BSD-2-Clause": ["Licensed under the BSD 2-Clause License.", _BSD],
-    "BSD-3-Clause": ["Licensed under the BSD 3-Clause License.", _BSD + """ Neither the name of the copyright holder nor the names of its
-            contributors may be used to endorse or promote products derived from this software without specific prior written permission."""],
-    "GPL-2.0": _gnu("", "GPL-2.0", "2"),
-    "GPL-3.0": _gnu("", "GPL-3.0", "3"),
-    "LGPL-2.0": _gnu("Library ", "LGPL-2.0", "2"),
-    "LGPL-2.1": _gnu("Lesser ", "LGPL-2.1", "2.1"),
-    "LGPL-3.0": _gnu("Lesser ", "LGPL-3.0", "3"),
-    "AGPL-3.0": _gnu("Affero ", "AGPL-3.0", "3"),
-    "MPL-2.0": ["Licensed under the Mozilla Public License, version 2.0."],
-    "CC0-1.0": ["Released under CC0 1.0."],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0."],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0."],
-    "CC-BY-ND-4.0": ["Licensed under CC BY-ND 4.0."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
-    "CC-BY-NC-SA-4.0": ["Licensed under CC BY-NC-SA 4.0."],
-    "CC-BY-NC-ND-4.0": ["Licensed under CC BY-NC-ND 4.0."],
+# Names by which notices call a licence, by SPDX identifier.
+NAMES = {
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache 2.0 License"],
+    "MIT": ["MIT License"],
+    "ISC": ["ISC License"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "2-clause BSD license", "Simplified BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "3-clause BSD license", "New BSD License"],
+    "MPL-2.0": ["Mozilla Public License, version 2.0", "MPL 2.0"],
+    "EPL-1.0": ["Eclipse Public License, version 1.0", "EPL 1.0"],
+    "EPL-2.0": ["Eclipse Public License, version 2.0", "EPL 2.0"],
+    "CDDL-1.0": ["Common Development and Distribution License, version 1.0", "CDDL 1.0"],
+    "BSL-1.0": ["Boost Software License, Version 1.0"],
+    "Artistic-2.0": ["Artistic License 2.0"],
+    "OFL-1.1": ["SIL Open Font License, Version 1.1"],
+    "Zlib": ["zlib License"],
+    "Unlicense": ["Unlicense"],
+    "CC0-1.0": ["CC0 1.0", "Creative Commons Zero 1.0 Universal"],
+}
+# Licence texts and sentences that name no licence.
+TEXTS = {
+    "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+        documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
+        rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software""",
+    "ISC": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted,
+        provided that the above copyright notice and this permission notice appear in all copies.""",
+    "BSD-2-Clause": _BSD,
+    "BSD-3-Clause": _BSD + """ Neither the name of the copyright holder nor the names of its contributors may be used to endorse or
+        promote products derived from this software without specific prior written permission.""",
+    "Unlicense": "This is free and unencumbered software released into the public domain.",
 }
-for _name, _wordings in NOTICES.items():
-    if "GPL" not in _name:
-        _wordings.append(f"{_TAG}: {_name}")
+
+
+def _wordings(names: list[str]) -> list[str]:
+    return [form.format(name) for name in names for form in ("Licensed under the {}.", "License: {}")]
+
+
+def known_notices() -> dict[str, list[str]]:
+    """Usual wordings of notices, by SPDX identifier: each name in a sentence and as a heading, texts, headers and tags."""
+    found = {spdx: [*_wordings([*names, spdx]), f"{_TAG}: {spdx}"] for spdx, names in NAMES.items()}
+    for spdx, text in TEXTS.items():
+        found[spdx].append(text)
+    for kind, short, versions in (("", "GPL", "2 3"), ("Library ", "LGPL", "2"), ("Lesser ", "LGPL", "2.1 3"), ("Affero ", "AGPL", "3")):
+        for version in versions.split():
+            name, spdx = f"GNU {kind}General Public License", f"{short}-{float(version)}"
+            found[spdx] = [*_wordings([f"{name}, version {version}", f"{short}v{version}", f"GNU {short} v{version}"]),
+                           f"under the terms of version {version} of the {name}",
+                           f"under the terms of the {name} as published by the Free Software Foundation, either version {version} of the License",
+                           *(f"{_TAG}: {spdx}{end}" for end in ("", "-only", "-or-later"))]
+    long = {"BY": "Attribution", "NC": "NonCommercial", "SA": "ShareAlike", "ND": "NoDerivatives"}
+    for code in ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND"):
+        for version in ("2.0", "2.5", "3.0", "4.0"):
+            name = "-".join(long[part] for part in code.split("-"))
+            found[f"CC-{code}-{version}"] = [*_wordings([f"CC {code} {version}", f"Creative Commons {name} {version} International License"]),
+                                             f"{_TAG}: CC-{code}-{version}"]
+    return found
+
+
+NOTICES = known_notices()
 # Words that notices share; any other word of a notice names its licence.
-COMMON_WORDS = frozenset("this work is licensed released under the terms of license version".split())
+COMMON_WORDS = frozenset("this work is licensed released under the terms of license version international".split())
 # Long wordings may lack a tenth of their naming words, but none of these and none with a digit.
 _DECISIVE = re.compile(r"\d|^(?:gnu|library|lesser|affero|general|public)$")
-CUE = r"(?i)licen[sc]e|\bCC0\b|\bCC[ -]BY\b|\bredistributions?\b|\bhereby\s"
-_WORD = re.compile(r"\w+(?:[.-]\w+)*")
+# Words that put something under a licence. A name without any of them is a notice only if nothing else stands in its lines, or
+# if it follows another notice and an "or" or "and".
+_GRANTS = frozenset(["under", _TAG, "hereby", "redistribution", "unencumbered"])
+CUE = r"(?i)licen[sc]e|\bCC0\b|\bCC[ -]BY\b|\b[AL]?GPL|\b[CEM]D?[DP]L\b|\bredistributions?\b|\bhereby\s|\bunencumbered\b"
+_WORD = re.compile(r"(?i:\b[AL]?GPL(?=[ -]?v?\d))|\w+(?:[.-]\w+)*")
+_VERSION = re.compile(r"v?(\d+(?:\.\d+)*?)(?:\.0)?")
+SHORT = 24  # words; longer wordings are compared with larger blocks
 
 
-def _lower(word: str) -> str:
-    return word if word == "MIT" else word.lower()  # in small letters it is a common German word
+def _normal(word: str) -> str:
+    """A word in lower case, and a version without ``v`` and a last ``.0``."""
+    if word == "MIT":  # in small letters it is a common German word
+        return word
+    version = _VERSION.fullmatch(word.lower())
+    return version[1] if version else word.lower()
 
 
 class Wording(NamedTuple):
@@ -102,24 +126,48 @@ class Notice(NamedTuple):
     notice: str
 
 
+class Words:
+    """The words of a text with their places. Those of notices found before are None."""
+
+    def __init__(self, text: str) -> None:
+        self.text = text
+        self.breaks = [match.start() for match in re.finditer("\n", text)]
+        self.words: list[str | None] = []
+        self.places: list[tuple[int, int]] = []
+        tagged = -1
+        for match in _WORD.finditer(text):
+            word = _normal(match[0])
+            if word == _TAG:
+                tagged = text.find("\n", match.end()) % (len(text) + 1)
+            elif word in ("or", "and") and match.start() < tagged:
+                word = _TAG  # each licence of a tag's expression is tagged
+            self.words.append(word)
+            self.places.append(match.span())
+
+    def lines(self, first: int, last: int) -> tuple[int, int, int]:
+        """Number of the line with word ``first``, and where the lines of both words begin and end."""
+        top, bottom = (bisect_right(self.breaks, self.places[k][0]) for k in (first, last))
+        return top, self.breaks[top - 1] + 1 if top else 0, self.breaks[bottom] if bottom < len(self.breaks) else len(self.text)
+
+
 class Scanner:
     """Finds all notices of a text."""
 
     def __init__(self, notices: dict[str, list[str]]) -> None:
         self._alone = zstandard.ZstdCompressor(level=3)
-        self._by_key: dict[str, list[Wording]] = defaultdict(list)
+        wordings = []
         for name, texts in notices.items():
             for text in texts:
-                words = [_lower(word) for word in _WORD.findall(text)]
+                words = [_normal(word) for word in _WORD.findall(text)]
                 key = next((i for i, word in enumerate(words) if word not in COMMON_WORDS), 0)
                 known = zstandard.ZstdCompressionDict(" ".join(text.split()).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-                self._by_key[words[key]].append(Wording(name, words, key, zstandard.ZstdCompressor(level=3, dict_data=known)))
+                known.precompute_compress(level=3)
+                wordings.append(Wording(name, words, key, zstandard.ZstdCompressor(level=3, dict_data=known)))
+        self._groups = [group for group in ([w for w in wordings if len(w.words) > SHORT], [w for w in wordings if len(w.words) <= SHORT]) if group]
 
-    def _match(self, wording: Wording, at: int, words: list[str | None], text: str, places: list[tuple[int, int]]) -> tuple[int, list[int], list[str]] | None:
-        """Bytes saved, places of the shared words and missing words, if the words around ``at`` are a notice of this wording."""
-        if words[at] is None:
-            return None
-        size = len(wording.words)
+    def _differences(self, wording: Wording, at: int, found: Words) -> tuple[list[int], list[str]] | None:
+        """Places of the shared words and missing words, if the words around ``at`` are a notice of this wording."""
+        words, size = found.words, len(wording.words)
         slack = size // 4 + 3
         low = max(0, at - wording.key - slack)
         blocks = SequenceMatcher(None, wording.words, words[low:at - wording.key + size + slack], autojunk=False).get_matching_blocks()
@@ -129,51 +177,52 @@ class Scanner:
         lost = [word for word in missing if word not in COMMON_WORDS]
         if 2 * len(held) <= size or 10 * len(lost) > len(naming) or any(map(_DECISIVE.search, lost)):
             return None
+        if _GRANTS.isdisjoint(wording.words[i] for i in held):
+            places = {low + block.b + k for block in blocks for k in range(block.size)}
+            first = min(places)
+            _, start, end = found.lines(first, max(places))
+            near = range(max(0, first - size), min(len(words), max(places) + size + 1))
+            shares = first > 1 and words[first - 1] in ("or", "and") and words[first - 2] is None  # the grant of the notice before it
+            if not shares and any(start <= found.places[k][0] < end and k not in places and words[k] not in COMMON_WORDS for k in near):
+                return None
         # Common words alone, apart from the others, may belong to the neighbouring sentence.
-        shared = [low + block.b + k for block in blocks if set(wording.words[block.a:block.a + block.size]) - COMMON_WORDS for k in range(block.size)]
-        data = text[places[shared[0]][0]:places[shared[-1]][1]].encode("utf-8", "replace")
-        return len(self._alone.compress(data)) - len(wording.compressor.compress(data)), shared, missing
+        return [low + block.b + k for block in blocks if set(wording.words[block.a:block.a + block.size]) - COMMON_WORDS for k in range(block.size)], missing
+
+    def _ranked(self, group: list[Wording], low: int, high: int, found: Words) -> list[tuple[int, Wording]]:
+        """Wordings by how many bytes each saves on the block of words from ``low`` to ``high``, those that save none left out."""
+        block = found.text[found.places[low][0]:found.places[high - 1][1]].encode("utf-8", "replace")
+        alone = len(self._alone.compress(block))
+        saved = [(alone - len(wording.compressor.compress(block)), wording) for wording in group]
+        return sorted((pair for pair in saved if pair[0] > 0), key=lambda pair: (-pair[0], pair[1].name))
 
     def scan(self, text: str) -> list[Notice]:
         """The notices in the order of their lines."""
-        breaks = [match.start() for match in re.finditer("\n", text)]
-        words: list[str | None] = []
-        places, tagged = [], -1
-        for match in _WORD.finditer(text):
-            word = _lower(match[0])
-            if word == _TAG:
-                tagged = text.find("\n", match.end()) % (len(text) + 1)
-            elif word in ("or", "and") and match.start() < tagged:
-                word = _TAG  # each licence of a tag's expression is tagged
-            words.append(word)
-            places.append(match.span())
-
-        found: list[Notice] = []
-        waiting: list[tuple[int, str, int, int]] = []
-        wordings: list[tuple[Wording, tuple[int, list[int], list[str]]]] = []
-
-        def wait(wording: Wording, at: int) -> None:
-            match = self._match(wording, at, words, text, places)
-            if match and match[0] > 0:
-                heapq.heappush(waiting, (-match[0], wording.name, at, len(wordings)))
-                wordings.append((wording, match))
-
-        for at, word in enumerate(words):
-            for wording in self._by_key.get(word, ()):
-                wait(wording, at)
-        while waiting:
-            _, name, at, i = heapq.heappop(waiting)
-            wording, (saved, shared, missing) = wordings[i]
-            naming = [k for k in shared if words[k] not in COMMON_WORDS]
-            if None in (words[k] for k in naming):
-                wait(wording, at)  # another notice has taken some of the words
-                continue
-            first, last = (bisect_right(breaks, places[k][0]) for k in (shared[0], shared[-1]))
-            lines = text[breaks[first - 1] + 1 if first else 0:breaks[last] if last < len(breaks) else len(text)]
-            found.append(Notice(first, name, saved, missing, lines))
-            for k in naming:
-                words[k] = None
-        return sorted(found)
+        found, notices = Words(text), []
+        starts = [start for start, _ in found.places]
+        cues = sorted({bisect_right(starts, match.start()) - 1 for match in re.finditer(CUE, text)} - {-1} | {k for k, word in enumerate(found.words) if word == _TAG})
+        for group in self._groups:
+            reach = max(len(wording.words) for wording in group) * 5 // 4 + 3
+            for cue in cues:
+                if found.words[cue] is None:
+                    continue
+                low, high = max(0, cue - reach), min(len(starts), cue + reach)
+                for saved, wording in self._ranked(group, low, high, found):
+                    for at in range(low, high):
+                        if found.words[at] != wording.words[wording.key]:
+                            continue
+                        match = self._differences(wording, at, found)
+                        if not match or not match[0][0] <= cue <= match[0][-1]:
+                            continue
+                        shared, missing = match
+                        line, start, end = found.lines(shared[0], shared[-1])
+                        notices.append(Notice(line, wording.name, saved, missing, text[start:end]))
+                        for k in shared:
+                            if found.words[k] not in COMMON_WORDS or k == cue:
+                                found.words[k] = None
+                        break
+                    if found.words[cue] is None:
+                        break
+        return sorted(notices)
 
 
 def find_licenses(docs: DataFrame, *, notices: dict[str, list[str]] | None = None, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
