@@ -151,6 +151,38 @@ def load_into_existing_table(spark: SparkSession, base_dir: str) -> DataFrame:
         "month", F.col("n_files").alias("new_files"), F.col("n_rows").alias("rows_added"), F.sum("n_rows").over(upto).alias("table_rows"))
 
 
+def backfill_rewrites(loader: I.CsvAutoLoader, listing: DataFrame) -> DataFrame:
+    """Append the records that loaded files gained when they were rewritten, and return them.
+
+    A record found n times in a path's latest content and k times in what was loaded of it is appended n-k times. The
+    deliveries dealt with are committed with the rows, beside the loaded paths, so a second run adds nothing.
+    """
+    delivery = F.concat_ws("#", "path", F.unix_micros("first_arrival"))
+    files = L.files_under(listing, loader.folder, loader.suffix)
+    times = files.groupBy("path").agg(F.min("arrival_time").alias("first"), F.max("arrival_time").alias("last")).where("first < last")
+    done = loader.table.loaded_paths().select(F.col("path").alias("delivery"), F.lit(True).alias("done"))
+    contents = (files.select("path", F.col("arrival_time").alias("first_arrival"), "content").join(times, "path")
+                .dropDuplicates(["path", "first_arrival"]).withColumn("delivery", delivery).join(done, "delivery", "left")
+                .withColumn("latest", (F.col("first_arrival") == F.col("last")) & F.col("done").isNull())
+                .where(F.col("latest") | F.col("done") | (F.col("first_arrival") == F.col("first"))))
+    parsed = materialize(L.parse_csv(contents, keep=("path", "first_arrival", "delivery", "latest")), "parsed-files")
+    columns = I.widen(loader.stored_columns(), I.distinct_headers(parsed))
+    rows = L.project_customers(L.data_records(parsed), tuple(columns), extra=("path", "first_arrival", "latest"))
+    record = [*columns, L.RESCUE, L.FILE]
+    counts = rows.groupBy("path", "first_arrival", "latest", *record).count().groupBy("path", *record).agg(
+        (F.coalesce(F.max(F.when(F.col("latest"), F.col("count"))), F.lit(0)) - F.coalesce(F.max(F.when(~F.col("latest"), F.col("count"))), F.lit(0))).alias("more"))
+    gained = materialize(counts.where("more > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), "more"))).select(*record), "gained-rows")
+    dealt_with = parsed.where("latest").select(F.col("delivery").alias("path"))
+    if not dealt_with.isEmpty():
+        loader.table.append(gained, loaded_paths=dealt_with, merge_schema=True)
+    return gained
+
+
+def backfill_rewritten_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load the customer files, then add the rows that files gained when rewritten after their load; returns the added rows."""
+    return _select(backfill_rewrites(load_customers(spark, base_dir), Inputs(spark, base_dir).landing_files), RAW_COLUMNS)
+
+
 def header_shape_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which CSV headers arrive per landing folder and day, and whether a folder shows one for the first time."""
     arrivals = L.files_under(Inputs(spark, base_dir).landing_files, "/input/", ".csv").select("path", "arrival_time", "content")
