@@ -51,11 +51,12 @@ COUNT_STATE = T.StructType([
 
 def table_stream(spark: SparkSession, folder: str, name_glob: str, schema: T.StructType,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of ``folder`` whose names match ``name_glob``."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", name_glob)
+    """Stream the Parquet tables in ``folder`` whose names match ``name_glob``, be they files or folders of part files."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    # A stream takes the path of a folder or a pattern; braces make a pattern of a plain name, which may be a single file's.
+    return reader.parquet(f"{folder.rstrip('/')}/{{{name_glob}}}")
 
 
 def _first_delivery_records(key, batches, state):

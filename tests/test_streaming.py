@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from compare import rows_of
 from landing_fixtures import LISTING_SCHEMA, ROOT, delivery
 from lakeshelf.operators import ingest as I
+from lakeshelf.plans import streams
 from lakeshelf.sources import landing as L
 from lakeshelf.streaming import autoload as S
 
@@ -60,3 +61,19 @@ def test_stream_rescues_values_of_unknown_columns(spark):
     S.start_customer_ingest(spark, listing_folder(spark, rows), "landing_files.parquet", f"{out}/table", f"{out}/checkpoint").awaitTermination()
     got = {r.CustomerID: r[L.RESCUE] for r in spark.read.parquet(f"{out}/table").collect()}
     assert got == {"C1": '{"Shoe":"43","_c9":"more"}', "C2": None}
+
+
+def part_files(spark, rows) -> str:
+    """A folder holding the listing as a folder of three part files named like the input table."""
+    folder = tempfile.mkdtemp(prefix="run-stream-in-", dir="/tmp")
+    spark.createDataFrame(rows, LISTING_SCHEMA).repartition(3).write.parquet(f"{folder}/landing_files.parquet")
+    return folder
+
+
+def three_files() -> list[tuple]:
+    return [delivery(f"{ROOT}/{n}/{n}.csv", BASE + f"C{n},Ann,a@x,2020,Oslo,Norway\n", n) for n in range(1, 4)]
+
+
+def test_running_ingest_takes_a_listing_in_part_files(spark):
+    table = streams._ingest(spark, part_files(spark, three_files()), continuous=True)
+    assert sorted(r.CustomerID for r in spark.read.parquet(table).collect()) == ["C1", "C2", "C3"]
