@@ -77,3 +77,10 @@ def three_files() -> list[tuple]:
 def test_running_ingest_takes_a_listing_in_part_files(spark):
     table = streams._ingest(spark, part_files(spark, three_files()), continuous=True)
     assert sorted(r.CustomerID for r in spark.read.parquet(table).collect()) == ["C1", "C2", "C3"]
+
+
+def test_change_log_in_part_files_is_copied_once(spark):
+    folder = part_files(spark, three_files())
+    for _ in range(2):
+        S.start_log_copy(spark, folder, "landing_files.parquet", f"{folder}/copy", f"{folder}/checkpoint").awaitTermination()
+    assert spark.read.parquet(f"{folder}/copy").count() == 3
