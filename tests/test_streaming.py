@@ -84,3 +84,8 @@ def test_change_log_in_part_files_is_copied_once(spark):
     for _ in range(2):
         S.start_log_copy(spark, folder, "landing_files.parquet", f"{folder}/copy", f"{folder}/checkpoint").awaitTermination()
     assert spark.read.parquet(f"{folder}/copy").count() == 3
+
+
+def test_rows_per_file_of_a_listing_in_part_files(spark):
+    counts = streams.stream_rows_per_file(spark, part_files(spark, three_files()))
+    assert sorted((r[L.FILE], r.n_rows) for r in counts.collect()) == [("1.csv", 1), ("2.csv", 1), ("3.csv", 1)]
