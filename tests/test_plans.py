@@ -35,3 +35,9 @@ def test_last_writer_wins_is_partially_aggregated(spark):
     inp = Inputs(spark, data_dir("sf0.01"))
     plan = executed(H.current_states(inp.customer_ops, inp.table_log))
     assert "partial_max_by" in plan
+
+
+def test_change_feed_brings_each_change_together_once(spark):
+    """Rows are shuffled for the states that copies start from and once for all changes, however many restores there are."""
+    plan = executed(versions.change_feed_between_versions(spark, data_dir("sf0.01"))).split("== Initial Plan ==")[0]
+    assert len(re.findall(r"Exchange hashpartitioning\([^)]*customer_id", plan)) == 2
