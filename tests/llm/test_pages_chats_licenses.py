@@ -92,6 +92,13 @@ def test_trees_are_matched_as_well_as_can_be():
         assert len(pairs) == best_matching(a, b) and len({id(m) for m, _ in pairs}) == len({id(n) for _, n in pairs}) == len(pairs)
 
 
+def test_very_long_rows_of_siblings_are_aligned_in_full():
+    page = lambda n: "<div>" + "<p>x</p>" * n + "<h2>own</h2>" + "<p>x</p>" * n + "</div>"
+    pairs = dom.align(dom.parse(page(2100)), dom.parse(page(2300)))
+    assert sum(m.text == n.text == "own" for m, n in pairs) == 1
+    assert sum(m.tag == "p" for m, _ in pairs) == 4200
+
+
 def test_long_pages_are_aligned_in_full():
     def page(every, own):
         return "".join(f'<div class="part{i}">{i}</div>' + own * (i % every == 0) for i in range(1500))
