@@ -174,3 +174,23 @@ def test_files_of_one_append_have_disjoint_ranges(spark, tmp_path, request):
         ranges = sorted((tuple(low), tuple(high)) for _, low, high in ranges)
         assert len(ranges) > 1 and all(high < low for (_, high), (low, _) in zip(ranges, ranges[1:]))
     assert reports.read_appends(spark, root).count() == 4000
+
+
+def test_restores_take_up_files_of_clustered_appends(spark, tmp_path):
+    # Made-up log: version 4 goes back to version 2, and table 2 goes back to a version from before its setting.
+    events = [(t, v, action, ["city"] if action == "CLUSTER BY" else None, back) for t, back in ((1, 2), (2, 0)) for v, action, back in (
+        (0, "CREATE TABLE", None), (1, "CLUSTER BY", None), (2, "WRITE", None), (3, "DELETE", None), (4, "RESTORE", back), (5, "WRITE", None))]
+    log = spark.createDataFrame([(t, v, 10 * t + v, action, cols, None, None, back) for t, v, action, cols, back in events],
+                                "table_id long, version long, event_id long, action string, cluster_columns array<string>, source_table_id long, "
+                                "source_version long, restore_version long").withColumns({"event_ts": F.current_timestamp(), "principal": F.lit("p")})
+    changes = [(0, 0, "insert", "a", "old"), (1, 0, "insert", "b", "old"), (2, 0, "update", "a", "x"), (2, 1, "update", "a", "new"), (2, 2, "insert", None, "x"),
+               (2, 3, "update", None, "new"), (3, 0, "delete", "a", None), (3, 1, "update", "b", "lost"), (5, 0, "insert", "c", "last")]
+    ops = spark.createDataFrame([(t, v, seq, kind, key, "n", "e", "d", city, "DE", None) for t in (1, 2) for v, seq, kind, key, city in changes],
+                                "table_id long, version long, op_seq long, change_type string, customer_id string, full_name string, email string, "
+                                "signup_date string, city string, country string, phone string")
+    root = reports.write_clustered_appends(ops, log, f"{tmp_path}/out")
+    found = {(r["table_id"], r["customer_id"], r["city"]) for r in reports.read_appends(spark, root).collect()}
+    assert found == {(1, "a", "new"), (1, "b", "old"), (1, None, "new"), (1, "c", "last"), (2, "a", "old"), (2, "c", "last")}
+    rows = spark.read.schema("customer_id string, city string, table_id long, version long").parquet(f"{root}/rows").where("version > 1").collect()
+    assert sorted((r["table_id"], r["version"], r["city"]) for r in rows) == [
+        (t, v, city) for t in (1, 2) for v, city in ((2, "new"), (2, "new"), (3, "lost"), (5, "last"))]
