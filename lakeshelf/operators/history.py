version_diff_rows: replay both versions in one pass over the changes

Symptom: Comparing two versions of each customer table shuffled many times the size of its input.
Evidence: Over 1.8 million row changes, 401 MB were written to shuffles and 569 MB read, in two scans of customer_ops. Each version was replayed on its own, and two EXCEPT ALL steps then shuffled both versions as whole rows again.
Fix: The commit ranges of both versions are cut where either begins or ends, so each change meets one range and counts for both. A key's rows in the two versions come out side by side and are compared in place. version_diff_by_key uses the same pass and needs no join any more.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 686 -> 470 s, shuffle 4.08 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.49 GB, longest task 11 -> 15 s, peak JVM execution memory of a task 504 -> 470 MB; at 6 GB of input CPU 2527 -> 1414 s, shuffle 25.20 -> 7.83 GB, spill 0.00 -> 0.48 GB, read 5.93 -> 2.99 GB, longest task 20 -> 30 s, peak JVM execution memory of a task 874 -> 841 MB; with hot keys, at 1 GB of input CPU 657 -> 449 s, shuffle 3.38 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.47 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 470 -> 436 MB.

@@ -128,9 +128,30 @@ def _ops(customer_ops: DataFrame, more: tuple[str, ...] = ()) -> DataFrame:
         F.lower("change_type").alias("change_type"), *ROW_COLUMNS, *more)
 
 
+def _common_ranges(segments: DataFrame, tags: list[str], sides: tuple[str, ...]) -> DataFrame:
+    """Segments of several states cut where any of them begins or ends, so that each row change meets one range for all states.
+
+    ``segments`` has a column ``side`` that tells the states apart. Returns ``tags, seg_table, seg_lo, seg_hi`` and, for each
+    side, its rank there: NULL where its state does not build on the range.
+    """
+    group = [*tags, "seg_table"]
+    ends = segments.select(*group, F.explode(F.array("seg_lo", "seg_hi")).alias("low")).distinct()
+    ranges = ends.withColumn("high", F.lead("low").over(Window.partitionBy(*group).orderBy("low")))
+    return (ranges.join(segments, group).where("seg_lo <= low and high <= seg_hi")
+            .groupBy(*group, F.col("low").alias("seg_lo"), F.col("high").alias("seg_hi"))
+            .agg(*[F.min(F.when(F.col("side") == side, F.col("rank"))).alias(f"rank_{side}") for side in sides]))
+
+
 def states_at(customer_ops: DataFrame, commit_df: DataFrame, targets: DataFrame, tags: list[str],
-              more: tuple[str, ...] = ()) -> DataFrame:
-    """Rows of each target state: ``tags`` plus the customer row columns, and ``more`` columns of the change that set the row."""
+              more: tuple[str, ...] = (), sides: tuple[str, ...] = ()) -> DataFrame:
+    """Rows of each target state: ``tags`` plus the customer row columns, and ``more`` columns of the change that set the row.
+
+    With ``sides``, the values of the targets' column ``side``, the states that differ in it only come side by side: a row for
+    each key that any of them has, and a column for each side with the key's values there, NULL if it is absent.
+    """
+    if sides:
+        segments = resolve_segments(targets, commit_df, [*tags, "side"])
+        return _side_by_side(_ops(customer_ops, more), materialize(_common_ranges(segments, tags, sides), "ranges"), tags, more, sides)
     segments = resolve_segments(targets, commit_df, tags)
     ops = _ops(customer_ops, more)
     joined = ops.join(segments, (ops.op_table == segments.seg_table)
@@ -142,6 +163,23 @@ def states_at(customer_ops: DataFrame, commit_df: DataFrame, targets: DataFrame,
             .select(*tags, KEY, *[F.col(f"last.{c}").alias(c) for c in (*VALUE_COLUMNS, *more)]))
 
 
+def _side_by_side(ops: DataFrame, ranges: DataFrame, tags: list[str], more: tuple[str, ...], sides: tuple[str, ...]) -> DataFrame:
+    """The states that build on :func:`_common_ranges`, from one pass over the row changes and one shuffle by key."""
+    values = (*VALUE_COLUMNS, *more)
+
+    def last(side: str) -> Column:
+        rank = F.col(f"rank_{side}")
+        order = F.when(rank.isNotNull(), F.struct((-rank).alias("r"), "op_version", "op_seq"))
+        return F.max_by(F.struct("change_type", *values), order).alias(side)
+
+    def present(side: str) -> Column:
+        return F.when(F.col(f"{side}.change_type") != "delete", F.struct(*[F.col(f"{side}.{c}") for c in values])).alias(side)
+
+    joined = ops.join(ranges, (ops.op_table == ranges.seg_table) & (ops.op_version > ranges.seg_lo) & (ops.op_version <= ranges.seg_hi))
+    return (joined.groupBy(*tags, KEY).agg(*[last(side) for side in sides])
+            .select(*tags, KEY, *[present(side) for side in sides]).where(F.coalesce(*sides).isNotNull()))
+
+
 def last_changes(customer_ops: DataFrame, more: tuple[str, ...] = ()) -> DataFrame:
     """The last change of each key at each version: ``table_id, version, change_type``, the row columns and ``more``.
 

@@ -77,41 +77,34 @@ def restore_to_version(spark: SparkSession, base_dir: str, to_version: int = 1,
                                                                                             *ROW)
 
 
-def _half_and_highest(inp: Inputs) -> tuple[DataFrame, DataFrame]:
+def _half_and_highest(inp: Inputs) -> DataFrame:
+    """``table_id, customer_id, a, b``: each key's values at half its table's highest version and at the highest, NULL if absent."""
     commit_df = H.commits(inp.table_log)
     highest = H.highest_versions(commit_df)
     both = (highest.select("table_id", F.floor(F.col("version") / 2).cast("long").alias("version"),
                            F.lit("a").alias("side"))
             .unionByName(highest.select("table_id", "version", F.lit("b").alias("side"))))
     tagged = both.select(F.col("table_id").alias("t_table"), "side", "table_id", "version")
-    rows = H.states_at(inp.customer_ops, commit_df, tagged, ["t_table", "side"])
-    a = rows.where(F.col("side") == "a").select(F.col("t_table").alias("table_id"), *ROW)
-    b = rows.where(F.col("side") == "b").select(F.col("t_table").alias("table_id"), *ROW)
-    return a, b
+    return H.states_at(inp.customer_ops, commit_df, tagged, ["t_table"], sides=("a", "b")).withColumnRenamed("t_table", "table_id")
 
 
 def version_diff_by_key(spark: SparkSession, base_dir: str) -> DataFrame:
     """Keys added, removed or changed between half the highest version and the highest."""
-    a, b = _half_and_highest(Inputs(spark, base_dir))
-    a = a.select("table_id", H.KEY, F.struct(*VALUES).alias("a"))
-    b = b.select("table_id", H.KEY, F.struct(*VALUES).alias("b"))
-    j = a.alias("x").join(b.alias("y"), (F.col("x.table_id") == F.col("y.table_id"))
-                          & F.col(f"x.{H.KEY}").eqNullSafe(F.col(f"y.{H.KEY}")), "full")
-    change = (F.when(F.col("x.a").isNull(), F.lit("insert"))
-              .when(F.col("y.b").isNull(), F.lit("delete"))
-              .when(~H.rows_equal("x.a", "y.b"), F.lit("update")))
-    out = j.select(F.coalesce("x.table_id", "y.table_id").alias("table_id"),
-                   F.when(F.col("x.a").isNotNull(), F.col(f"x.{H.KEY}")).otherwise(F.col(f"y.{H.KEY}")).alias(H.KEY),
-                   change.alias("change"), *[F.col(f"y.b.{c}").alias(c) for c in VALUES])
-    return out.where(F.col("change").isNotNull())
+    change = (F.when(F.col("a").isNull(), F.lit("insert"))
+              .when(F.col("b").isNull(), F.lit("delete"))
+              .when(~H.rows_equal("a", "b"), F.lit("update")))
+    return (_half_and_highest(Inputs(spark, base_dir)).withColumn("change", change).where("change is not null")
+            .select("table_id", H.KEY, "change", *[F.col(f"b.{c}").alias(c) for c in VALUES]))
 
 
 def version_diff_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Whole rows removed and added between half the highest version and the highest."""
-    a, b = _half_and_highest(Inputs(spark, base_dir))
-    removed = a.exceptAll(b).select("table_id", F.lit("removed").alias("side"), *ROW)
-    added = b.exceptAll(a).select("table_id", F.lit("added").alias("side"), *ROW)
-    return removed.unionByName(added)
+    """Whole rows removed and added between half the highest version and the highest.
+
+    A key has one row at most in each version and is part of it, so rows differ where their keys' values do.
+    """
+    differing = _half_and_highest(Inputs(spark, base_dir)).where(F.col("a").isNull() | F.col("b").isNull() | ~H.rows_equal("a", "b"))
+    sides = F.inline(F.array(*[F.struct(F.lit(side).alias("side"), F.col(version).alias("row")) for side, version in (("removed", "a"), ("added", "b"))]))
+    return differing.select("table_id", H.KEY, sides).where("row is not null").select("table_id", "side", H.KEY, "row.*")
 
 
 def change_feed_between_versions(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -41,3 +41,11 @@ def test_change_feed_brings_each_change_together_once(spark):
     """Rows are shuffled for the states that copies start from and once for all changes, however many restores there are."""
     plan = executed(versions.change_feed_between_versions(spark, data_dir("sf0.01"))).split("== Initial Plan ==")[0]
     assert len(re.findall(r"Exchange hashpartitioning\([^)]*customer_id", plan)) == 2
+
+
+def test_version_diffs_read_and_shuffle_each_change_once(spark):
+    """The rows of both versions come from one pass over the changes and stay together by key."""
+    for diff in (versions.version_diff_by_key, versions.version_diff_rows):
+        plan = executed(diff(spark, data_dir("sf0.01"))).split("== Initial Plan ==")[0]
+        assert len(re.findall(r"FileScan parquet[^\n]*op_seq", plan)) == 1
+        assert len(re.findall(r"Exchange hashpartitioning\([^)]*customer_id", plan)) == 1

@@ -92,6 +92,23 @@ def test_diff_rows(spark, world):
     assert spark_rows(V.version_diff_rows(spark, base))[1] == rows_of(out)
 
 
+def test_diff_of_null_keys_copies_and_restores(spark, tmp_path):
+    # Made-up log: version 4 of table 1 goes back to version 1, and table 2 starts as a clone of table 1 at version 3.
+    events = [*[(1, v, "WRITE", None, None, None) for v in range(4)], (1, 4, "RESTORE", None, None, 1), (2, 0, "DEEP CLONE", 1, 3, None), (2, 1, "WRITE", None, None, None)]
+    spark.createDataFrame([(10 * t + v, t, v, *rest) for t, v, *rest in events],
+                          "event_id long, table_id long, version long, action string, source_table_id long, source_version long, restore_version long").withColumns(
+        {"event_ts": F.current_timestamp(), "principal": F.lit("p")}).write.parquet(f"{tmp_path}/table_log.parquet")
+    changes = [(1, 1, 0, "insert", "a", "x"), (1, 1, 0, "insert", "a", "x"), (1, 1, 1, "insert", None, "x"), (1, 2, 0, "update", "a", None),
+               (1, 2, 1, "UPDATE", None, "y"), (1, 3, 0, "insert", "b", "x"), (2, 1, 0, "delete", "b", None), (2, 1, 1, "update", "a", None)]
+    spark.createDataFrame([(*change[:-1], "n", "e", "d", change[-1], "DE", None) for change in changes],
+                          "table_id long, version long, op_seq long, change_type string, customer_id string, full_name string, email string, "
+                          "signup_date string, city string, country string, phone string").write.parquet(f"{tmp_path}/customer_ops.parquet")
+    rows = V.version_diff_rows(spark, str(tmp_path)).select("table_id", "side", "customer_id", "city")
+    assert spark_rows(rows)[1] == rows_of([(1, "removed", "a", None), (1, "added", "a", "x"), (1, "removed", None, "y"), (1, "added", None, "x"), (2, "removed", "b", "x")])
+    by_key = V.version_diff_by_key(spark, str(tmp_path)).select("table_id", "change", "customer_id", "city")
+    assert spark_rows(by_key)[1] == rows_of([(1, "update", "a", "x"), (1, "update", None, "x"), (2, "delete", "b", None)])
+
+
 def test_change_feed_and_history(spark, world):
     base, log, states, hi = world
     feed = []
