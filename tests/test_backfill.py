@@ -28,6 +28,23 @@ def test_only_gained_records_are_added_once(spark):
     assert loader.run(listing(spark, third)) is None
 
 
+def test_contents_of_files_that_came_once_are_not_moved(spark, request):
+    # Made-up files: of many, one comes again and one has no arrival time for its second delivery.
+    text = "CustomerID,FullName\n" + "C1,Ann\n" * 50
+    rows = [delivery(f"{ROOT}/1/{i}.csv", text, 1) for i in range(200)] + [delivery(f"{ROOT}/1/7.csv", text + "C2,Bo\n", 5)] * 2
+    rows.append((f"{ROOT}/1/8.csv", None, *rows[0][2:]))
+    loader = CsvAutoLoader(spark, work_folder())
+    loader.run_until_loaded(listing(spark, rows[:200]))
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    request.addfinalizer(lambda: spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "3000")  # the listing is larger, the files to compare are not
+    compared = landing.rewritten_files(loader, listing(spark, rows))
+    assert sorted((r["path"], r["latest"]) for r in compared.collect()) == [(f"{ROOT}/1/7.csv", False), (f"{ROOT}/1/7.csv", True)]
+    plan = compared._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert [r.CustomerID for r in landing.backfill_rewrites(loader, listing(spark, rows)).collect()] == ["C2"]
+
+
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 def test_added_customers_match_plain_python(spark, sf):
     base = data_dir(sf)
