cluster_on_append: fewer scans of the changes and one walk over the commits

Symptom: Laying out appends read customer_ops seven times and resolved the chains of restores and clones twice. Over 1.8 million changes a repeated run was stopped at 1,503 MB of driver memory.
Evidence: One whole scan only looked for deleted keys. The rows from before the clustering were split over 464 files, because every task wrote a file for each table.
Fix: Deletes are kept with the changes that are set aside anyway, so they are not looked for again. The chains are found once for both steps that need them. The rows from before are written as one table of 8 files.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1720 -> 1278 s, shuffle 2.63 -> 2.64 GB, spill 0.00 -> 0.00 GB, read 2.97 -> 2.83 GB, longest task 120 -> 52 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 9281 -> 5041 s, shuffle 16.17 -> 16.00 GB, spill 0.00 -> 0.00 GB, read 18.31 -> 17.11 GB, longest task 131 -> 40 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1586 -> 1310 s, shuffle 2.10 -> 2.10 GB, spill 0.00 -> 0.00 GB, read 2.74 -> 2.61 GB, longest task 64 -> 71 s, peak JVM execution memory of a task 345 -> 379 MB.

@@ -82,7 +82,15 @@ def reset_links(commit_df: DataFrame) -> DataFrame:
             .agg(F.max("p_reset").alias("parent_reset")))
 
 
-def resolve_segments(targets: DataFrame, commit_df: DataFrame, tags: list[str]) -> DataFrame:
+def reset_chains(commit_df: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Links between reset points, and the ancestors of each: what :func:`resolve_segments` needs for targets of any kind."""
+    links = reset_links(commit_df).persist()
+    node = F.struct(F.col("table_id").alias("t"), F.col("reset_version").alias("r"))
+    return links, ancestors_by_doubling(links.where(F.col("parent_reset").isNotNull()).select(
+        node.alias("node"), F.struct(F.col("base_table").alias("t"), F.col("parent_reset").alias("r")).alias("parent")))
+
+
+def resolve_segments(targets: DataFrame, commit_df: DataFrame, tags: list[str], chains: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """Chain of commit ranges that make up the state of each target.
 
     ``targets`` has the ``tags`` columns plus ``table_id`` and ``version``.
@@ -93,7 +101,8 @@ def resolve_segments(targets: DataFrame, commit_df: DataFrame, tags: list[str])
     down (a restore or a clone) contributes the range its base state covers.
     The ancestors of all reset points are found at once by pointer doubling on
     the small commit metadata, so a history with k nested restores needs about
-    log2(k) rounds; the targets then join that closure.
+    log2(k) rounds; the targets then join that closure. Callers with several kinds of
+    targets find it once by :func:`reset_chains` and pass it as ``chains``.
     """
     resets = reset_points(commit_df).select(F.col("table_id").alias("r_table"), "reset_version")
     start = (targets.join(resets, (F.col("r_table") == F.col("table_id"))
@@ -102,11 +111,8 @@ def resolve_segments(targets: DataFrame, commit_df: DataFrame, tags: list[str])
     own = start.select(*tags, F.lit(0).alias("rank"), F.col("table_id").alias("seg_table"),
                        _after(F.col("r0")).alias("seg_lo"),
                        F.col("version").cast("long").alias("seg_hi"))
-    links = reset_links(commit_df).persist()
+    links, closure = chains or reset_chains(commit_df)
     node = F.struct(F.col("table_id").alias("t"), F.col("reset_version").alias("r"))
-    edges = links.where(F.col("parent_reset").isNotNull()).select(
-        node.alias("node"), F.struct(F.col("base_table").alias("t"), F.col("parent_reset").alias("r")).alias("parent"))
-    closure = ancestors_by_doubling(edges)
     first = start.where(F.col("r0").isNotNull()).select(
         *tags, F.struct(F.col("table_id").alias("t"), F.col("r0").alias("r")).alias("node"))
     chain = (first.select(*tags, F.col("node").alias("ancestor"), F.lit(0).alias("distance"))
@@ -118,7 +124,8 @@ def resolve_segments(targets: DataFrame, commit_df: DataFrame, tags: list[str])
     # The segments are small metadata; materializing them keeps the plans that join row changes to
     # them short (less code to generate and compile) and computes the chain walk once.
     out = materialize(own.unionByName(segs).coalesce(targets.sparkSession.sparkContext.defaultParallelism))
-    links.unpersist()
+    if not chains:
+        links.unpersist()
     return out
 
 
@@ -143,16 +150,16 @@ def _common_ranges(segments: DataFrame, tags: list[str], sides: tuple[str, ...])
 
 
 def states_at(customer_ops: DataFrame, commit_df: DataFrame, targets: DataFrame, tags: list[str],
-              more: tuple[str, ...] = (), sides: tuple[str, ...] = ()) -> DataFrame:
+              more: tuple[str, ...] = (), sides: tuple[str, ...] = (), chains: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """Rows of each target state: ``tags`` plus the customer row columns, and ``more`` columns of the change that set the row.
 
     With ``sides``, the values of the targets' column ``side``, the states that differ in it only come side by side: a row for
     each key that any of them has, and a column for each side with the key's values there, NULL if it is absent.
     """
     if sides:
-        segments = resolve_segments(targets, commit_df, [*tags, "side"])
+        segments = resolve_segments(targets, commit_df, [*tags, "side"], chains)
         return _side_by_side(_ops(customer_ops, more), materialize(_common_ranges(segments, tags, sides), "ranges"), tags, more, sides)
-    segments = resolve_segments(targets, commit_df, tags)
+    segments = resolve_segments(targets, commit_df, tags, chains)
     ops = _ops(customer_ops, more)
     joined = ops.join(segments, (ops.op_table == segments.seg_table)
                       & (ops.op_version > segments.seg_lo) & (ops.op_version <= segments.seg_hi))
@@ -184,16 +191,17 @@ def last_changes(customer_ops: DataFrame, more: tuple[str, ...] = ()) -> DataFra
     """The last change of each key at each version: ``table_id, version, change_type``, the row columns and ``more``.
 
     Most keys change once a version. Which ones change more often is found from the keys alone, and only their changes are
-    shuffled as whole rows.
+    shuffled as whole rows. Deletes are kept with them, so callers that treat those apart do not read all changes again.
     """
     changes = customer_ops.select("table_id", "version", "op_seq", F.lower("change_type").alias("change_type"), *ROW_COLUMNS, *more)
     repeated = materialize(changes.groupBy("table_id", "version", KEY).count().where("count > 1").select(
         F.col("table_id").alias("r_table"), F.col("version").alias("r_version"), F.col(KEY).alias("r_key")), "repeated-keys")
     same = (F.col("table_id") == F.col("r_table")) & (F.col("version") == F.col("r_version")) & F.col(KEY).eqNullSafe(F.col("r_key"))
     columns = ["change_type", *VALUE_COLUMNS, *more]
-    last = (changes.join(repeated, same, "left_semi").groupBy("table_id", "version", KEY)
+    last = (changes.join(repeated, same, "left").where("r_table is not null or change_type = 'delete'").groupBy("table_id", "version", KEY)
             .agg(F.max_by(F.struct(*columns), "op_seq").alias("last")).select("table_id", "version", KEY, "last.*"))
-    return changes.join(repeated, same, "left_anti").drop("op_seq").unionByName(materialize(last, "last-changes"))
+    return (changes.where("change_type != 'delete'").join(repeated, same, "left_anti").drop("op_seq")
+            .unionByName(materialize(last, "last-changes")))
 
 
 def current_states(customer_ops: DataFrame, table_log: DataFrame, more: tuple[str, ...] = ()) -> DataFrame:

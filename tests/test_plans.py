@@ -2,7 +2,9 @@
 
 import re
 
-from compare import data_dir
+from pyspark.sql import functions as F
+
+from compare import data_dir, rows_of
 from lakeshelf.operators import history as H
 from lakeshelf.plans import governance, versions
 from lakeshelf.sources import landing as L
@@ -49,3 +51,12 @@ def test_version_diffs_read_and_shuffle_each_change_once(spark):
         plan = executed(diff(spark, data_dir("sf0.01"))).split("== Initial Plan ==")[0]
         assert len(re.findall(r"FileScan parquet[^\n]*op_seq", plan)) == 1
         assert len(re.findall(r"Exchange hashpartitioning\([^)]*customer_id", plan)) == 1
+
+
+def test_deletes_are_found_without_reading_all_changes_again(spark):
+    ops = Inputs(spark, data_dir("sf0.01")).customer_ops
+    changes = H.last_changes(ops)
+    deletes = changes.where("change_type = 'delete'").select("table_id", "version", H.KEY)
+    assert "customer_ops.parquet" in executed(changes) and "customer_ops.parquet" not in executed(deletes)
+    last = ops.groupBy("table_id", "version", H.KEY).agg(F.max_by(F.lower("change_type"), "op_seq").alias("last"))
+    assert rows_of(deletes.collect()) == rows_of(last.where("last = 'delete'").select("table_id", "version", H.KEY).collect())
